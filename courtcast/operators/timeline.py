@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from courtcast.functions.arrays import bind
 from courtcast.operators.batches import from_matrix, to_matrix
 from courtcast.schema import quoted
 
@@ -118,7 +119,7 @@ class Timeline:
         rows, ordered = self._arrange(rows, self._lent_forwards)
         rows = rows.withColumn("_full", F.row_number().over(ordered) >= self.window)
         rows = rows.sortWithinPartitions(*self._partitioning(), *self.order)
-        schema = StructType(rows.schema.fields[:-1]).add(name, ArrayType.fromDDL("array<double>"))
+        schema = StructType(rows.schema.fields[:-1]).add(name, ArrayType(DoubleType()))
         add_means = partial(_rolling_means, name=name, column=column, window=self.window)
         return _own_rows(rows.mapInArrow(add_means, schema))
 
@@ -160,17 +161,14 @@ class Timeline:
         return replace(self, cuts=cuts, has_hot_copies=any(mark.is_hot for mark in found))
 
     def _arrange(
-        self, rows: DataFrame, lent_to: Callable[[], Column] | None = None
+        self, rows: DataFrame, lent_to: Callable[[Column], Column] | None = None
     ) -> tuple[DataFrame, WindowSpec]:
         """Assign slices, lend rows, drop copies, and give the window that then applies."""
         if self.may_repeat and self.has_hot_copies:
             # No cut can part copies, so that many of them are merged before the shuffle.
             rows = rows.dropDuplicates([*self.by, *self.order])
         if "_slice" in self._partitioning():
-            rows = rows.withColumn("_slice", self._slice)
-        if self.cuts and lent_to:
-            slices = F.array_compact(F.array("_slice", lent_to()))
-            rows = rows.select(*rows.columns[:-1], F.posexplode(slices).alias("_lent", "_slice"))
+            rows = self._with_slices(rows, lent_to)
         ordered = Window.partitionBy(*self._partitioning()).orderBy(*self.order)
         if self.may_repeat:
             # Copies are neighbours in the window's own sort, which saves a shuffle.
@@ -179,6 +177,15 @@ class Timeline:
             rows = rows.where("NOT _copy").drop("_copy")
         return rows, ordered
 
+    def _with_slices(
+        self, rows: DataFrame, lent_to: Callable[[Column], Column] | None = None
+    ) -> DataFrame:
+        """Each row in its own ``_slice``, and once more with ``_lent`` 1 where it is lent."""
+        slices = F.array(self._slice)
+        if lent_to:
+            slices = F.array_compact(bind(self._slice, lambda own: F.array(own, lent_to(own))))
+        return rows.select("*", F.posexplode(slices).alias("_lent", "_slice"))
+
     def _partitioning(self) -> tuple[str, ...]:
         return (*self.by, "_slice") if self.cuts or not self.by else self.by
 
@@ -202,13 +209,11 @@ class Timeline:
 
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-    def _lent_forwards(self) -> Column:
-        next_cut = F.get(self._cut_array, "_slice")
-        return F.when(self._key >= next_cut["lend_from"], F.expr("_slice + 1"))
+    def _lent_forwards(self, own: Column) -> Column:
+        return F.when(self._key >= F.get(self._cut_array["lend_from"], own), own + 1)
 
-    def _lent_backwards(self) -> Column:
-        previous = F.expr("_slice - 1")
-        return F.when(self._key == F.get(self._cut_array, previous)["at"], previous)
+    def _lent_backwards(self, own: Column) -> Column:
+        return F.when(self._key == F.get(self._cut_array["at"], own - 1), own - 1)
 
     def _rows_in_earlier_slices(self, rows: DataFrame) -> Column:
         """How many rows of a row's group precede its slice. One count per cut is collected."""
@@ -220,7 +225,7 @@ class Timeline:
                 same &= F.equal_null(cut[name], name)
             return same
 
-        before_a_cut = rows.withColumn("_slice", self._slice).where(is_in_group_of("_slice"))
+        before_a_cut = self._with_slices(rows).where(is_in_group_of("_slice"))
         sizes = dict(before_a_cut.groupBy("_slice").agg(F.count_distinct(self._key)).collect())
         offsets = [0]
         for index, cut in enumerate(self.cuts):
