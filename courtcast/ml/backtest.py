@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import Protocol
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtcast.ml.examples import Examples, NotEnoughHistory, Summary
 from courtcast.ml.ridge import DEFAULT_ALPHA, fit_ridge, predict_by
+from courtcast.ml.validation import kept
 from courtcast.operators.scaling import Bounds, scale
 from courtcast.schema import NO_NEXT_GAME, WIN
 from courtcast.session import side_by_side
@@ -71,12 +71,9 @@ class EstimatorLearner:
                 added.append(chance.alias("win_probability"))
             return scored.select(*examples.rows.drop("features").columns, *added)
 
-        try:
-            training.persist(StorageLevel.MEMORY_AND_DISK)
+        with kept(training):
             fits = [partial(predict_season, season) for season in seasons]
             return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, *fits))
-        finally:
-            training.unpersist()
 
 
 def tested_seasons(seasons: Sequence[int], start: int = FIRST_TESTED, step: int = 1) -> list[int]:

@@ -74,21 +74,22 @@ class Examples:
         """One pass that gathers moments per value of a few small, never-null integer columns."""
 
         def per_group(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
-            features, labels = to_matrix(batch["features"]), batch["label"].to_numpy()
-            keys, group_of = np.unique(integer_matrix(batch, by), axis=0, return_inverse=True)
-            for group, key in enumerate(keys.tolist()):
-                members = group_of == group
-                yield tuple(key), tuple(Moments.of(features[members], labels[members]))
+            for key, features, labels in feature_groups(batch, by):
+                yield key, tuple(Moments.of(features, labels))
 
         def merge(left: tuple, right: tuple) -> tuple:
             return tuple(Moments(*left).merged(Moments(*right)))
 
-        needed = self.rows.selectExpr(*by, "features", "target AS label")
-        groups = aggregate_batches(needed, per_group, merge)
+        groups = aggregate_batches(self.rows.select(*by, "features", "target"), per_group, merge)
         return Summary(self.names, by, {key: Moments(*parts) for key, parts in groups.items()})
 
 
-def integer_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """Integer columns of a batch side by side."""
-    values = np.array([batch[name].to_numpy() for name in columns], dtype=np.int64)
-    return values.reshape(len(columns), len(batch)).T
+def feature_groups(
+    batch: pa.RecordBatch, by: Sequence[str]
+) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.ndarray]]:
+    """A batch of examples split by integer columns, as key, feature matrix and labels."""
+    features, labels = to_matrix(batch["features"]), batch["target"].to_numpy()
+    columns = np.array([batch[name].to_numpy() for name in by]).reshape(len(by), len(batch))
+    keys, group_of = np.unique(columns.T, axis=0, return_inverse=True)
+    for group, key in enumerate(keys.tolist()):
+        yield tuple(key), features[group_of == group], labels[group_of == group]

@@ -16,9 +16,10 @@ from courtcast.operators.form import (
     with_form_before,
 )
 from courtcast.operators.reshape import Layout
-from courtcast.operators.scaling import UNSCALED, Bounds
+from courtcast.operators.scaling import UNSCALED, Bounds, feature_bounds
 from courtcast.schema import NO_NEXT_GAME, ROW_KEY, TABLE_ORDER, measure_columns
 from courtcast.session import side_by_side
+from courtcast.sources.folders import materialize
 
 MATCHUP_ORDER = (*TABLE_ORDER, "team_y")
 _SEASON_FORM = f"season_{FORM_GAMES}"
@@ -50,40 +51,45 @@ def matchup_layout(measures: Sequence[str]) -> Layout:
     return {"measures": list(measures), **form}
 
 
-def matchup_rows(games: DataFrame, measures: Sequence[str], leak_free: bool = False) -> DataFrame:
+def matchup_rows(games: DataFrame, leak_free: bool = False) -> tuple[DataFrame, Bounds]:
     """A team's latest ``measures`` and form (x) beside the form of its next opponent (y).
 
-    Who meets whom is worked out on a few narrow columns. The wide arrays are joined on last.
+    Also returns the measures that the arrays hold, with their bounds: the complete ones, or with
+    ``leak_free`` all, to be pruned and scaled later. Who meets whom is worked out on a few narrow
+    columns, and the wide arrays are joined on last.
     """
-    rows, forms = side_by_side(
-        games.sparkSession,
-        lambda: fixtures(games, leak_free=leak_free),
-        lambda: measure_form(games, measures),
-    )
-    pairs = pair_opponents(rows, ["game_id", _SEASON_FORM])
+
+    def pair() -> DataFrame:
+        rows = fixtures(games, leak_free=leak_free)
+        return materialize(pair_opponents(rows, ["game_id", _SEASON_FORM]))
+
+    def roll() -> tuple[Bounds, DataFrame]:
+        kept = dict.fromkeys(measure_columns(games), UNSCALED) if leak_free else feature_bounds(games)
+        return kept, measure_form(games, list(kept))
+
+    pairs, (bounds, forms) = side_by_side(games.sparkSession, pair, roll)
     theirs = forms.selectExpr("game_id AS game_id_y", "team AS team_y", "form AS form_y")
     own = forms.selectExpr(*ROW_KEY, "measures", "form AS form_x")
-    return (
-        pairs.withColumnRenamed(_SEASON_FORM, f"{_SEASON_FORM}_x")
-        .join(_shuffled(theirs), ["game_id_y", "team_y"])
-        .join(_shuffled(own), list(ROW_KEY))
-    )
+    rows = pairs.join(_shuffled(theirs), ["game_id_y", "team_y"]).join(_shuffled(own), list(ROW_KEY))
+    return rows.withColumnRenamed(_SEASON_FORM, f"{_SEASON_FORM}_x"), bounds
 
 
-def matchup_examples(games: DataFrame, measures: Sequence[str], leak_free: bool = False) -> Examples:
+def matchup_examples(games: DataFrame, leak_free: bool = False) -> tuple[Examples, Bounds]:
     """:func:`matchup_rows` as features: latest game, own form, next venue and opponent's form."""
-    rows = matchup_rows(games, measures, leak_free).selectExpr(
+    rows, measures = matchup_rows(games, leak_free)
+    features = f"measures, form_x, array({_SEASON_FORM}_x, home_next), form_y, array({_SEASON_FORM}_y)"
+    rows = rows.selectExpr(
         *MATCHUP_ORDER,
         "season",
         "target",
         "greatest(season, season_next) AS known_in",
-        f"concat(measures, form_x, array({_SEASON_FORM}_x, home_next), form_y, "
-        f"array({_SEASON_FORM}_y)) AS features",
+        f"concat({features}) AS features",
     )
-    return Examples(rows, tuple(matchup_bounds(dict.fromkeys(measures, UNSCALED))))
+    bounds = _matchup_bounds(measures)
+    return Examples(rows, tuple(bounds)), bounds
 
 
-def matchup_bounds(measures: Bounds) -> Bounds:
+def _matchup_bounds(measures: Bounds) -> Bounds:
     """Bounds of the matchup features. Form is scaled like its measure, and the season not at all."""
     layout, ranges = matchup_layout(list(measures)), list(measures.values())
     return {

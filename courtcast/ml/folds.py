@@ -4,9 +4,11 @@ The rows in date order are cut into ``n_folds + 1`` blocks. All but the first ha
 and the first takes the remainder. Fold ``i`` tests block ``i + 1`` and trains on the earlier ones.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from courtcast.operators.timeline import Timeline
@@ -39,18 +41,11 @@ def with_blocks(
 ) -> DataFrame:
     """Add one column per subset, ``{name: condition}``, with each row's block among that subset.
 
-    ``order`` must identify a row. Only the keys are ranked: the few keys at which blocks start
-    are collected, and rows find their block by comparison, without being shuffled. A subset too
-    small to fold lies wholly in block 0.
+    ``order`` starts with a date and identifies a row. Rows find their block by comparison with
+    the few keys at which blocks start, so they are not shuffled. A subset too small to fold lies
+    wholly in block 0.
     """
-    names = F.array(*[F.when(is_member, name) for name, is_member in subsets.items()])
-    keys = rows.select(F.explode(F.array_compact(names)).alias("_subset"), *order)
-    sizes = dict(keys.groupBy("_subset").count().collect())
-    wanted = [(name, start) for name, size in sizes.items() for start in block_starts(size, n_folds)]
-    timeline = Timeline.plan(keys, ["_subset"], order, n_rows=sum(sizes.values()))
-    wanted = small_table(rows.sparkSession, wanted, "_subset string, _position bigint")
-    ranked = timeline.with_position(keys, "_position")
-    first_rows = ranked.join(wanted, wanted.columns, "left_semi").collect()
+    first_rows = _first_rows(rows, order, subsets, n_folds)
 
     def block(name: str) -> Column:
         passed = F.lit(0)
@@ -60,3 +55,26 @@ def with_blocks(
         return F.when(subsets[name], passed).otherwise(NO_BLOCK)
 
     return rows.withColumns({name: block(name) for name in subsets})
+
+
+def _first_rows(
+    rows: DataFrame, order: Sequence[str], subsets: Mapping[str, Column], n_folds: int
+) -> list[Row]:
+    """The key of each test block's first row. Daily counts tell its day; only that is ranked."""
+    day, *within_day = order
+    counts = [F.count_if(is_member).alias(name) for name, is_member in subsets.items()]
+    calendar = sorted(rows.groupBy(day).agg(*counts).collect())
+    wanted = []
+    for name in subsets:
+        earlier = list(accumulate((counted[name] for counted in calendar), initial=0))
+        for start in block_starts(earlier[-1], n_folds):
+            index = bisect_right(earlier, start) - 1
+            wanted.append((name, calendar[index][day], start - earlier[index]))
+
+    days = {date for _, date, _ in wanted}
+    names = F.array_compact(F.array(*[F.when(test, name) for name, test in subsets.items()]))
+    keys = rows.where(F.col(day).isin(days)).select(F.explode(names).alias("_subset"), *order)
+    n_keys = sum(sum(counted[1:]) for counted in calendar if counted[day] in days)
+    timeline = Timeline.plan(keys, ["_subset", day], within_day, n_rows=n_keys).without_copies()
+    places = small_table(rows.sparkSession, wanted, f"_subset string, {day} date, _position bigint")
+    return timeline.with_position(keys, "_position").join(places, places.columns, "semi").collect()

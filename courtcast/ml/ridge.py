@@ -32,17 +32,6 @@ def scaling(bounds: Bounds) -> tuple[np.ndarray, np.ndarray]:
     return low, np.divide(1.0, high - low, out=np.zeros_like(low), where=high > low)
 
 
-def winners(scores: np.ndarray) -> np.ndarray:
-    """Along the first axis, the place of the first score that ties with the highest."""
-    floor = scores.max(axis=0) - TIE_TOLERANCE
-    place = np.zeros(floor.shape, dtype=np.int8)
-    undecided = True
-    for score in scores[:-1]:
-        undecided = undecided & (score < floor)
-        place += undecided
-    return place
-
-
 @dataclass(frozen=True)
 class RidgeModel:
     """Weights on min-max scaled features, a row per entry of ``bounds`` and a column per label.
@@ -61,6 +50,12 @@ class RidgeModel:
         used = features[:, [names.index(name) for name in self.bounds]]
         return ((used - low) * factor) @ self.weights + self.intercepts
 
+    def winners(self, scores: np.ndarray) -> np.ndarray:
+        """For each row of scores, the smallest known label that ties with the highest."""
+        known = scores[:, self.labels]
+        is_top = known >= known.max(axis=1, keepdims=True) - TIE_TOLERANCE
+        return np.take(self.labels, is_top.argmax(axis=1))
+
     def terms(self, label: int) -> list[tuple[str, float]]:
         """Name and coefficient of every feature, and of the intercept, in one label's score."""
         values = np.append(self.weights[:, label], self.intercepts[label]) + 0.0
@@ -160,8 +155,7 @@ def predict_by(
         predicted, win_score = np.zeros(len(keys), np.int32), np.full(len(keys), np.nan)
         for key, model in fitted.items():
             scores = model.scores(features[keys == key], names)
-            labels = np.array(model.labels)
-            predicted[keys == key] = labels[winners(scores.T[labels])]
+            predicted[keys == key] = model.winners(scores)
             win_score[keys == key] = scores[:, WIN]
         fields = [pa.array(values, mask=np.isnan(win_score)) for values in (predicted, win_score)]
         return pa.StructArray.from_arrays(fields, ["predicted", "win_score"])

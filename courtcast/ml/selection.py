@@ -11,7 +11,7 @@ import numpy as np
 
 from courtcast.ml.examples import Examples
 from courtcast.ml.ridge import DEFAULT_ALPHA
-from courtcast.ml.validation import Folds, count_hits, held_out_batches, kept
+from courtcast.ml.validation import Folds, count_hits, held_out_chunks, kept
 from courtcast.operators.scaling import Bounds
 
 N_FEATURES = 30
@@ -63,10 +63,10 @@ def select_forward(
     if not unfinished():
         return
     block_columns = [selection.folds.block_column for selection in unfinished()]
-    with kept(held_out_batches(examples, block_columns)) as batches:
+    with kept(held_out_chunks(examples, block_columns)) as chunks:
         while active := unfinished():
             trials = [selection.folds.trials(selection.candidates(), alpha) for selection in active]
-            counted = iter(count_hits(batches, [trial for own in trials for trial in own]))
+            counted = iter(count_hits(chunks, [trial for own in trials for trial in own]))
             for selection, own in zip(active, trials):
                 hits = sum(next(counted) for _ in own)
                 selection.picks = selection.candidates()[int(hits.argmax())]

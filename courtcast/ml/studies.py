@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 
 from courtcast.ml.backtest import accuracy, backtest, require_tested_seasons, tested_seasons
 from courtcast.ml.examples import Examples, NotEnoughHistory, Summary
-from courtcast.ml.features import (
-    MATCHUP_ORDER,
-    last_game_examples,
-    matchup_bounds,
-    matchup_examples,
-)
+from courtcast.ml.features import MATCHUP_ORDER, last_game_examples, matchup_examples
 from courtcast.ml.folds import NO_BLOCK, with_blocks
 from courtcast.ml.ridge import call_by_sign, fit_ridge, predict_by
 from courtcast.ml.selection import N_FEATURES, Selection, select_forward
 from courtcast.ml.validation import Folds
-from courtcast.operators.scaling import Bounds, feature_bounds
-from courtcast.schema import TABLE_ORDER, check_team_games, measure_columns
+from courtcast.operators.scaling import Bounds
+from courtcast.schema import TABLE_ORDER, check_team_games
 from courtcast.sources.store import Table
 from courtcast.sources.tables import small_table
 
@@ -71,8 +66,8 @@ def fold_last_games(games: DataFrame, measures: list[str] | None = None) -> Fold
 
 def fold_matchups(games: DataFrame) -> Folded:
     """The matchup examples, pruned and scaled over all games, ready for cross-validation."""
-    bounds = feature_bounds(check_team_games(games))
-    return Folded.of(matchup_examples(games, list(bounds)), MATCHUP_ORDER, matchup_bounds(bounds))
+    examples, bounds = matchup_examples(check_team_games(games))
+    return Folded.of(examples, MATCHUP_ORDER, bounds)
 
 
 def select_and_backtest(folded: Folded, n_features: int = N_FEATURES) -> Study:
@@ -94,8 +89,8 @@ def leak_free_matchup_study(games: DataFrame, n_features: int = N_FEATURES) -> S
     Every training period prunes, scales and selects for itself. The periods share one summary
     and their selection passes, so this reads the rows no more often than a single selection.
     """
-    measures = measure_columns(check_team_games(games))
-    examples = matchup_examples(games, measures, leak_free=True).materialized()
+    examples, _ = matchup_examples(check_team_games(games), leak_free=True)
+    examples = examples.materialized()
     found = [row.season for row in examples.rows.select("season").distinct().collect()]
     if not (seasons := tested_seasons(found)):
         raise NotEnoughHistory(f"a backtest needs at least 3 seasons, but found {sorted(found)}")

@@ -4,20 +4,19 @@ Fitting needs only moments. Counting right predictions needs the rows, so all ca
 folds are fitted first and then scored together.
 """
 
-import pickle
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from courtcast.ml.examples import Examples, Summary
+from courtcast.ml.examples import Examples, Summary, feature_groups
 from courtcast.ml.folds import NO_BLOCK
-from courtcast.ml.ridge import NormalEquations, winners
-from courtcast.operators.batches import aggregate_batches, to_matrix
+from courtcast.ml.ridge import TIE_TOLERANCE, NormalEquations
+from courtcast.operators.batches import aggregate_batches
 from courtcast.operators.scaling import Bounds
 
 # Rows scored at once: few enough for the scores of all candidates to stay in the CPU's cache.
@@ -32,25 +31,26 @@ class Trial(NamedTuple):
 
     block_column: str
     block: int
-    labels: np.ndarray
+    labels: tuple[int, ...]
     shared: np.ndarray
     shared_weights: np.ndarray
     own: np.ndarray
     own_weights: np.ndarray
     intercepts: np.ndarray
 
-    def hits(self, features: np.ndarray, actual: np.ndarray) -> np.ndarray:
-        """How many of the rows each candidate predicts as labelled."""
-        places = np.where(np.isin(actual, self.labels), np.searchsorted(self.labels, actual), -1)
-        hits = np.zeros(self.intercepts.shape[1], dtype=np.int64)
-        for start in range(0, len(actual), CHUNK_ROWS):
-            chunk = features[start : start + CHUNK_ROWS].T
-            scores = self.shared_weights @ chunk[self.shared] + self.intercepts[:, :, None]
-            if self.own.size:
-                scores += self.own_weights * chunk[self.own]
-            is_hit = winners(scores) == places[start : start + CHUNK_ROWS].astype(np.int8)
-            hits += np.count_nonzero(is_hit, axis=1)
-        return hits
+    def hits(self, features: np.ndarray, label: int) -> np.ndarray:
+        """For how many rows each candidate predicts ``label``. Rows are columns of ``features``."""
+        wins = np.full((self.intercepts.shape[1], features.shape[1]), label in self.labels)
+        if label in self.labels:
+            shared, own, mine = features[self.shared], features[self.own], self.labels.index(label)
+            for rival in set(range(len(self.labels))) - {mine}:
+                lead = (self.shared_weights[mine] - self.shared_weights[rival]) @ shared
+                if own.size:
+                    lead += (self.own_weights[mine] - self.own_weights[rival]) * own
+                # A tie beats a larger label and loses to a smaller one.
+                margin = TIE_TOLERANCE if rival < mine else -TIE_TOLERANCE
+                wins &= lead > (margin + self.intercepts[rival] - self.intercepts[mine])[:, None]
+        return np.bitwise_count(np.packbits(wins, axis=1)).sum(axis=1, dtype=np.int64)
 
 
 class Folds:
@@ -88,7 +88,7 @@ class Folds:
             trial = Trial(
                 block_column=self.block_column,
                 block=fold + 1,
-                labels=labels,
+                labels=equations.labels,
                 shared=columns[0, :-1],
                 shared_weights=np.ascontiguousarray(weights[:, :, :-1]),
                 own=columns[:, -1:].ravel(),
@@ -99,37 +99,45 @@ class Folds:
         return trials
 
 
-def held_out_batches(examples: Examples, block_columns: Sequence[str]) -> DataFrame:
-    """The rows that some fold tests, packed a batch per value so that passes convert nothing."""
+def held_out_chunks(examples: Examples, block_columns: Sequence[str]) -> DataFrame:
+    """The rows that some fold tests, as small matrices that a pass uses without conversion.
+
+    All rows of a matrix have the same blocks and label.
+    """
+    keys = ("target", *block_columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = {name: batch[name].to_numpy() for name in ("target", *block_columns)}
-            arrays["features"] = to_matrix(batch["features"])
-            yield pa.record_batch({"arrays": [pickle.dumps(arrays)]})
+            chunks = [
+                {**dict(zip(keys, key)), "n_rows": len(chunk), "values": chunk.T.tobytes()}
+                for key, features, _ in feature_groups(batch, keys)
+                for chunk in np.array_split(features, math.ceil(len(features) / CHUNK_ROWS))
+            ]
+            yield pa.RecordBatch.from_pylist(chunks)
 
     tested = examples.rows.where(" OR ".join(f"{name} > 0" for name in block_columns))
-    return tested.select("target", "features", *block_columns).mapInArrow(pack, "arrays binary")
+    schema = "".join(f"{name} bigint, " for name in (*keys, "n_rows")) + "values binary"
+    return tested.select(*keys, "features").mapInArrow(pack, schema)
 
 
 @contextmanager
-def kept(batches: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``batches`` on the executors meanwhile. Lost parts are packed again from the examples."""
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors meanwhile. Lost parts are computed again."""
     try:
-        yield batches.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        yield rows.persist()
     finally:
-        batches.unpersist()
+        rows.unpersist()
 
 
-def count_hits(batches: DataFrame, trials: Sequence[Trial]) -> list[np.ndarray]:
-    """One pass over :func:`held_out_batches`: right predictions per trial and candidate."""
+def count_hits(chunks: DataFrame, trials: Sequence[Trial]) -> list[np.ndarray]:
+    """One pass over :func:`held_out_chunks`: right predictions per trial and candidate."""
 
     def per_trial(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for value in batch["arrays"]:
-            arrays = pickle.loads(value.as_buffer())
+        for chunk, values in zip(batch.drop_columns("values").to_pylist(), batch["values"]):
+            features = np.frombuffer(values.as_buffer()).reshape(-1, chunk["n_rows"])
             for number, trial in enumerate(trials):
-                tested = arrays[trial.block_column] == trial.block
-                yield number, trial.hits(arrays["features"][tested], arrays["target"][tested])
+                if chunk[trial.block_column] == trial.block:
+                    yield number, trial.hits(features, chunk["target"])
 
-    hits = aggregate_batches(batches, per_trial, np.add)
+    hits = aggregate_batches(chunks, per_trial, np.add)
     return [hits[number] for number in range(len(trials))]

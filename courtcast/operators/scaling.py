@@ -1,6 +1,8 @@
 """Pruning of incomplete measures, and min-max scaling."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,8 @@ from courtcast.sources.tables import small_table
 Bounds = dict[str, tuple[float, float]]
 # The bounds under which scaling changes nothing.
 UNSCALED = (0.0, 1.0)
+# Narrow scans of different columns read no more than one wide scan, but compile to tight loops.
+COLUMNS_PER_SCAN = 17
 
 
 class Extent(NamedTuple):
@@ -27,16 +31,17 @@ class Extent(NamedTuple):
 def measure_extents(games: DataFrame, measures: Sequence[str] | None = None) -> dict[str, Extent]:
     """Profile the measures in one pass. Null and NaN are missing."""
     measures = measure_columns(games) if measures is None else measures
-    values = [f"nanvl(double({quoted(name)}), NULL)" for name in measures]
-    aggregates = [
-        "array(" + ", ".join(f"{function}({value})" for value in values) + ")"
-        for function in ("min", "max", "count")
-    ]
-    [(n_rows, lows, highs, counts)] = games.selectExpr("count(*)", *aggregates).collect()
-    return {
-        name: Extent(low, high, count == n_rows)
-        for name, low, high, count in zip(measures, lows, highs, counts)
-    }
+
+    def profile(names: Sequence[str]) -> DataFrame:
+        values = games.selectExpr(*[f"nanvl(double({quoted(name)}), NULL)" for name in names])
+        values = values.toDF(*[f"m{measures.index(name)}" for name in names])
+        extents = (f"('{m}', min({m}), max({m}), count({m}) = count(*))" for m in values.columns)
+        return values.selectExpr(f"inline(array({', '.join(extents)}))")
+
+    scans = [profile(names) for names in batched(measures, COLUMNS_PER_SCAN)]
+    rows = reduce(DataFrame.union, scans).collect() if scans else []
+    found = {alias: Extent(*extent) for alias, *extent in rows}
+    return {name: found[f"m{measures.index(name)}"] for name in measures}
 
 
 def feature_bounds(games: DataFrame) -> Bounds:

@@ -14,7 +14,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
@@ -144,25 +144,34 @@ class Timeline:
         stride = max(self.window, min(SAMPLES_PER_SLICE, self.slice_rows))
         keys = self.by + self.order
         sample = rows.select(*keys).sample(min(1.0, stride / self.slice_rows), seed=0)
+        # The sample is bounded, so each of its groups may go to one task.
+        sample = sample.repartition(*self.by) if self.by else sample.repartition(1)
+        counted = sample.groupBy(*keys).count()
         ordered = Window.partitionBy(*self.by).orderBy(*self.order)
-        lend_from = F.lag(self._key, self.window - 1).over(ordered)
-        marks = sample.groupBy(*keys).agg(F.count("*").alias("_copies"))
-        marks = marks.select(
+        marks = counted.select(
             self._key.alias("at"),
-            lend_from.alias("lend_from"),
+            F.lag(self._key, self.window - 1).over(ordered).alias("lend_from"),
             ((F.row_number().over(ordered) - 1) / stride).alias("cut_no"),
-            F.expr(f"_copies >= {stride} AS is_hot"),
+            F.expr(f"count >= {stride} AS is_hot"),
+        ).select(
+            "at",
+            "cut_no",
+            "is_hot",
+            F.expr("cut_no > 0 AND cut_no = floor(cut_no) AS is_cut"),
+            F.to_json(F.struct("at", "lend_from", "cut_no"), _EXACT_JSON).alias("text"),
         )
-        marks = marks.withColumn("is_cut", F.expr("cut_no > 0 AND cut_no = floor(cut_no)"))
-        text = F.to_json(F.struct("at", "lend_from", "cut_no"), _EXACT_JSON).alias("text")
-        in_order = F.sort_array(F.collect_list(F.struct("at", text, "is_cut", "is_hot")))
-        [[found]] = marks.where("is_cut OR is_hot").agg(in_order).collect()
+
+        def key_order(mark: Row) -> tuple:
+            group = [(value is not None, value) for value in mark.at[: len(self.by)]]
+            return group, mark.cut_no
+
+        found = sorted(marks.where("is_cut OR is_hot").collect(), key=key_order)
         cuts = tuple(mark.text for mark in found if mark.is_cut)
         return replace(self, cuts=cuts, has_hot_copies=any(mark.is_hot for mark in found))
 
     def _arrange(
         self, rows: DataFrame, lent_to: Callable[[Column], Column] | None = None
-    ) -> tuple[DataFrame, WindowSpec]:
+    ) -> tuple[DataFrame, Row, WindowSpec]:
         """Assign slices, lend rows, drop copies, and give the window that then applies."""
         if self.may_repeat and self.has_hot_copies:
             # No cut can part copies, so that many of them are merged before the shuffle.

@@ -49,12 +49,11 @@ def matchup_feature_table(
 ) -> DataFrame:
     """Write the matchup training table: latest game, form, next venue and the opponent's form."""
     games = read_team_games(spark, data_dir)
-    bounds = scaling.feature_bounds(games)
+    rows, bounds = matchup_rows(games)
     features = list(bounds)
     scaled = {name: scaling.scale(name, features, bounds) for name in matchup_layout(features)}
     scaled["home_next"] = scaling.scale(F.array("home_next"), ["home"], bounds)[0]
-    rows = matchup_rows(games, features).withColumns(scaled)
-    rows = rows.select(
+    rows = rows.withColumns(scaled).select(
         *ROW_KEY,
         *"team_y season game_date date_next target".split(),
         *"measures form_x season_10_x home_next form_y season_10_y".split(),
