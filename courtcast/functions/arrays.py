@@ -29,3 +29,10 @@ def number_array(values: Iterable[float | None]) -> Column:
     """A constant ``array<double>`` holding exactly the given values."""
     items = ", ".join("NULL" if value is None else f"'{float(value)!r}'" for value in values)
     return F.expr(f"cast(array({items}) AS array<double>)")
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant ``array<string>``, built in one call rather than one per element."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    items = ", ".join(f"'{value}'" for value in escaped)
+    return F.expr(f"cast(array({items}) AS array<string>)")

@@ -9,7 +9,7 @@ _FIELD = r'\G,((?:"(?:[^"]++|"")*+"?+)?+[^,]*+)'
 
 def split_lines(text: Column | str) -> Column:
     """The lines of a text that ends them with LF or CRLF."""
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.split(text, r"\r?\n|\r\z")
 
 
 def split_fields(line: Column) -> Column:

@@ -7,6 +7,7 @@ from courtcast.functions.arrays import bind
 from courtcast.functions.markup import (
     ANY_NAME,
     ATTRIBUTES,
+    BARE_CELL_CHARACTERS,
     FLAGS,
     MARKUP,
     TAG,
@@ -59,34 +60,42 @@ def inner_html(html: Column | str, selector: Column | str) -> Column:
     An element that is never closed runs to the end of the page.
     """
     steps = F.split(F.trim(F.lit(selector)), r"\s+")
-    first, second = _start_tag(F.get(steps, 0)), F.get(steps, 1)
-    source = captured(html, F.format_string(rf"{FLAGS}\A{until('%1$s')}(<.*)", first))
+    first, second = _until_step(F.get(steps, 0)), F.get(steps, 1)
+    source = captured(html, F.format_string(rf"{FLAGS}\A%s(<.*)", first))
     if not isinstance(selector, str) or len(selector.split()) > 1:
-        inside = _from_first_descendant(html, first, _start_tag(second))
+        inside = _from_first_descendant(html, first, _until_step(second))
         source = F.when(F.isnull(second), source).otherwise(inside)
     return F.regexp_replace(bind(source, _leading_element), rf"{FLAGS}\A<{TAG}", "")
 
 
-def _start_tag(step: Column) -> Column:
-    """The pattern for start tags that match one selector step."""
+def _until_tag(stop: Column, spelling: Column) -> Column:
+    """The pattern :func:`until` for a stop that differs by row, and is spelt like ``spelling``."""
+    could_hide = F.rlike(spelling, F.lit(rf"(?i)\A{BARE_CELL_CHARACTERS}*\z"))
+    template = F.when(could_hide, until("%s", sees_cells=True)).otherwise(until("%s"))
+    return F.printf(template, stop)
+
+
+def _until_step(step: Column) -> Column:
+    """The pattern that leads up to the next start tag matching one selector step."""
 
     def part(marker: str, template: str, default: str = "") -> Column:
         value = captured(step, rf"{marker}([^#.\\]+)")
         filled = F.when(F.isnotnull(value), F.format_string(template, value))
         return F.coalesce(filled, F.lit(default))
 
-    return F.concat(
+    start_tag = F.concat(
         part(r"\A", named(_ARGUMENT), ANY_NAME),
         part("#", with_id(_ARGUMENT)),
         part(r"\.", with_class(_ARGUMENT)),
         F.lit(f"{ATTRIBUTES}>"),
     )
+    return _until_tag(start_tag, step)
 
 
 def _from_first_descendant(html: Column | str, outer: Column, inner: Column) -> Column:
     """The page from the first ``inner`` start tag that lies within any ``outer`` element."""
-    from_each_outer = F.format_string(rf"{FLAGS}\G{until('%1$s')}(?=(<.*))<{TAG}", outer)
-    before_inner = F.format_string(rf"{FLAGS}\A(<{TAG}{until('%1$s')})<", inner)
+    from_each_outer = F.format_string(rf"{FLAGS}\G%s(?=(<.*))<{TAG}", outer)
+    before_inner = F.format_string(rf"{FLAGS}\A(<{TAG}%s)<", inner)
 
     def from_inner(source: Column) -> Column:
         skipped = F.length(captured(_leading_element(source), before_inner))
@@ -103,7 +112,8 @@ def _leading_element(source: Column) -> Column:
     the first at which as many have been closed as opened: the k-th end tag in place 2k.
     """
     name = F.regexp_extract(source, rf"{FLAGS}\A<([^\s/>\\]+)", 1)
-    pattern = F.format_string(rf"{FLAGS}\G<{TAG}{until(named('/?' + _ARGUMENT))}", name)
+    same_name = _until_tag(F.format_string(named(f"/?{_ARGUMENT}"), name), name)
+    pattern = F.format_string(rf"{FLAGS}\G<{TAG}%s", same_name)
 
     def up_to_own_end(pieces: Column) -> Column:
         ends = F.transform(pieces, lambda piece, i: F.when(F.startswith(piece, F.lit("</")), i))

@@ -2,21 +2,23 @@ r"""Building blocks for Java regular expressions that step through HTML tag by t
 
 A search is written as ``\G`` + :func:`until` + the wanted tag. It starts where the previous match
 ended and consumes whole comments, scripts and tags on its way, so markup inside a comment, a
-script or an attribute value is never taken for an element. All repetition is possessive: a page
-is read in linear time and constant stack.
+script or an attribute value is never taken for an element. Repeated groups are possessive, so
+a page is read in linear time and constant stack.
 
 Unless said otherwise a pattern describes what follows a ``<``.
 """
 
 FLAGS = "(?is)"
 ANY_NAME = r"[a-z][^\s/>]*+"
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
 # Everything between a tag's name and its closing bracket.
-ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+ATTRIBUTES = rf"(?:[^>=]+|=\s*{_VALUE})*+"
 # Any start or end tag, also one that the end of the page cuts short.
 TAG = rf"/?[a-z]{ATTRIBUTES}(?:>|\z)"
-# Most tags look like ``<td>`` or ``</a>``; trying that shape first halves the time of a scan.
-_SHORT_TAG = "/?+[a-z][a-z]?+>"
+# A run of bare cells such as ``</td><td>.500</td><td>``. Most of a box score is such runs, and one
+# character class crosses them much faster than going tag by tag. A run holds no attribute value
+# and ends where a tag does, so all it can hide is a tag named with these characters.
+BARE_CELL_CHARACTERS = "[-+.:0123456789<>/tdh]"
 
 
 def named(names: str) -> str:
@@ -32,20 +34,22 @@ def _raw_text(name: str) -> str:
 MARKUP = rf"(?>!--.*?(?:-->|\z)|{_raw_text('script')}|{_raw_text('style')}|{TAG})"
 
 
-def until(stop: str, step_over: str | None = None) -> str:
+def until(stop: str, step_over: str | None = None, sees_cells: bool = False) -> str:
     """Text and markup up to the next ``<`` followed by ``stop``, or up to the end.
 
-    Whatever matches ``step_over`` is consumed whole, even if it holds a stop.
+    Whatever matches ``step_over`` is consumed whole, even if it holds a stop. ``sees_cells`` must
+    be set if a stop can be spelt in ``BARE_CELL_CHARACTERS``.
     """
-    skipped = "|".join(filter(None, [_SHORT_TAG, step_over, MARKUP]))
-    return rf"[^<]*+(?:<(?!{stop})(?:{skipped}|)[^<]*+)*+"
+    bare_cells = "" if sees_cells else f"{BARE_CELL_CHARACTERS}*>|"
+    skipped = f"{step_over}|{MARKUP}" if step_over else MARKUP
+    return rf"(?>[^<]*)(?:<(?:{bare_cells}(?!{stop})(?:{skipped}|))[^<]*)*+"
 
 
 def attribute(name: str) -> str:
     """From the end of a tag's name through the name of its first attribute called ``name``."""
-    wanted = rf"[\s/]*+{name}(?=[\s/>=])"
-    other = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-    return rf"(?!>)(?:(?!{wanted}){other})*+{wanted}"
+    wanted = rf"{name}(?=[\s/>=])"
+    other = rf"[^\s/>][^\s/>=]*(?:\s*=\s*{_VALUE}|)"
+    return rf"(?!>)[\s/]*+(?:(?!>|{wanted}){other}[\s/]*)*+{wanted}"
 
 
 def attribute_value(name: str) -> str:

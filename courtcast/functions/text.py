@@ -19,17 +19,17 @@ def trimmed(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
-def to_number(text: Column | str) -> Column:
+def to_number(text: Column | str, thousands: str = ",") -> Column:
     """A plain decimal such as ``12``, ``.500``, ``+7`` or ``1,234`` as a double.
 
     A cast alone would also accept ``NaN``, ``Infinity`` and ``1d``.
     """
-    return _whole_match(text, _DECIMAL).cast("double")
+    return _whole_match(text, _DECIMAL, thousands).cast("double")
 
 
-def to_integer(text: Column | str, kind: str = "bigint") -> Column:
+def to_integer(text: Column | str, kind: str = "bigint", thousands: str = ",") -> Column:
     """A whole number, with optional sign and thousands separators, that fits ``kind``."""
-    return _whole_match(text, _INTEGER).try_cast(kind)
+    return _whole_match(text, _INTEGER, thousands).try_cast(kind)
 
 
 def to_date(text: Column | str) -> Column:
@@ -43,5 +43,6 @@ def stat_name(header: Column | str) -> Column:
     return F.replace(name, F.lit("+/-"), F.lit("plus_minus"))
 
 
-def _whole_match(text: Column | str, pattern: str) -> Column:
-    return captured(F.replace(text, F.lit(",")), rf"\A{SPACE}*+({pattern}){SPACE}*+\z")
+def _whole_match(text: Column | str, pattern: str, thousands: str) -> Column:
+    digits = F.replace(text, F.lit(thousands)) if thousands else text
+    return captured(digits, rf"\A{SPACE}*+({pattern}){SPACE}*+\z")

@@ -45,9 +45,7 @@ def last_game_examples(games: DataFrame, measures: Sequence[str] | None = None)
 
 def matchup_layout(measures: Sequence[str]) -> Layout:
     """The feature names behind the arrays of :func:`matchup_rows`."""
-    form = {
-        f"form_{side}": [f"{name}_{FORM_GAMES}_{side}" for name in measures] for side in "xy"
-    }
+    form = {f"form_{side}": [f"{name}_{FORM_GAMES}_{side}" for name in measures] for side in "xy"}
     return {"measures": list(measures), **form}
 
 
@@ -64,33 +62,35 @@ def matchup_rows(games: DataFrame, leak_free: bool = False) -> tuple[DataFrame,
         return materialize(pair_opponents(rows, ["game_id", _SEASON_FORM]))
 
     def roll() -> tuple[Bounds, DataFrame]:
-        kept = dict.fromkeys(measure_columns(games), UNSCALED) if leak_free else feature_bounds(games)
+        everything = dict.fromkeys(measure_columns(games), UNSCALED)
+        kept = everything if leak_free else feature_bounds(games)
         return kept, measure_form(games, list(kept))
 
     pairs, (bounds, forms) = side_by_side(games.sparkSession, pair, roll)
     theirs = forms.selectExpr("game_id AS game_id_y", "team AS team_y", "form AS form_y")
     own = forms.selectExpr(*ROW_KEY, "measures", "form AS form_x")
-    rows = pairs.join(_shuffled(theirs), ["game_id_y", "team_y"]).join(_shuffled(own), list(ROW_KEY))
+    rows = pairs.join(_shuffled(theirs), ["game_id_y", "team_y"])
+    rows = rows.join(_shuffled(own), list(ROW_KEY))
     return rows.withColumnRenamed(_SEASON_FORM, f"{_SEASON_FORM}_x"), bounds
 
 
 def matchup_examples(games: DataFrame, leak_free: bool = False) -> tuple[Examples, Bounds]:
     """:func:`matchup_rows` as features: latest game, own form, next venue and opponent's form."""
     rows, measures = matchup_rows(games, leak_free)
-    features = f"measures, form_x, array({_SEASON_FORM}_x, home_next), form_y, array({_SEASON_FORM}_y)"
+    own, theirs = (f"form_{side}, array({_SEASON_FORM}_{side})" for side in "xy")
     rows = rows.selectExpr(
         *MATCHUP_ORDER,
         "season",
         "target",
         "greatest(season, season_next) AS known_in",
-        f"concat({features}) AS features",
+        f"concat(measures, {own}, array(double(home_next)), {theirs}) AS features",
     )
     bounds = _matchup_bounds(measures)
     return Examples(rows, tuple(bounds)), bounds
 
 
 def _matchup_bounds(measures: Bounds) -> Bounds:
-    """Bounds of the matchup features. Form is scaled like its measure, and the season not at all."""
+    """Bounds of the matchup features. Form is scaled like its measure, the season not at all."""
     layout, ranges = matchup_layout(list(measures)), list(measures.values())
     return {
         **measures,

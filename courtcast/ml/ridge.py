@@ -101,12 +101,16 @@ class NormalEquations:
         self._cross = 2 * scatter[:, len(names) :]
         self._target_mean = 2 * moments.mean[len(names) :] - 1
 
-    def solve(self, subsets: np.ndarray, alpha: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def solve(
+        self, subsets: np.ndarray, alpha: float | np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Weights and intercepts for each row of ``subsets``, which lists places in ``bounds``."""
+        if np.min(alpha) <= 0:
+            raise ValueError(f"alpha must be positive, not {alpha}")
         penalty = np.multiply.outer(alpha, np.eye(subsets.shape[1]))
         gram = self._gram[subsets[:, :, None], subsets[:, None, :]]
         weights = np.linalg.solve(gram + penalty, self._cross[subsets])
-        return weights, self._target_mean - np.einsum("mf,mfl->ml", self._mean[subsets], weights)
+        return weights, self._best_intercepts(subsets, weights)
 
     def squared_errors(
         self, subsets: np.ndarray, weights: np.ndarray, intercepts: np.ndarray
@@ -114,9 +118,12 @@ class NormalEquations:
         """The summed squared error on these rows of each model, less a part common to all."""
         gram = self._gram[subsets[:, :, None], subsets[:, None, :]]
         spread = (weights * (gram @ weights - 2 * self._cross[subsets])).sum(axis=(1, 2))
-        bias = np.einsum("mf,mfl->ml", self._mean[subsets], weights) + intercepts - self._target_mean
+        bias = intercepts - self._best_intercepts(subsets, weights)
         return spread + self.n_rows * (bias**2).sum(axis=1)
 
+    def _best_intercepts(self, subsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return self._target_mean - np.einsum("mf,mfl->ml", self._mean[subsets], weights)
+
 
 def fit_ridge(
     moments: Moments | None, names: Sequence[str], bounds: Bounds, alpha: float = DEFAULT_ALPHA
@@ -125,8 +132,6 @@ def fit_ridge(
 
     The intercept is not penalized. Without training rows there is no model.
     """
-    if alpha <= 0:
-        raise ValueError(f"alpha must be positive, not {alpha}")
     if moments is None:
         return None
     equations = NormalEquations(moments, names, bounds)
@@ -165,5 +170,5 @@ def predict_by(
 
 
 def call_by_sign(scored: DataFrame) -> DataFrame:
-    """For models trained on wins and losses alone: predict a win exactly if its score is above 0."""
+    """For models that know only wins and losses: predict a win if its score is above 0."""
     return scored.withColumn("predicted", F.expr("int(win_score > 0)"))

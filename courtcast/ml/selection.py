@@ -7,8 +7,6 @@ fits come from one summary, and each step costs one pass however many candidates
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-
 from courtcast.ml.examples import Examples
 from courtcast.ml.ridge import DEFAULT_ALPHA
 from courtcast.ml.validation import Folds, count_hits, held_out_chunks, kept
@@ -17,6 +15,8 @@ from courtcast.operators.scaling import Bounds
 N_FEATURES = 30
 # How many rows, over all its passes, the cheap selection may score beyond the first pass.
 ROW_BUDGET = 200_000
+# Mean squared errors this close are a tie, as between a feature and its mirror image.
+_ERROR_NOISE = 1e-12
 
 
 @dataclass
@@ -91,7 +91,8 @@ def select_cheaply(
         counted_steps = 1 + row_budget // folds.tested_rows
         for _ in range(min(n_features, len(folds.bounds)) - counted_steps):
             candidates = selection.candidates()
-            selection.picks = candidates[int(folds.squared_errors(candidates, alpha).argmin())]
+            errors = folds.squared_errors(candidates, alpha) / folds.tested_rows
+            selection.picks = candidates[int((errors <= errors.min() + _ERROR_NOISE).argmax())]
             selection.hits.append(None)
         select_forward(examples, [selection], n_features, alpha)
     return selection

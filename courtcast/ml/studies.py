@@ -15,6 +15,7 @@ from courtcast.ml.selection import N_FEATURES, Selection, select_forward
 from courtcast.ml.validation import Folds
 from courtcast.operators.scaling import Bounds
 from courtcast.schema import TABLE_ORDER, check_team_games
+from courtcast.session import side_by_side
 from courtcast.sources.store import Table
 from courtcast.sources.tables import small_table
 
@@ -30,7 +31,9 @@ class Folded:
     folds: Folds
 
     @classmethod
-    def of(cls, examples: Examples, order: tuple[str, ...], bounds: Bounds | None = None) -> "Folded":
+    def of(
+        cls, examples: Examples, order: tuple[str, ...], bounds: Bounds | None = None
+    ) -> "Folded":
         """Fold the examples. Without ``bounds`` they are pruned and scaled over all their rows."""
         examples = examples.materialized()
         examples = examples.with_rows(with_blocks(examples.rows, order, {"block": F.lit(True)}))
@@ -54,8 +57,11 @@ class Study:
     def publish(self, folder: str) -> tuple[DataFrame, DataFrame]:
         """Write predictions, features and pooled accuracy; return the first and the last."""
         spark = self.predictions.sparkSession
-        predictions = Table(spark, f"{folder}/predictions").replace(self.predictions)
-        Table(spark, f"{folder}/features").replace(self.features)
+        predictions, _ = side_by_side(
+            spark,
+            lambda: Table(spark, f"{folder}/predictions").replace(self.predictions),
+            lambda: Table(spark, f"{folder}/features").replace(self.features),
+        )
         return predictions, Table(spark, f"{folder}/accuracy").replace(accuracy(predictions))
 
 

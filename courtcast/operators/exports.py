@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.arrays import bind
+from courtcast.functions.arrays import bind, text_array
 from courtcast.functions.delimited import split_fields, split_lines
 from courtcast.functions.text import stat_name, to_date, to_integer, to_number
 from courtcast.operators.joins import attach
 from courtcast.operators.reshape import stat_layout
 from courtcast.schema import STATS
+from courtcast.sources.tables import deal_out
 
 # Exports carry no game id, so a row is known by its date and teams.
 EXPORT_KEY = ("game_date", "team", "team_opp")
 # Of several lines with one key, the last in this order counts.
 EXPORT_ORDER = ("exported_at", "file_name", "line_no")
+LINES_PER_RUN = 1000
 
 _PLAIN_HEADERS = "team total home team_opp total_opp home_opp season date won".split()
 _REASON = """CASE
@@ -34,54 +36,37 @@ END"""
 def parse_exports(files: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
     """One typed row per line after the header, from ``file_name, exported_at, csv_text``.
 
-    An invalid line has a ``reason`` and keeps its text as ``line``. Headers are resolved to
-    positions once per file, not per line.
+    An invalid line has a ``reason`` and keeps its text as ``line``.
     """
     layout = stat_layout(stats)
     wanted = [*_PLAIN_HEADERS, *(name for names in layout.values() for name in names)]
-    header = F.transform(split_fields(F.get("lines", 0)), lambda text: stat_name(text))
-
-    def locate(names: Column) -> Column:
-        all_wanted = F.split(F.lit(",".join(wanted)), ",")
-        places = F.transform(all_wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-        return F.struct(places.alias("places"), F.size(names).alias("width"))
-
-    files = files.select("file_name", "exported_at", split_lines("csv_text").alias("lines"))
-    lines = (
-        files.withColumn("header", bind(header, locate))
-        .selectExpr("file_name", "exported_at", "header", "posexplode(lines) AS (place, line)")
-        .where("place > 0 AND line != ''")
-        .withColumn("fields", split_fields(F.col("line")))
-        .selectExpr(
-            "*",
-            "transform(header.places, i -> get(fields, i)) AS cells",
-            "size(fields) = header.width AS fits_header",
-        )
-    )
 
     def cell(name: str) -> Column:
         return F.get("cells", wanted.index(name))
 
+    def integer(name: str, kind: str) -> Column:
+        return to_integer(cell(name), kind, thousands="").alias(name)
+
     def numbers(name: str) -> Column:
         start = len(_PLAIN_HEADERS) + list(layout).index(name) * len(stats)
         texts = F.slice("cells", start + 1, len(stats))
-        return F.transform(texts, lambda text: to_number(text)).alias(name)
+        return F.transform(texts, lambda text: to_number(text, thousands="")).alias(name)
 
     def side(suffix: str) -> list[Column]:
         return [
             numbers(f"stats{suffix}"),
             numbers(f"stats_max{suffix}"),
             cell(f"team{suffix}").alias(f"team{suffix}"),
-            to_integer(cell(f"total{suffix}")).alias(f"total{suffix}"),
-            to_integer(cell(f"home{suffix}"), "int").alias(f"home{suffix}"),
+            integer(f"total{suffix}", "bigint"),
+            integer(f"home{suffix}", "int"),
         ]
 
-    typed = lines.select(
+    typed = _lines(files, wanted).select(
         "file_name",
-        F.expr("place + 1 AS line_no"),
+        "line_no",
         *side(""),
         *side("_opp"),
-        to_integer(cell("season"), "int").alias("season"),
+        integer("season", "int"),
         to_date(cell("date")).alias("game_date"),
         F.try_element_at(F.expr("map('True', true, 'False', false)"), cell("won")).alias("won"),
         "exported_at",
@@ -92,6 +77,38 @@ def parse_exports(files: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
     return checked.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
+def _lines(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """One row per data line, with the fields headed ``wanted`` as ``cells``, null where absent.
+
+    Headers are resolved once per file. The lines are then dealt out in runs, so that a file far
+    longer than the others is not parsed by a single task.
+    """
+
+    def locate(names: Column) -> Column:
+        places = F.transform(text_array(wanted), lambda name: F.array_position(names, name) - 1)
+        return F.struct(places.cast("array<int>").alias("places"), F.size(names).alias("width"))
+
+    names = F.transform(split_fields(F.get("lines", 0)), lambda text: stat_name(text))
+    starts = f"sequence(1, size(lines), {LINES_PER_RUN})"
+    run = f"struct(start AS start, slice(lines, start, {LINES_PER_RUN}) AS run)"
+    return (
+        files.where("csv_text != ''")
+        .select("file_name", "exported_at", split_lines("csv_text").alias("lines"))
+        .withColumn("header", bind(names, locate))
+        .selectExpr("* EXCEPT (lines)", f"inline(transform({starts}, start -> {run}))")
+        .transform(deal_out, "file_name", "start")
+        .selectExpr("* EXCEPT (run)", "posexplode(run) AS (offset, line)")
+        .withColumn("line_no", F.expr("start + offset"))
+        .where("line_no > 1 AND line != ''")
+        .withColumn("fields", split_fields(F.col("line")))
+        .selectExpr(
+            "*",
+            "transform(header.places, i -> get(fields, i)) AS cells",
+            "size(fields) = header.width AS fits_header",
+        )
+    )
+
+
 def valid_lines(parsed: DataFrame) -> DataFrame:
     """The usable rows of :func:`parse_exports`."""
     return parsed.where("reason IS NULL").drop("reason", "line")

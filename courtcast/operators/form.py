@@ -76,14 +76,14 @@ def fixtures(
     needed = dict.fromkeys([*ROW_KEY, "season", "game_date", "home", "team_opp", "won", form_of])
     rows = with_target(games.select(*needed), careers)
     rows = with_form(rows, [form_of], careers.narrowed(games, "season"))
+    # Uncut, all three windows share one shuffle. Cut, these two are too dear to compute again for
+    # the next sample and for each reader.
+    rows = materialize(rows) if careers.cuts else rows
     has_form = F.isnotnull(f"{form_of}_{window}")
     if leak_free:
-        rows = careers.without_copies().with_next(rows, _FIXTURE).where(has_form)
-    else:
-        rows = rows.where(has_form)
-        rows = careers.narrowed(rows).with_next(rows, _FIXTURE)
-    # Uncut, the three windows share one shuffle. Cut, they are too dear to run once per reader.
-    return materialize(rows) if careers.cuts else rows
+        return careers.without_copies().with_next(rows, _FIXTURE).where(has_form)
+    remaining = rows.where(has_form)
+    return careers.narrowed(remaining).with_next(remaining, _FIXTURE)
 
 
 def pair_opponents(rows: DataFrame, carry: Sequence[str] = (), how: str = "inner") -> DataFrame:
@@ -164,8 +164,8 @@ def form_changes(stored: DataFrame, arrivals: DataFrame, columns: Sequence[str])
     """
     base = [*ROW_KEY, "season", "game_date", *columns]
     means = F.struct(*[f"{name}_{FORM_GAMES}" for name in columns])
-    touched = attach(stored, arrivals.select("team", "season").distinct(), ["team", "season"], "semi")
-    touched = touched.select(*base, means.alias("before"))
+    seasons = arrivals.select("team", "season").distinct()
+    touched = attach(stored, seasons, seasons.columns, "semi").select(*base, means.alias("before"))
     new = arrivals.select(*base).join(touched, list(ROW_KEY), "left_anti")
     rows = with_form(materialize(touched.unionByName(new, allowMissingColumns=True)), columns)
     return rows.where(~F.equal_null("before", means)).select(*stored.columns)

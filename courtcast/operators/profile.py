@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.functions.arrays import pack_numbers
+from courtcast.functions.arrays import pack_numbers, text_array
 from courtcast.schema import ROW_KEY, measure_columns, quoted
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 500
+# The size of a KLL sketch whose ranks are off by about a quarter of a percent at most.
+SKETCH_SIZE = 1024
+# Sketching measures in bundles keeps the groups few enough for Spark not to sort the rows, and
+# yet enough to merge the sketches in parallel.
+MEASURES_PER_BUNDLE = 12
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,22 +28,26 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def missing_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The columns that hold null or NaN, with how often. Rows equal in ``key`` count once.
 
-    A row is shuffled only as its key and the names of its missing columns.
+    A row is shuffled only as its key and the places of its missing columns.
     """
 
-    def name_if_missing(name: str, kind: str) -> str:
+    def place_if_missing(name: str, kind: str) -> str:
         value = f"nanvl({quoted(name)}, NULL)" if kind in ("float", "double") else quoted(name)
         return f"if({value} IS NULL, {rows.columns.index(name)}, NULL)"
 
-    gaps = ", ".join(name_if_missing(name, kind) for name, kind in rows.dtypes)
-    patterns = rows.selectExpr(*key, f"array_compact(array({gaps})) AS gaps").distinct()
-    per_column = [f"count_if(array_contains(gaps, {i}))" for i in range(len(rows.columns))]
-    totals = patterns.selectExpr("count(*) AS n_rows", f"array({', '.join(per_column)}) AS counts")
-    named = F.explode(F.map_from_arrays(F.lit(rows.columns), "counts"))
+    gaps = ", ".join(place_if_missing(name, kind) for name, kind in rows.dtypes)
+    # Every row also has place -1, which thereby counts the rows.
+    patterns = rows.selectExpr(*key, f"array_compact(array(-1, {gaps})) AS gaps").distinct()
+    counts = patterns.select(F.explode("gaps").alias("place")).groupBy("place").count()
+    totals = counts.selectExpr("max(count) AS n_rows", "collect_list((place, count)) AS counts")
     return (
-        totals.select("n_rows", named.alias("column_name", "n_missing"))
-        .where("n_missing > 0")
-        .selectExpr("column_name", "n_missing", "n_missing / n_rows AS share_missing")
+        totals.select("n_rows", F.inline("counts"))
+        .where("place >= 0")
+        .select(
+            F.get(text_array(rows.columns), "place").alias("column_name"),
+            F.expr("count AS n_missing"),
+            F.expr("count / n_rows AS share_missing"),
+        )
     )
 
 
@@ -64,25 +71,30 @@ def measure_quantiles(games: DataFrame, by: str) -> DataFrame:
     """Exact count and range, and sketched quantiles, of every measure per group."""
     measures = measure_columns(games)
     rows = games.select(*ROW_KEY, by, pack_numbers(measures).alias("x")).dropDuplicates([*ROW_KEY])
-    levels = ", ".join(map(str, QUANTILES.values()))
-    # One aggregate per measure keeps the groups few, which Spark needs to sketch without sorting.
+    starts = list(range(0, len(measures), MEASURES_PER_BUNDLE))
+    bundle = [f"x{i}" for i in range(MEASURES_PER_BUNDLE)]
     profiles = ", ".join(
-        f"struct(count(x[{i}]) AS n_values, min(x[{i}]) AS min_value, max(x[{i}]) AS max_value, "
-        f"percentile_approx(x[{i}], array({levels}), {QUANTILE_ACCURACY}) AS quantiles)"
-        for i in range(len(measures))
+        f"struct(count({x}) AS n_values, min({x}) AS min_value, max({x}) AS max_value, "
+        f"kll_sketch_agg_double({x}, {SKETCH_SIZE}) AS sketch)"
+        for x in bundle
     )
-    named = F.explode(F.map_from_arrays(F.lit(measures), "profiles"))
     return (
-        rows.groupBy(by)
+        rows.withColumn("start", F.explode(F.lit(starts)))
+        .selectExpr(by, "start", *[f"get(x, start + {i}) AS {x}" for i, x in enumerate(bundle)])
+        .groupBy(by, "start")
         .agg(F.expr(f"array({profiles}) AS profiles"))
-        .select(by, named.alias("measure", "profile"))
+        .selectExpr(by, "start", "posexplode(profiles) AS (offset, profile)")
+        .withColumn("measure", F.get(text_array(measures), F.expr("start + offset")))
         .where("profile.n_values > 0")
         .selectExpr(
             by,
             "measure",
             "profile.n_values",
             "profile.min_value",
-            *[f"profile.quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)],
+            *[
+                f"kll_sketch_get_quantile_double(profile.sketch, {level}D) AS {name}"
+                for name, level in QUANTILES.items()
+            ],
             "profile.max_value",
         )
     )
@@ -105,9 +117,7 @@ def game_problems(games: DataFrame) -> DataFrame:
 
     sides = games.withColumns({"_own": side(""), "_other": side("_opp")})
     story = "xxhash64(if(home = 0, array(_own, _other), array(_other, _own)), season, game_date)"
-    rows = sides.selectExpr(
-        *ROW_KEY, "home", "total", "total_opp", "won", f"{story} AS story"
-    )
+    rows = sides.selectExpr(*ROW_KEY, "home", "total", "total_opp", "won", f"{story} AS story")
     rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     has_two_sides = "count(*) = 2 AND min(home) = 0 AND max(home) = 1"
     checks = {

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.functions.arrays import text_array
 from courtcast.functions.text import stat_name, to_integer, to_number, trimmed
 from courtcast.functions.urls import file_date, navigation_season
 from courtcast.operators.joins import attach
-from courtcast.schema import ROW_KEY, UNSTABLE_STAT
+from courtcast.schema import KINDS, ROW_KEY, UNSTABLE_STAT
 
 TABLE_KEY = (*ROW_KEY, "kind")
 CELL_KEY = (*TABLE_KEY, "row_idx", "stat")
@@ -62,17 +63,19 @@ def side_summaries(cells: DataFrame, stats: Sequence[str]) -> DataFrame:
     if neither does. ``has_both_tables`` tells whether the side has cells of both kinds.
     """
     # Unlisted names share place 0, so a side never gathers more entries than the list has.
-    place = F.array_position(F.lit(list(stats)).cast("array<string>"), F.col("stat_name"))
+    place = F.array_position(text_array(stats), stat_name("stat")).alias("place")
 
-    def preferred(value: str) -> str:
-        basic, advanced = (f"max(if(kind = '{k}', {value}, NULL))" for k in ("basic", "advanced"))
-        return f"if(bool_or(kind = 'basic'), {basic}, {advanced}) AS {value}"
+    def preferred(rows: str) -> str:
+        basic, advanced = (f"max(value) FILTER (WHERE {rows} AND kind = '{k}')" for k in KINDS)
+        return f"if(bool_or(kind = 'basic'), {basic}, {advanced})"
 
+    pair = f"struct({preferred('is_total')} AS total, {preferred('NOT is_total')} AS best)"
     per_stat = (
-        column_summaries(cells)
-        .groupBy(*ROW_KEY, place.alias("place"))
+        with_totals_flag(cells)
+        .withColumn("value", to_number("cell"))
+        .groupBy(*ROW_KEY, place)
         .agg(
-            F.expr(f"struct({preferred('total_value')}, {preferred('max_value')}) AS pair"),
+            F.expr(f"{pair} AS pair"),
             F.expr("bool_or(kind = 'basic') AS in_basic"),
             F.expr("bool_or(kind = 'advanced') AS in_advanced"),
         )
@@ -84,8 +87,8 @@ def side_summaries(cells: DataFrame, stats: Sequence[str]) -> DataFrame:
     places = f"array({', '.join(f'{i + 1}L' for i in range(len(stats)))})"
     return sides.selectExpr(
         *ROW_KEY,
-        f"transform({places}, i -> by_place[i].total_value) AS stats",
-        f"transform({places}, i -> by_place[i].max_value) AS stats_max",
+        f"transform({places}, i -> by_place[i].total) AS stats",
+        f"transform({places}, i -> by_place[i].best) AS stats_max",
         "has_both_tables",
     )
 

@@ -11,6 +11,7 @@ import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,33 @@ from courtcast.functions.arrays import bind
 from courtcast.operators.batches import from_matrix, to_matrix
 from courtcast.schema import quoted
 
-# Overrides the rows per slice, which otherwise follow from the row and partition counts.
-SLICE_ROWS_SETTING = "spark.courtcast.sliceRows"
+# A window's shuffle uses all cores, as long as a task's rows stay within these limits.
+MIN_TASK_ROWS = 5_000
+MAX_TASK_ROWS = 1_000_000
+# Many slices per task even out their random placement.
+SLICES_PER_TASK = 16
 MIN_SLICE_ROWS = 10_000
-MAX_SLICE_ROWS = 1_000_000
+# Overrides the rows per slice.
+SLICE_ROWS_SETTING = "spark.courtcast.sliceRows"
 # Bounds the sample and the list of cuts. Beyond it, slices grow instead.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 200
 
+# The slice of a group without cuts. No cut borders on it, so none of its rows is lent.
+_UNCUT = -1
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
+class _Cut(NamedTuple):
+    # As JSON: ``at``, the key that opens a slice, and ``lend_from``, a window or more before it.
+    keys: str
+    group_hash: int
+    is_first_of_group: bool
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped ``by`` some columns and running in ascending ``order`` of others.
@@ -47,10 +61,10 @@ class Timeline:
     by: tuple[str, ...]
     order: tuple[str, ...]
     window: int
+    tasks: int
     slice_rows: int
     key_type: StructType | None = None
-    # JSON, in key order: ``at`` opens a slice, and ``lend_from`` is a window or more before it.
-    cuts: tuple[str, ...] = ()
+    cuts: tuple[_Cut, ...] = ()
     may_repeat: bool = True
     has_hot_copies: bool = False
 
@@ -69,13 +83,13 @@ class Timeline:
         """
         if window < 1:
             raise ValueError(f"a window needs at least one row, not {window}")
-        settings = rows.sparkSession.conf
+        spark = rows.sparkSession
         n_rows = rows.count() if n_rows is None else n_rows
-        # Several slices per partition even out their random placement.
-        share = n_rows // (4 * int(settings.get("spark.sql.shuffle.partitions")))
-        wanted = min(max(share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-        slice_rows = max(int(settings.get(SLICE_ROWS_SETTING, str(wanted))), n_rows // MAX_SLICES)
-        timeline = cls(tuple(by), tuple(order), window, slice_rows)._typed(rows)
+        busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS)
+        tasks = max(2, busy_cores, n_rows // MAX_TASK_ROWS)
+        wanted = max(n_rows // (tasks * SLICES_PER_TASK), MIN_SLICE_ROWS)
+        slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(wanted))), n_rows // MAX_SLICES)
+        timeline = cls(tuple(by), tuple(order), window, tasks, slice_rows)._typed(rows)
         return timeline._cut(rows) if n_rows > slice_rows else timeline
 
     def without_copies(self) -> "Timeline":
@@ -153,31 +167,32 @@ class Timeline:
             F.lag(self._key, self.window - 1).over(ordered).alias("lend_from"),
             ((F.row_number().over(ordered) - 1) / stride).alias("cut_no"),
             F.expr(f"count >= {stride} AS is_hot"),
-        ).select(
-            "at",
-            "cut_no",
-            "is_hot",
-            F.expr("cut_no > 0 AND cut_no = floor(cut_no) AS is_cut"),
-            F.to_json(F.struct("at", "lend_from", "cut_no"), _EXACT_JSON).alias("text"),
+            self._group_hash.alias("group_hash"),
         )
+        marks = marks.withColumn("is_cut", F.expr("cut_no > 0 AND cut_no = floor(cut_no)"))
+        marks = marks.withColumn("text", F.to_json(F.struct("at", "lend_from"), _EXACT_JSON))
 
         def key_order(mark: Row) -> tuple:
             group = [(value is not None, value) for value in mark.at[: len(self.by)]]
             return group, mark.cut_no
 
         found = sorted(marks.where("is_cut OR is_hot").collect(), key=key_order)
-        cuts = tuple(mark.text for mark in found if mark.is_cut)
+        cuts = tuple(_Cut(m.text, m.group_hash, m.cut_no == 1) for m in found if m.is_cut)
         return replace(self, cuts=cuts, has_hot_copies=any(mark.is_hot for mark in found))
 
     def _arrange(
         self, rows: DataFrame, lent_to: Callable[[Column], Column] | None = None
-    ) -> tuple[DataFrame, Row, WindowSpec]:
+    ) -> tuple[DataFrame, WindowSpec]:
         """Assign slices, lend rows, drop copies, and give the window that then applies."""
         if self.may_repeat and self.has_hot_copies:
-            # No cut can part copies, so that many of them are merged before the shuffle.
+            # No cut can part copies, so a heap of them is merged before the shuffle.
             rows = rows.dropDuplicates([*self.by, *self.order])
         if "_slice" in self._partitioning():
             rows = self._with_slices(rows, lent_to)
+        # A later step on uncut groups finds its rows together already.
+        if self.may_repeat or self.cuts:
+            shuffle = rows.repartition if self.by else rows.repartitionById
+            rows = shuffle(self.tasks, *self._partitioning())
         ordered = Window.partitionBy(*self._partitioning()).orderBy(*self.order)
         if self.may_repeat:
             # Copies are neighbours in the window's own sort, which saves a shuffle.
@@ -202,21 +217,30 @@ class Timeline:
     def _key(self) -> Column:
         return F.struct(*self.by, *self.order)
 
+    @cached_property
+    def _group_hash(self) -> Column:
+        return F.xxhash64(F.struct(*self.by))
+
     @cached_property
     def _cut_array(self) -> Column:
-        cut = StructType().add("at", self.key_type).add("lend_from", self.key_type)
-        return F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(cut), _EXACT_JSON)
+        keys = StructType().add("at", self.key_type).add("lend_from", self.key_type)
+        listed = ",".join(cut.keys for cut in self.cuts)
+        return F.from_json(F.lit(f"[{listed}]"), ArrayType(keys), _EXACT_JSON)
 
     @cached_property
     def _slice(self) -> Column:
-        """The number of cuts at or before a row, by binary search."""
-        steps = [2**bit for bit in range(len(self.cuts).bit_length(), -1, -1)]
+        """The number of cuts at or before a row, by binary search. Uncut groups may skip it."""
+        steps = [2**bit for bit in reversed(range(len(self.cuts).bit_length() or 1))]
 
         def advance(passed: Column, step: Column) -> Column:
             is_passed = F.get(self._cut_array["at"], passed + step - 1) <= self._key
             return F.when(is_passed, passed + step).otherwise(passed)
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        search = F.aggregate(F.lit(steps), F.lit(0), advance)
+        if not self.by:
+            return search
+        was_cut = self._group_hash.isin({cut.group_hash for cut in self.cuts})
+        return F.when(was_cut, search).otherwise(_UNCUT)
 
     def _lent_forwards(self, own: Column) -> Column:
         return F.when(self._key >= F.get(self._cut_array["lend_from"], own), own + 1)
@@ -238,8 +262,7 @@ class Timeline:
         sizes = dict(before_a_cut.groupBy("_slice").agg(F.count_distinct(self._key)).collect())
         offsets = [0]
         for index, cut in enumerate(self.cuts):
-            continues_group = json.loads(cut)["cut_no"] > 1
-            offsets.append(sizes[index] + (offsets[-1] if continues_group else 0))
+            offsets.append(sizes[index] + (0 if cut.is_first_of_group else offsets[-1]))
         offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), "_slice")
         return F.when(is_in_group_of(F.expr("_slice - 1")), offset).otherwise(0)
 

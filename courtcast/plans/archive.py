@@ -73,7 +73,9 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.measure_quantiles(read_team_games(spark, data_dir), "season")
 
 
-def validate_team_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_team_games(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the repeated, one-sided, inconsistent and undecided games."""
     findings = profile.game_problems(read_team_games(spark, data_dir))
     return Table(spark, f"{output_folder(spark, out_dir)}/findings").replace(findings)

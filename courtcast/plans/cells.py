@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.functions.arrays import text_array
 from courtcast.operators import stat_cells
 from courtcast.operators.reshape import (
     arrays_to_columns,
@@ -30,7 +31,8 @@ def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each team's totals from the last row of its stat tables."""
     cells = stat_cells.with_totals_flag(read_table(spark, data_dir, "stat_cells"))
     totals = cells.where("is_total").select(*TABLE_KEY, "stat", "cell").distinct()
-    return stat_cells.with_numbers(totals).drop("cell").withColumnRenamed("stat_value", "total_value")
+    totals = stat_cells.with_numbers(totals).drop("cell")
+    return totals.withColumnRenamed("stat_value", "total_value")
 
 
 def player_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +45,16 @@ def conform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every side the totals and maxima of the first game's stat list, one per row."""
     cells = read_table(spark, data_dir, "stat_cells")
     stats = stat_cells.first_side_stats(cells)
-    names = F.lit([*stats, *(f"{stat}_max" for stat in stats)]).cast("array<string>")
+    names = text_array([*stats, *(f"{stat}_max" for stat in stats)])
     sides = stat_cells.side_summaries(cells, stats).withColumns(
         {"stat_name": names, "stat_value": F.concat("stats", "stats_max")}
     )
     return sides.select(*ROW_KEY, F.inline(F.arrays_zip("stat_name", "stat_value")))
 
 
-def team_summary_wide(spark: SparkSession, data_dir: str, stats: Sequence[str] = STATS) -> DataFrame:
+def team_summary_wide(
+    spark: SparkSession, data_dir: str, stats: Sequence[str] = STATS
+) -> DataFrame:
     """Combine totals and player maxima of both kinds into one wide row per game and team."""
     sides = stat_cells.side_summaries(read_table(spark, data_dir, "stat_cells"), stats)
     return arrays_to_columns(sides.drop("has_both_tables"), stat_layout(stats))
@@ -73,8 +77,10 @@ def assemble_team_games(
     Games that lack a part go to a rejects table with the reason.
     """
     folder, layout = output_folder(spark, out_dir), stat_layout(stats)
-    parts = [read_table(spark, data_dir, name) for name in ("stat_cells", "score_lines", "game_sheets")]
-    games = materialize(stat_cells.assemble_games(*parts, stats))
+    cells, lines, sheets = (
+        read_table(spark, data_dir, name) for name in ("stat_cells", "score_lines", "game_sheets")
+    )
+    games = materialize(stat_cells.assemble_games(cells, lines, sheets, stats))
     rows = arrays_to_columns(mirror_sides(games.where("reason IS NULL"), "game_id"), layout)
     rejects = games.where("reason IS NOT NULL").select("game_id", "reason")
     written, _ = side_by_side(
@@ -91,7 +97,9 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stat_cells.point_discrepancies(cells, read_table(spark, data_dir, "score_lines"))
 
 
-def stat_schema_drift(spark: SparkSession, data_dir: str, stats: Sequence[str] = STATS) -> DataFrame:
+def stat_schema_drift(
+    spark: SparkSession, data_dir: str, stats: Sequence[str] = STATS
+) -> DataFrame:
     """Show which stat columns come and go between seasons, and whether each is in the list."""
     cells = read_table(spark, data_dir, "stat_cells")
     presence = stat_cells.stat_presence(cells, read_table(spark, data_dir, "game_sheets"))

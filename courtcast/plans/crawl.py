@@ -1,5 +1,7 @@
 """Collecting pages: what to fetch next, storing what was fetched, and how far the crawl is."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from courtcast.functions.urls import (
 )
 from courtcast.operators import links
 from courtcast.operators.links import BOX_SCORE_FOLDER, SCHEDULE_FOLDER, Site
-from courtcast.sources.folders import output_folder
+from courtcast.sources.folders import materialize, output_folder
 from courtcast.sources.store import Table
 from courtcast.sources.tables import read_pages, read_table
 
@@ -23,6 +25,7 @@ from courtcast.sources.tables import read_pages, read_table
 _SKETCH_BITS = 14
 _FOLDER_TABLES = {SCHEDULE_FOLDER: "schedule_pages", BOX_SCORE_FOLDER: "box_pages"}
 _STORE_COLUMNS = ("folder", "file_name", "url", "fetch_id", "html")
+_STORE_SCHEMA = "folder string, file_name string, url string, fetch_id bigint, html string"
 _N_CHARS = "bigint(length(html)) AS n_chars"
 
 
@@ -53,7 +56,8 @@ def game_frontier(
 
 def page_store(spark: SparkSession, out_dir: str | None) -> Table:
     """The written store of pages, which holds a name once per folder."""
-    return Table(spark, f"{output_folder(spark, out_dir)}/pages", key=["folder", "file_name"])
+    path = f"{output_folder(spark, out_dir)}/pages"
+    return Table(spark, path, ["folder", "file_name"], _STORE_SCHEMA)
 
 
 def collect_pages(
@@ -67,22 +71,25 @@ def collect_pages(
     """
     store = page_store(spark, out_dir)
     fetches = read_pages(spark, data_dir, "page_fetches")
-    schedules = read_pages(spark, data_dir, "schedule_pages").select("file_name", "html")
-    selector = F.col("selector")
 
-    def add(folder: str, wanted: DataFrame, candidates: DataFrame) -> None:
-        pages = links.fetched(wanted, candidates, selector).withColumn("folder", F.lit(folder))
-        store.insert_new(pages.select(*_STORE_COLUMNS))
+    def contents(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
+        return links.fetched(wanted, candidates, F.col("selector"))
+
+    def stored(folder: str, read: Callable[..., DataFrame] = read_table) -> DataFrame:
+        earlier = read(spark, data_dir, _FOLDER_TABLES[folder]).select("file_name", "html")
+        added = store.read().where(F.col("folder") == folder).select("file_name", "html")
+        return earlier.unionByName(added)
+
+    def add(folder: str, pages: DataFrame) -> None:
+        store.append(pages.withColumn("folder", F.lit(folder)).select(*_STORE_COLUMNS))
 
-    seeds = season_seeds(spark, data_dir, site)
-    menus = links.fetched(seeds, _index_fetches(fetches, site), selector)
+    menus = contents(season_seeds(spark, data_dir, site), _index_fetches(fetches, site))
+    schedules = links.unseen_schedules(menus, stored(SCHEDULE_FOLDER), site)
     on_schedule_host = fetches.where(F.col("url").startswith(site.schedule_host))
-    add(SCHEDULE_FOLDER, links.unseen_schedules(menus, schedules, site), on_schedule_host)
+    add(SCHEDULE_FOLDER, contents(schedules, on_schedule_host))
 
-    added = store.read().where(F.col("folder") == SCHEDULE_FOLDER).select("file_name", "html")
-    stored_games = read_table(spark, data_dir, "box_pages")
-    games = links.unseen_games(schedules.unionByName(added), stored_games, site)
-    add(BOX_SCORE_FOLDER, games, fetches.where(is_game_link("url")))
+    games = links.unseen_games(stored(SCHEDULE_FOLDER, read_pages), stored(BOX_SCORE_FOLDER), site)
+    add(BOX_SCORE_FOLDER, contents(games, fetches.where(is_game_link("url"))))
     return store.read().where("fetch_id IS NOT NULL").selectExpr("* EXCEPT (html)", _N_CHARS)
 
 
@@ -99,8 +106,13 @@ def store_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     usable = links.usable_fetches(fetches.where("folder IS NOT NULL"), F.col("selector"))
     store = page_store(spark, out_dir)
     named = links.earliest_fetch(usable.withColumn("file_name", last_segment("url")), *store.key)
-    new = named.join(stored, store.key, "left_anti").select(*_STORE_COLUMNS)
-    store.insert_new(new.unionByName(stored, allowMissingColumns=True))
+    if store.exists():
+        # Compare names first, so that pages which are in the store already are never shuffled.
+        lacking = stored.select(*store.key).join(store.read(), store.key, "left_anti")
+        stored = stored.join(materialize(lacking), store.key, "left_semi")
+    taken = stored.select(*store.key).unionByName(store.read().select(*store.key))
+    new = named.join(taken, store.key, "left_anti").select(*_STORE_COLUMNS)
+    store.append(new.unionByName(stored, allowMissingColumns=True))
     return store.read().selectExpr("folder", "file_name", "fetch_id", _N_CHARS)
 
 

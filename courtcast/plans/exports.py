@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import exports
 from courtcast.operators.reshape import arrays_to_columns, columns_to_arrays, stat_layout
-from courtcast.schema import ROW_KEY
 from courtcast.session import side_by_side
 from courtcast.sources.folders import materialize, output_folder
 from courtcast.sources.games_csv import export_games
 from courtcast.sources.store import Table
-from courtcast.sources.tables import read_pages, read_team_games
+from courtcast.sources.tables import read_table, read_team_games
 
 
 def write_games_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,15 +35,15 @@ def merge_game_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = _parsed_exports(spark, data_dir)
     stored = columns_to_arrays(read_team_games(spark, data_dir), stat_layout())
     latest = exports.latest_lines(exports.valid_lines(parsed))
-    merged = exports.merge_exports(stored.dropDuplicates(list(ROW_KEY)), latest)
+    # Rows from an earlier merge have no id, and differ only in the key of their export.
+    merged = exports.merge_exports(stored.dropDuplicates(["game_id", *exports.EXPORT_KEY]), latest)
     written = _write_with_quarantine(merged, parsed, output_folder(spark, out_dir), "team_games")
-    return written.select(
-        "game_id", *exports.EXPORT_KEY, *"home season total total_opp won source_file action".split()
-    )
+    shown = "home season total total_opp won source_file action".split()
+    return written.select("game_id", *exports.EXPORT_KEY, *shown)
 
 
 def _parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(exports.parse_exports(read_pages(spark, data_dir, "game_exports")))
+    return materialize(exports.parse_exports(read_table(spark, data_dir, "game_exports")))
 
 
 def _write_with_quarantine(rows: DataFrame, parsed: DataFrame, folder: str, name: str) -> DataFrame:

@@ -111,7 +111,8 @@ def entity_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
         "trunc(date(ts), 'week') AS week_start",
         # Nulls sort last. Equal rows all count here, so their place in the files tells them apart.
         """struct(
-            ts, event_id, event_type IS NULL AS no_type, event_type, value IS NULL AS no_value, value,
+            ts, event_id, event_type IS NULL AS no_type, event_type,
+            value IS NULL AS no_value, value,
             xxhash64(_metadata.file_path) AS file, _metadata.row_index AS line
         ) AS place""",
     )

@@ -1,6 +1,7 @@
 """Parsing the stored box scores, as a whole and step by step."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from courtcast.sources.store import Table
 from courtcast.sources.tables import read_pages
 
 
+class ParsedGames(NamedTuple):
+    """The stat list of a parse run, and the tables it wrote."""
+
+    stats: list[str]
+    games: DataFrame
+    csv: DataFrame
+    rejects: DataFrame
+
+
 def parse_games(
     spark: SparkSession,
     data_dir: str,
@@ -24,33 +34,27 @@ def parse_games(
     stats: Sequence[str] | None = STATS,
 ) -> DataFrame:
     """Turn the stored box scores into the team-game table, two mirrored rows per game."""
-    pages = _box_pages(spark, data_dir)
-    return ParsedGames(pages, output_folder(spark, out_dir), stats).as_arrays()
+    parsed = parse_pages(_box_pages(spark, data_dir), output_folder(spark, out_dir), stats)
+    return columns_to_arrays(parsed.games, stat_layout(parsed.stats))
 
 
-class ParsedGames:
-    """Parse pages and write ``team_games``, ``games_csv`` and ``rejects`` under ``folder``.
+def parse_pages(pages: DataFrame, folder: str, stats: Sequence[str] | None = STATS) -> ParsedGames:
+    """Parse pages and replace ``team_games``, ``games_csv`` and ``rejects`` under ``folder``.
 
     A bad page goes to the rejects and never stops the run. Without ``stats`` the first good page
-    sets the stat list. The attributes read the written tables.
+    sets the stat list.
     """
-
-    def __init__(self, pages: DataFrame, folder: str, stats: Sequence[str] | None = STATS):
-        spark = pages.sparkSession
-        read = materialize(box_scores.read_box_scores(pages))
-        self.stats = box_scores.stat_list(read, stats)
-        rows = box_scores.team_game_rows(read, self.stats)
-        rows = arrays_to_columns(rows, stat_layout(self.stats))
-        self.games, self.rejects = side_by_side(
-            spark,
-            lambda: Table(spark, f"{folder}/team_games").replace(rows),
-            lambda: Table(spark, f"{folder}/rejects").replace(box_scores.rejected_pages(read)),
-        )
-        self.csv = export_games(self.games, f"{folder}/games_csv", game="file_name")
-
-    def as_arrays(self) -> DataFrame:
-        """The team-game rows with their stats gathered into four arrays."""
-        return columns_to_arrays(self.games, stat_layout(self.stats))
+    spark = pages.sparkSession
+    read = materialize(box_scores.read_box_scores(pages))
+    stats = box_scores.stat_list(read, stats)
+    rows = arrays_to_columns(box_scores.team_game_rows(read, stats), stat_layout(stats))
+    games, rejects = side_by_side(
+        spark,
+        lambda: Table(spark, f"{folder}/team_games").replace(rows),
+        lambda: Table(spark, f"{folder}/rejects").replace(box_scores.rejected_pages(read)),
+    )
+    csv = export_games(games, f"{folder}/games_csv", game="file_name")
+    return ParsedGames(stats, games, csv, rejects)
 
 
 def page_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,7 +90,9 @@ def page_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_season_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each page its season, from its navigation, and its date, from its name."""
     return _box_pages(spark, data_dir).select(
-        "file_name", box_scores.page_season("html").alias("season"), file_date("file_name").alias("game_date")
+        "file_name",
+        box_scores.page_season("html").alias("season"),
+        file_date("file_name").alias("game_date"),
     )
 
 
@@ -97,7 +103,9 @@ def infer_stat_list(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = lists.agg(F.min("file_name").alias("source_file"), F.count("*").alias("n_pages"))
     with_maxima = "array_union(names, transform(names, name -> name || '_max'))"
     lists = materialize(lists.withColumn("names", F.expr(with_maxima)))
-    first = lists.orderBy("source_file").limit(1)
+    first = lists.agg(
+        F.min_by("names", "source_file").alias("names"), F.min("source_file").alias("source_file")
+    )
     listed = first.selectExpr("posexplode(names) AS (stat_idx, stat_name)", "source_file")
     usage = lists.selectExpr("explode(names) AS stat_name", "n_pages").groupBy("stat_name")
     usage = usage.agg(F.sum("n_pages").alias("pages_with"))

@@ -12,7 +12,7 @@ from courtcast.ml.examples import NotEnoughHistory
 from courtcast.ml.studies import Folded, fold_last_games, fold_matchups, select_and_backtest
 from courtcast.operators.links import BOX_SCORE_FOLDER, SCHEDULE_FOLDER, Site
 from courtcast.plans.crawl import collect_pages, page_store
-from courtcast.plans.pages import ParsedGames
+from courtcast.plans.pages import parse_pages
 from courtcast.session import side_by_side
 from courtcast.sources.folders import materialize, output_folder
 from courtcast.sources.tables import read_pages, small_table
@@ -39,8 +39,8 @@ def run_all_stages(
 
     new_pages = page_store(spark, folder).read().where(F.col("folder") == BOX_SCORE_FOLDER)
     pages = read_pages(spark, data_dir, "box_pages").select("file_name", "html")
-    pages = pages.unionByName(new_pages.select(*pages.columns)).where(is_box_score_file("file_name"))
-    parsed = ParsedGames(pages, folder)
+    pages = pages.unionByName(new_pages.select(*pages.columns))
+    parsed = parse_pages(pages.where(is_box_score_file("file_name")), folder)
 
     games = materialize(parsed.csv.drop("row_index").withColumnRenamed("file_name", "game_id"))
     game_rows, rejected, last_game, matchup = side_by_side(

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtcast.sources.folders import finished_subfolders
+from courtcast.schema import quoted
+from courtcast.sources.folders import finished_subfolders, materialize
 from courtcast.sources.tables import small_table
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -80,7 +81,7 @@ class Table:
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
             rows = rows.join(changes, self.key, "left_anti")
             rows = rows.unionByName(latest.drop("_file", "_age"))
-        return rows.select(*base.columns) if rows.columns != base.columns else rows
+        return rows if rows is base else rows.selectExpr(*map(quoted, base.columns))
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """The rows appended before the given micro-batch, or None if it is the first write."""
@@ -95,10 +96,22 @@ class Table:
         """Add ``rows`` as they are."""
         return self._commit(rows, "append", batch_id)
 
-    def insert_new(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add those of ``rows``, one per key, whose key the table lacks."""
+    def insert_new(
+        self, rows: DataFrame, batch_id: int | None = None, same_in: str | None = None
+    ) -> DataFrame:
+        """Add those of ``rows``, one per key, whose key the table lacks.
+
+        ``same_in`` names a column, such as a date, in which rows with one key always agree.
+        Stored rows outside the new rows' range are then skipped by their files' statistics.
+        """
         if self.exists():
-            rows = rows.join(self.read(), self.key, "left_anti").select(*rows.columns)
+            # Once Spark knows that the rows are few, it looks them up without shuffling the table.
+            rows = materialize(rows)
+            known = self.read(matching=rows.select(*self.key))
+            if same_in:
+                [(first, last)] = rows.agg(F.min(same_in), F.max(same_in)).collect()
+                known = known.where(F.col(same_in).between(first, last))
+            rows = rows.join(known.select(*self.key), self.key, "left_anti").select(*rows.columns)
         return self.append(rows, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:

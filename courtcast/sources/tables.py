@@ -72,9 +72,18 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(cores, *key)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def deal_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by ``key`` over all cores or more. Spark would size the result by bytes, not work."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *key)
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of already computed rows, such as a model's weights."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)
     columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)

@@ -15,12 +15,14 @@ from courtcast.schema import PLAYING_ORDER, ROW_KEY
 from courtcast.sources.folders import output_folder
 from courtcast.sources.store import Table
 from courtcast.sources.tables import stream_table
-from courtcast.streaming.runs import process_arrivals, reopened_games
+from courtcast.streaming.runs import process_arrivals, record_new_games, reopened_games
 
 FORM_MEASURES = ("total", "total_opp", "trb", "ast", "ts_pct")
 
 
-def stream_home_win_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_home_win_rate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Track each season's home and away win rates as results arrive."""
     folder = f"{output_folder(spark, out_dir)}/stream_home_win_rate"
     by = ["season", "home"]
@@ -29,12 +31,12 @@ def stream_home_win_rate(spark: SparkSession, data_dir: str, out_dir: str | None
     rates = Table(spark, f"{folder}/rates", schema=schema)
 
     def add_results(games: DataFrame, batch_id: int) -> None:
-        new = win_counts(seen.insert_new(games.distinct(), batch_id), by)
+        new = win_counts(record_new_games(seen, games, batch_id), by)
         counts = new.unionByName(rates.read().drop("win_rate")).groupBy(*by)
         counts = counts.agg(F.sum("n_rows").alias("n_rows"), F.sum("wins").alias("wins"))
         rates.replace(with_win_rate(counts), batch_id)
 
-    results = stream_table(spark, data_dir, "team_games").select(*ROW_KEY, *by, "won")
+    results = stream_table(spark, data_dir, "team_games").select(*ROW_KEY, *by, "game_date", "won")
     process_arrivals(results, folder, add_results)
     return rates.read()
 
@@ -60,7 +62,7 @@ def stream_team_form(
     current = Table(spark, f"{folder}/current_form", by, schema)
 
     def update_form(games: DataFrame, batch_id: int) -> None:
-        new = seen.insert_new(games.distinct(), batch_id)
+        new = record_new_games(seen, games, batch_id)
         stored = current.read(matching=new.select(*by).distinct())
         current.upsert(_advance_form(stored, new, measures), batch_id)
 
@@ -83,9 +85,9 @@ def _advance_form(stored: DataFrame, new: DataFrame, measures: Sequence[str]) ->
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct(*PLAYING_ORDER, "values"))).alias("recent"))
     )
+    full = f"if(size(recent) = {FORM_GAMES}, recent.values, NULL)"
     means = [
-        f"if(size(recent) = {FORM_GAMES}, aggregate(recent, 0D, (sum, game) -> sum + game.values[{i}])"
-        f" / {FORM_GAMES}, NULL) AS {name}_{FORM_GAMES}"
+        f"aggregate({full}, 0D, (sum, row) -> sum + row[{i}]) / {FORM_GAMES} AS {name}_{FORM_GAMES}"
         for i, name in enumerate(measures)
     ]
     return counts.join(recent, by).selectExpr(
@@ -109,7 +111,7 @@ def stream_next_result(spark: SparkSession, data_dir: str, out_dir: str | None =
         return labelled.select(*ROW_KEY, "game_date", "game_next", "target")
 
     def update_labels(games: DataFrame, batch_id: int) -> None:
-        new = seen.insert_new(games.distinct(), batch_id)
+        new = record_new_games(seen, games, batch_id)
         if (earlier := seen.read_before(batch_id)) is None:
             labels.upsert(label(new), batch_id)
         else:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from courtcast.session import side_by_side
 from courtcast.sources.folders import output_folder
 from courtcast.sources.store import Table
 from courtcast.sources.tables import read_team_games, small_table, stream_table
-from courtcast.streaming.runs import process_arrivals, reopened_games
+from courtcast.streaming.runs import process_arrivals, record_new_games, reopened_games
 
 REFIT_FEATURES = ("pts", "pts_opp", "trb", "ast", "tov", "ts_pct", "home")
 
@@ -43,7 +44,8 @@ class _Learnt:
         row = (list(self.bounds), list(self.bounds.values()), n_rows, *(p.tolist() for p in parts))
         schema = (
             "features array<string>, bounds array<array<double>>, n_rows bigint, "
-            "mean array<double>, scatter array<array<double>>, low array<double>, high array<double>"
+            "mean array<double>, scatter array<array<double>>, "
+            "low array<double>, high array<double>"
         )
         table.replace(small_table(table.spark, [row], schema), batch_id)
 
@@ -82,7 +84,7 @@ def stream_ridge_refit(
     def refit(games: DataFrame, batch_id: int) -> None:
         if state.has_batch(batch_id):
             return
-        new = seen.insert_new(games.distinct(), batch_id)
+        new = record_new_games(seen, games, batch_id)
         earlier = seen.read_before(batch_id)
         reopened = None if earlier is None else reopened_games(earlier, new)
         learnt = _Learnt.load(state)
@@ -115,17 +117,16 @@ def stream_score_games(spark: SparkSession, data_dir: str, out_dir: str | None =
         trained.save(saved)
     model = RidgeModel.load(saved)
     features = tuple(model.bounds) if model else ()
-    schema = "game_id bigint, team string, season int, win_score double, predicted int"
+    schema = (
+        "game_id bigint, team string, season int, game_date date, predicted int, win_score double"
+    )
     predictions = Table(spark, f"{folder}/predictions", ROW_KEY, schema)
 
-    def append_new(scored: DataFrame, batch_id: int) -> None:
-        predictions.insert_new(scored.dropDuplicates(list(ROW_KEY)), batch_id)
-
     games = stream_table(spark, data_dir, "team_games")
-    games = games.select(*ROW_KEY, "season", pack_numbers(features).alias("features"))
+    games = games.select(*ROW_KEY, "season", "game_date", pack_numbers(features).alias("features"))
     scored = call_by_sign(predict(Examples(games, features), model))
-    process_arrivals(scored.select(*ROW_KEY, "season", "win_score", "predicted"), folder, append_new)
-    return predictions.read()
+    process_arrivals(scored, folder, partial(record_new_games, predictions))
+    return predictions.read().select(*ROW_KEY, "season", "win_score", "predicted")
 
 
 def _train_on_past_seasons(games: DataFrame) -> RidgeModel | None:

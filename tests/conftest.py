@@ -30,7 +30,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("tables", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -91,31 +91,36 @@ def stat_table(team, kind, header, players, totals):
 def box_score(away="AAA", home="BBB", totals=(22, 25), season=2016):
     """A page whose stat tables are the same for any teams."""
     lines = "".join(
-        f'<tr><th><a href="/teams/{team}">{team}</a></th><td>20</td><td>2</td><td><b>{total}</b></td></tr>'
+        f'<tr><th><a href="/teams/{team}">{team}</a></th>'
+        f"<td>20</td><td>2</td><td><b>{total}</b></td></tr>"
         for team, total in zip((away, home), totals)
     )
     basic, advanced = ["MP", "PTS", "+/-"], ["MP", "TS%", "BPM"]
+    players = [["a1", "30:00", 14, "+2"], ["a2", "18:00", 8, -5]]
     return (
         '<table id="line_score"><thead><tr><th></th><th>1</th><th>OT</th><th>T</th></tr></thead>'
         f"<tbody>{lines}</tbody></table>\n"
-        + stat_table(away, "basic", basic, [["a1", "30:00", 14, "+2"], ["a2", "18:00", 8, -5]], [48, 22, ""])
+        + stat_table(away, "basic", basic, players, [48, 22, ""])
         + stat_table(away, "advanced", advanced, [["a1", "30:00", ".600", 1.5]], [47, ".520", ""])
         + stat_table(home, "basic", basic, [["b1", "48:00", 25, -3]], [48, 25, ""])
         + stat_table(home, "advanced", advanced, [], [48, ".550", ""])
-        + '<div id="bottom_nav_container"><a name="top">Top</a><div><a href="/boxscores/">Scores</a></div>'
+        + '<div id="bottom_nav_container"><a name="top">Top</a>'
+        '<div><a href="/boxscores/">Scores</a></div>'
         f'<a href="/teams/{away}/{season}_games.html">Season</a></div>'
     )
 
 
 def box_pages():
     page = box_score()
-    inner_table = '<table id="inner"><tr class="thead"><td>x</td></tr><tr><td>1</td><td>4</td></tr></table>'
+    inner_table = '<table id="inner"><tr class="thead"><td>x</td></tr><tr><td>1<td>4</tr></table>'
+    drafts = f"<!-- {box_score('X', 'Y')} --><script>'{box_score('X', 'Z')}'</script>"
+    shouting = page.replace("<table id=", "<TABLE data-id=x ID = ").replace("td>", "TD>")
     pages = {
         "201510270BBB.html": page,
         "201510270BBB (1).html": page,
         "201510280BBB.xhtml": page.replace("</td>", "").replace("</tr>", "").replace('"', "'"),
-        "201510290BBB.html": page.replace("<table id=", "<TABLE data-id=x ID = ").replace("td>", "TD>"),
-        "201510300BBB.html": f"<!-- {box_score('X', 'Y')} --><script>'{box_score('X', 'Z')}'</script>{page}",
+        "201510290BBB.html": shouting,
+        "201510300BBB.html": drafts + page,
         "201510310BBB.html": page + box_score(totals=(1, 0), season=1999),
         "201511010BBB.html": f'<table id="layout"><tr><td>{page}</td></tr></table>',
         "201511020BBB.html": page.replace("<td>14</td>", f"<td>{inner_table}</td>"),
@@ -152,7 +157,7 @@ def schedule_pages():
         "<a href='/boxscores/q.html?a=1&amp;b=2'>"
     )
     pages = {
-        "L1_2016_games-october.html": anchors(*games, games[3], "/teams/AAA/", "/BOXSCORES/k.html") + odd,
+        "L1_2016_games-october.html": anchors(*games, games[3], "/BOXSCORES/k.html") + odd,
         "L1_2017_games-may.html.tmp": anchors(games[4]),
         "L1_2016_games-june.html": None,
         "L2_2016_games-june.html": "",
@@ -209,8 +214,12 @@ def stat_cells():
         players = [["34:12", " 12 ", "-3", "NaN"], ["1d", "1,000", "-7", ".5"]]
         totals = ["240", "1012", "", "5e-1"]
         cells += table(game_id, "AAA", "basic", ["MP", "PTS", "+/-", "FG%"], *players, totals)
-        cells += table(game_id, "AAA", "advanced", ["MP", "ORtg", "BPM"], ["9", "+99", "1"], ["239", "101."])
-        cells += table(game_id, "bbb", "basic", ["pts", "PTS", "EFF"], ["4", "5", "1"], ["9", "8", None])
+        cells += table(
+            game_id, "AAA", "advanced", ["MP", "ORtg", "BPM"], ["9", "+99", "1"], ["239", "101."]
+        )
+        cells += table(
+            game_id, "bbb", "basic", ["pts", "PTS", "EFF"], ["4", "5", "1"], ["9", "8", None]
+        )
         if game_id != 2:
             cells += table(game_id, "bbb", "advanced", ["mp", "TS%"], ["238", "−1"])
     cells += table(9, "CCC", "basic", ["EFF"], ["1"])
@@ -241,7 +250,10 @@ def game_sheets():
 
 
 def game_exports():
-    header = ",mp,mp,FG%,+/-_max_opp,extra,Team,Total,Home,index_opp,Team_opp,Total_opp,Home_opp,season,date,won"
+    header = (
+        ",mp,mp,FG%,+/-_max_opp,extra,Team,Total,Home,"
+        "index_opp,Team_opp,Total_opp,Home_opp,season,date,won"
+    )
     line = "0,240,239,.5,-3,x,{},{},0,1,AAA,90,1,2021,2021-01-20,False"
     lines = [
         line.format("NEW", 88),
@@ -261,7 +273,7 @@ def game_exports():
         ("b.csv", NOON, "\r\n".join([header, *lines, ""])),
         ("a.csv", NOON, reordered.format("NEW")),
         ("c.csv", earlier, reordered.format("NEW")),
-        ("d.csv", earlier, reordered.format("new")),
+        ("d.csv", earlier, reordered.format("new") + "\nFalse,2021-01-21,2021,1,0,AAA,new\r"),
         ("header.csv", NOON, header),
         ("empty.csv", NOON, ""),
         ("null.csv", NOON, None),
@@ -277,10 +289,11 @@ def upcoming_games():
 
 def events():
     rng = random.Random(3)
+    times = [NOON + datetime.timedelta(days=day, microseconds=day) for day in range(9)]
     rows = [
         (
             rng.randrange(20),
-            rng.choice([None, *[NOON + datetime.timedelta(days=d, microseconds=d) for d in range(9)]]),
+            rng.choice([None, *times]),
             rng.choice([1, 1, 1, 2, None]),
             rng.choice(["view", "buy", None]),
             rng.choices([rng.random(), None, float("nan")], [30, 1, 1])[0],
@@ -291,9 +304,20 @@ def events():
 
 
 def pages():
-    nav = f"<NAV><nav>{anchors('/a/b', 'plain')}</nav>{anchors('/x?y&amp;z')}</NAV>{anchors('/outside')}"
-    urls = ["HTTPS://Site.example:8/x?y", "http://site.example#top", "http://site.example", "bare", None]
-    return [*((i, url, nav) for i, url in enumerate(urls)), (8, urls[0], None), (9, urls[0], "<navy>")]
+    nav = f"<NAV><nav>{anchors('/a/b', 'plain')}</nav>{anchors('/x?y&amp;z')}</NAV>"
+    nav += anchors("/outside")
+    urls = [
+        "HTTPS://Site.example:8/x?y",
+        "http://site.example#top",
+        "http://site.example",
+        "bare",
+        None,
+    ]
+    return [
+        *((i, url, nav) for i, url in enumerate(urls)),
+        (8, urls[0], None),
+        (9, urls[0], "<navy>"),
+    ]
 
 
 def write_tables(folder):

@@ -47,7 +47,9 @@ def game_urls(schedules):
 
 def schedule_frontier(data_dir):
     leagues, pages = [row["league"] for row in read_rows(data_dir, "leagues")], web(data_dir)
-    seeds = [f"{WWW}/leagues/{code}_{year}_games.html" for code in leagues for year in range(2016, 2025)]
+    seeds = [
+        f"{WWW}/leagues/{code}_{year}_games.html" for code in leagues for year in range(2016, 2025)
+    ]
     menus = [pages[seed]["content"] for seed in seeds if seed in pages]
     urls = [BARE + href for menu in menus for href in dom.hrefs(menu)]
     return [(n, min(u)) for n, u in unseen(urls, stored(data_dir, "schedule_pages")).items()]
@@ -63,7 +65,11 @@ def collect_pages(data_dir):
 
     def fetch(folder, urls):
         return [
-            pages[url] | {"folder": folder, "file_name": name_of(url), "n_chars": len(pages[url]["content"])}
+            pages[url] | {
+                "folder": folder,
+                "file_name": name_of(url),
+                "n_chars": len(pages[url]["content"]),
+            }
             for url in urls
             if url in pages
         ]
@@ -108,7 +114,8 @@ def fetch_retry_queue(data_dir):
             last = tries[-1]
             reason = "no_element" if last["content"] is None else "empty"
             timeouts = [row["html"] is None for row in tries]
-            yield url, len(tries), sum(timeouts), last["fetch_id"], "timeout" if timeouts[-1] else reason
+            reason = "timeout" if timeouts[-1] else reason
+            yield url, len(tries), sum(timeouts), last["fetch_id"], reason
 
 
 def games_by_schedule(data_dir):

@@ -136,7 +136,8 @@ def grids(html):
 def _grid(table):
     rows = {name: [] for name in SECTIONS}
     for child in table.elements("tr", *SECTIONS):
-        section, members = ("tbody", [child]) if child.tag == "tr" else (child.tag, child.elements("tr"))
+        is_loose_row = child.tag == "tr"
+        section, members = ("tbody", [child]) if is_loose_row else (child.tag, child.elements("tr"))
         rows[section] += [_texts(row) for row in members if not row.is_decoration()]
     return (rows["thead"] or [[]])[-1], rows["tbody"] + rows["tfoot"]
 

@@ -9,7 +9,9 @@ REQUIRED = ("team", "team_opp", "home", "home_opp", "season", "game_date", "won"
 
 
 def typed(cells):
-    row = {name: integer(cells.get(name)) for name in "total total_opp home home_opp season".split()}
+    row = {
+        name: integer(cells.get(name)) for name in "total total_opp home home_opp season".split()
+    }
     row |= {name: cells.get(name) or None for name in ("team", "team_opp")}
     for suffix in ("", "_max", "_opp", "_max_opp"):
         row[f"stats{suffix}"] = [number(cells.get(stat + suffix)) for stat in STATS]
@@ -19,7 +21,9 @@ def typed(cells):
 
 def read_games_csv(data_dir):
     """The valid lines, oldest export first."""
-    files = sorted(read_rows(data_dir, "game_exports"), key=lambda f: (f["exported_at"], f["file_name"]))
+    files = sorted(
+        read_rows(data_dir, "game_exports"), key=lambda f: (f["exported_at"], f["file_name"])
+    )
     for file in files:
         texts = (file["csv_text"] or "").split("\n")
         header, *lines = (next(csv.reader([text]), []) for text in texts)
@@ -34,7 +38,9 @@ def key_of(row):
 
 
 def latest_lines(data_dir):
-    return {key_of(row): row | {"source_file": row["file_name"]} for row in read_games_csv(data_dir)}
+    return {
+        key_of(row): row | {"source_file": row["file_name"]} for row in read_games_csv(data_dir)
+    }
 
 
 def merge_game_exports(data_dir):
@@ -42,6 +48,8 @@ def merge_game_exports(data_dir):
     lines = latest_lines(data_dir)
     for row in stored.values():
         line = lines.get(key_of(row))
-        yield row | (line | {"action": "updated"} if line else {"action": "kept", "source_file": None})
+        yield row | (
+            line | {"action": "updated"} if line else {"action": "kept", "source_file": None}
+        )
     for key in lines.keys() - map(key_of, stored.values()):
         yield lines[key] | {"game_id": None, "action": "inserted"}

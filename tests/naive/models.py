@@ -133,7 +133,9 @@ def ridge_predict(data_dir):
 
 def next_game_forecast(data_dir):
     games, features = prepared(data_dir)
-    return records(with_win_score(games[games["actual"] < 2], games[games["actual"] == 2], features))
+    return records(
+        with_win_score(games[games["actual"] < 2], games[games["actual"] == 2], features)
+    )
 
 
 def forecast_upcoming_games(data_dir):

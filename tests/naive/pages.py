@@ -41,7 +41,10 @@ def reason_of(name, html):
 def total_and_best(html, team, stat):
     for header, rows in (stat_table(html, team, kind) for kind in KINDS):
         if places := [i for i, text in enumerate(header) if i and stat_name(text) == stat]:
-            parts = ([number(at(row, i)) for row in part for i in places] for part in (rows[-1:], rows[:-1]))
+            parts = (
+                [number(at(row, i)) for row in part for i in places]
+                for part in (rows[-1:], rows[:-1])
+            )
             return [max((v for v in part if v is not None), default=None) for part in parts]
     return None, None
 

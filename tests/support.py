@@ -65,7 +65,9 @@ def evaluate(spark, function, texts):
 
 def check_cases(spark, function, expected):
     """A column function maps each text to the expected value."""
-    for (text, wanted), found in zip(expected.items(), evaluate(spark, function, expected), strict=True):
+    for (text, wanted), found in zip(
+        expected.items(), evaluate(spark, function, expected), strict=True
+    ):
         assert found == wanted, f"{text!r} gave {found!r}, not {wanted!r}"
 
 

@@ -1,5 +1,7 @@
 """The HTML expressions. All markup here, broken or not, is made up for the test."""
 
+from functools import partial
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ def grids(html):
 def test_fragment_runs_to_its_own_end_tag(spark):
     cases = {
         "<div id=a>1<DIV>2</div >3</div>4</div>": "1<DIV>2</div >3",
-        "<div id='a'><!-- </div> --><i title='</div>'>x</div>": "<!-- </div> --><i title='</div>'>x",
+        "<div id='a'><!-- </div> --><i alt='</div>'>x</div>": "<!-- </div> --><i alt='</div>'>x",
         '<p ID="a"><script>"</p>"</script></p>': '<script>"</p>"</script>',
         "<div id=a><divider>x</divider></div>": "<divider>x</divider>",
         "<div id=a>never <div>closed": "never <div>closed",
@@ -50,6 +52,12 @@ def test_tag_and_class_in_one_step(spark):
     check_cases(spark, lambda html: inner_html(html, "div.ad"), cases)
 
 
+def test_cells_and_headings_can_be_selected_too(spark):
+    page = "<td>1</td><h1>2</h1><td id=a>3<td>4</td></td><td>5</td>"
+    for selector, inside in {"td": "1", "h1": "2", "#a": "3<td>4</td>"}.items():
+        check_cases(spark, partial(inner_html, selector=selector), {page: inside})
+
+
 def test_links_are_the_hrefs_of_real_anchors(spark):
     cases = {
         "<A HREF=/a/b><a href = 'it\"s'><a\nhref=\"\"><a href>": ["/a/b", 'it"s', "", ""],
@@ -102,7 +110,8 @@ ATTRIBUTES = st.sampled_from(
     + [' title="<td id=a>"', " href='/x?a&amp;b'", " data-id=a hidden"]
 )
 TEXTS = st.sampled_from(
-    ["", "7", " é ", "&amp;", "&nbsp;", "\n", "<br>", "<!-- <tr></div> -->", "<script>'</table>'</script>"]
+    ["", "7", " é ", "&amp;", "&nbsp;", "\n", "<br>"]
+    + ["<!-- <tr></div> -->", "<script>'</table>'</script>"]
 )
 
 
@@ -127,14 +136,26 @@ def containers(content):
 PAGES = st.lists(several(st.recursive(TEXTS, containers, max_leaves=12)), min_size=8, max_size=12)
 
 
-@settings(max_examples=25, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=25,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
 @given(pages=PAGES)
 def test_expressions_agree_with_an_element_tree(spark, pages):
     def read(html):
-        parts = {"links": hrefs(html), "stripped": without_decoration_rows(html), "grids": grids(html)}
+        parts = {
+            "links": hrefs(html),
+            "stripped": without_decoration_rows(html),
+            "grids": grids(html),
+        }
         return F.struct(*[column.alias(name) for name, column in parts.items()])
 
     for page, found in zip(pages, evaluate(spark, read, pages)):
         assert found["links"] == dom.hrefs(page)
         assert found["stripped"] == dom.strip_decoration(page)[1]
-        assert {name: (g["header"] or [], g["rows"]) for name, g in found["grids"]} == dom.grids(page)
+        assert {
+            name: (g["header"] or [], g["rows"]) for name, g in found["grids"]
+        } == dom.grids(page)

@@ -43,7 +43,9 @@ def test_collection_resumes_after_the_schedules(spark, odd_dir, tmp_path, monkey
         patch.delattr(crawl.links, "unseen_games")
         crawl.collect_pages(spark, odd_dir, str(tmp_path))
     assert_rows(written(spark, tmp_path, "pages").select("folder"), [("standings",)])
-    assert_rows(crawl.collect_pages(spark, odd_dir, str(tmp_path)), naive_crawl.collect_pages(odd_dir))
+    assert_rows(
+        crawl.collect_pages(spark, odd_dir, str(tmp_path)), naive_crawl.collect_pages(odd_dir)
+    )
 
 
 def test_parsing_without_a_stat_list_follows_the_first_good_page(spark, tmp_path):
@@ -53,7 +55,9 @@ def test_parsing_without_a_stat_list_follows_the_first_good_page(spark, tmp_path
     ]
     pages.parse_games(spark, deliver(tmp_path, "box_pages", stored), f"{tmp_path}/out", stats=None)
     games = written(spark, tmp_path / "out", "team_games")
-    names = [stat + suffix for suffix in ("", "_max") for stat in ("mp", "pts", "plus_minus", "ts_pct")]
+    names = [
+        stat + suffix for suffix in ("", "_max") for stat in ("mp", "pts", "plus_minus", "ts_pct")
+    ]
     assert games.columns[1:12] == [*names, "team", "total", "home"]
     assert_rows(
         games.select("team", "won", "pts_max_opp", *names),
@@ -62,7 +66,9 @@ def test_parsing_without_a_stat_list_follows_the_first_good_page(spark, tmp_path
             ("BBB", True, 14.0, 48.0, 25.0, None, 0.55, None, 25.0, -3.0, None),
         ],
     )
-    assert_rows(written(spark, tmp_path / "out", "rejects"), [(stored[1][0], "no_season", stored[1][2])])
+    assert_rows(
+        written(spark, tmp_path / "out", "rejects"), [(stored[1][0], "no_season", stored[1][2])]
+    )
     assert sum(len(lines) - 1 for lines in csv_files(spark, tmp_path / "out")) == 2
 
 
@@ -70,19 +76,28 @@ def test_left_out_games_are_written_with_their_reason(spark, odd_dir, tmp_path):
     cells.assemble_team_games(spark, odd_dir, str(tmp_path))
     reasons = {2: "no_stat_table", 4: "bad_teams"} | dict.fromkeys(range(5, 12), "bad_date")
     assert_rows(written(spark, tmp_path, "rejects"), reasons.items())
-    assert written(spark, tmp_path, "team_games").dtypes == read_team_games(spark, odd_dir).dtypes[:-1]
+    assert written(
+        spark, tmp_path, "team_games"
+    ).dtypes == read_team_games(spark, odd_dir).dtypes[:-1]
 
 
 def test_csv_export_layout_and_replacement(spark, odd_dir, tmp_path):
     exports.write_games_csv(spark, odd_dir, str(tmp_path))
     codes = [" a ", "", "two\nlines", 'q"\\', "#"]
-    rows = [row | {"team": code, "fg": float("nan")} for row, code in zip(made_up.streak("A", "WLWLW"), codes)]
+    rows = [
+        row | {"team": code, "fg": float("nan")}
+        for row, code in zip(made_up.streak("A", "WLWLW"), codes)
+    ]
     result = exports.write_games_csv(spark, deliver(tmp_path, "team_games", rows), str(tmp_path))
     assert_rows(result.select("row_index", "team"), enumerate(codes))
-    lines = [dict(zip(header, line)) for header, *rest in csv_files(spark, tmp_path) for line in rest]
+    lines = [
+        dict(zip(header, line)) for header, *rest in csv_files(spark, tmp_path) for line in rest
+    ]
     first = min(lines, key=lambda line: line[""])
     assert list(first) == ["", *read_team_games(spark, odd_dir).columns[:-1]]
-    assert (first["fg"], first["game_date"], first["won"], len(lines)) == ("", "2020-01-01", "True", 5)
+    assert (
+        first["fg"], first["game_date"], first["won"], len(lines)
+    ) == ("", "2020-01-01", "True", 5)
 
 
 def test_invalid_lines_are_quarantined(spark, odd_dir, tmp_path):
@@ -100,7 +115,9 @@ def test_merging_into_the_merged_table_changes_no_value(spark, odd_dir, tmp_path
     again = deliver(tmp_path / "in", "game_exports", made_up.game_exports())
     merged.write.parquet(f"{again}/team_games.parquet")
     exports.merge_game_exports(spark, again, f"{tmp_path}/second")
-    assert_rows(written(spark, tmp_path / "second", "team_games").select(merged.columns), rows_of(merged))
+    assert_rows(
+        written(spark, tmp_path / "second", "team_games").select(merged.columns), rows_of(merged)
+    )
 
 
 def test_training_table_is_stored_with_bounds_that_scale_new_rows(spark, odd_dir, tmp_path):
@@ -110,7 +127,9 @@ def test_training_table_is_stored_with_bounds_that_scale_new_rows(spark, odd_dir
     assert written(spark, tmp_path, "training").columns[8:] == list(bounds)
     names = ["home", "usg_pct", "blk"]
     new_row = spark.sql("SELECT 3 AS home, 7 AS usg_pct, 1 AS blk")
-    assert new_row.select(scaling.scale(pack_numbers(names), names, bounds)).first()[0] == [3.0, 0.0, None]
+    assert new_row.select(
+        scaling.scale(pack_numbers(names), names, bounds)
+    ).first()[0] == [3.0, 0.0, None]
 
 
 def test_refreshing_twice_changes_no_value(spark, odd_dir, tmp_path):
@@ -128,7 +147,9 @@ def test_model_job_reports_features_accuracy_and_baseline(spark, odd_dir, tmp_pa
     report = written(spark, folder, "features").drop("season")
     assert_rows(report, [(i, name, name in chosen) for i, name in enumerate(kept)])
     hits = sum(row["actual"] == row["predicted"] for row in predictions)
-    assert_rows(written(spark, folder, "accuracy"), [(len(predictions), hits, hits / len(predictions))])
+    assert_rows(
+        written(spark, folder, "accuracy"), [(len(predictions), hits, hits / len(predictions))]
+    )
     assert_rows(written(spark, folder, "win_rates"), rows_of(archive.home_win_rate(spark, odd_dir)))
 
 
@@ -143,9 +164,13 @@ def test_all_stages_report_counts_even_without_enough_seasons(spark, odd_dir, tm
     scores = [(row["file_name"], row["content"]) for row in added if row["folder"] == "scores"]
     read = naive_pages.box_pages(odd_dir) + scores
     rejected = sum(bool(naive_pages.reason_of(*page)) for page in read)
-    counts = (len(added) - len(scores), len(scores), len(read), rejected, 2 * (len(read) - rejected))
+    counts = (
+        len(added) - len(scores), len(scores), len(read), rejected, 2 * (len(read) - rejected)
+    )
     for _ in range(2):
-        assert_rows(stages.run_all_stages(spark, odd_dir, str(tmp_path)), [(*counts, 0, 0, None, None)])
+        assert_rows(
+            stages.run_all_stages(spark, odd_dir, str(tmp_path)), [(*counts, 0, 0, None, None)]
+        )
 
 
 def test_all_stages_backtest_the_parsed_games(spark, tmp_path):
@@ -163,7 +188,10 @@ def test_all_stages_backtest_the_parsed_games(spark, tmp_path):
 
     games = written(spark, tmp_path / "out", "team_games").withColumnRenamed("file_name", "game_id")
     games.write.parquet(f"{data_dir}/team_games.parquet")
-    for model, naive in [("last_game", naive_models.last_game_model), ("matchup", naive_models.matchup_model)]:
+    for model, naive in [
+        ("last_game", naive_models.last_game_model),
+        ("matchup", naive_models.matchup_model),
+    ]:
         right = [row["actual"] == row["predicted"] for row in naive(data_dir)]
         assert report[f"{model}_rows"] == len(right)
         assert report[f"{model}_accuracy"] == pytest.approx(sum(right) / len(right))

@@ -30,6 +30,10 @@ def examples_of(spark, x, y):
     return Examples(rows, tuple(f"x{i}" for i in range(x.shape[1])))
 
 
+def share_right(predictions):
+    return (predictions["predicted"] == predictions["actual"]).mean()
+
+
 def test_two_points_by_hand():
     moments = Moments.of(np.array([[0.0, 5.0], [1.0, 5.0]]), np.array([0, 1]))
     model = fit_ridge(moments, ("x", "constant"), moments.complete_bounds(("x", "constant")))
@@ -51,7 +55,8 @@ def test_fit_equals_mllib_for_any_partitioning(spark, partitions):
     total = examples.with_rows(examples.rows.repartition(partitions)).summarize().total
     model = fit_ridge(total, examples.names, dict.fromkeys(examples.names, UNSCALED), alpha=5.0)
 
-    signed = examples.rows.withColumns({"features": array_to_vector(examples.rows.features), "label": 2 * examples.rows.target - 1})
+    signed = examples.rows.selectExpr("features", "2 * target - 1 AS label")
+    signed = signed.withColumn("features", array_to_vector(signed.features))
     penalty = 5.0 * np.std(2 * y - 1) / len(y)
     fitted = LinearRegression(solver="normal", standardization=False, regParam=penalty).fit(signed)
     weights = [weight for _, weight in model.terms(WIN)]
@@ -107,10 +112,18 @@ def test_logistic_backtest_is_calibrated_and_as_accurate_as_ridge(spark, data_di
     assert sorted(result[key].values.tolist()) == sorted(ridge[key].values.tolist())
     assert (result["predicted"] == (result["win_probability"] > 0.5)).all()
     if len(result) >= 2000:
-        likelihood = result["win_probability"].where(result["actual"] == 1, 1 - result["win_probability"])
+        likelihood = result["win_probability"].where(
+            result["actual"] == 1, 1 - result["win_probability"]
+        )
         assert -np.log(likelihood).mean() < 0.72
-        gap = np.subtract(*[(rows["predicted"] == rows["actual"]).mean() for rows in (result, ridge)])
-        assert -0.02 <= gap <= 0.05
+        assert -0.02 <= share_right(result) - share_right(ridge) <= 0.05
+
+
+def test_selected_matchup_features_do_about_as_well_as_all(spark, data_dir):
+    selected = backtests.matchup_model(spark, data_dir).toPandas()
+    everything = naive.walk_forward(*naive.matchups(*naive.prepared(data_dir)))
+    assert len(selected) == len(everything)
+    assert len(selected) < 2000 or -0.02 <= share_right(selected) - share_right(everything) <= 0.08
 
 
 def test_any_classifier_can_be_backtested(spark, tmp_path):
@@ -121,7 +134,9 @@ def test_any_classifier_can_be_backtested(spark, tmp_path):
 
 
 def test_cheap_selection_is_close_to_the_full_one(spark, data_dir):
-    picks = sorted(rows_of(tuning.approx_forward_select(spark, data_dir)), key=lambda row: row["pick_no"])
+    picks = sorted(
+        rows_of(tuning.approx_forward_select(spark, data_dir)), key=lambda row: row["pick_no"]
+    )
     games, features = naive.prepared(data_dir)
     chosen = [row["feature"] for row in picks]
     assert chosen == [name for name in features if name in chosen]
@@ -146,7 +161,8 @@ def test_without_budget_picks_follow_held_out_squared_error(spark, odd_dir):
 
     picked = []
     for _ in range(3):
-        picked.append(min(set(features) - set(picked), key=lambda name: squared_error([*picked, name])))
+        errors = {name: squared_error([*picked, name]) for name in features if name not in picked}
+        picked.append(next(name for name in errors if errors[name] < min(errors.values()) + 1e-9))
     assert selection.in_pick_order()[:3] == picked
     assert selection.hits[-1] == sum(naive.fold_hits(games, selection.in_pick_order()))
 
@@ -164,9 +180,12 @@ def test_quantiles_are_within_their_rank_error(spark, request, tables):
     assert len(profiles) == sum(map(bool, columns.values()))
     for row in profiles:
         values = columns[row["season"], row["measure"]]
-        assert (row["n_values"], row["min_value"], row["max_value"]) == (len(values), values[0], values[-1])
+        assert (
+            row["n_values"], row["min_value"], row["max_value"]
+        ) == (len(values), values[0], values[-1])
         for name, level in [("p05", 0.05), ("p50", 0.5), ("p95", 0.95)]:
-            first, last = bisect.bisect_left(values, row[name]) + 1, bisect.bisect_right(values, row[name])
+            first = bisect.bisect_left(values, row[name]) + 1
+            last = bisect.bisect_right(values, row[name])
             slack = 0.01 * len(values) + 1
             assert first <= last and first - slack <= level * len(values) <= last + slack
 

@@ -47,7 +47,9 @@ def test_replayed_batch_is_written_once(table):
 
 def test_stopped_write_leaves_the_earlier_table(spark, table):
     table.replace(rows(table, ("kept", 1)))
-    failing = spark.range(0, 8, 1, 8).selectExpr("if(id = 7, raise_error('stop'), 'x') AS value", "int(id)")
+    failing = spark.range(0, 8, 1, 8).selectExpr(
+        "if(id = 7, raise_error('stop'), 'x') AS value", "int(id)"
+    )
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert_rows(table.read(), [("kept", 1)])

@@ -86,7 +86,9 @@ def test_result_is_right_after_every_run(spark, tmp_path, configure, stop_once,
 
 
 @pytest.mark.parametrize("after_writes", [2, 3])
-def test_refit_survives_a_stop_around_publishing(spark, tmp_path, stop_once, tiny_slices, after_writes):
+def test_refit_survives_a_stop_around_publishing(
+    spark, tmp_path, stop_once, tiny_slices, after_writes
+):
     rows = sorted(made_up.team_games(), key=lambda row: row["game_date"])
     late = rows[300:500:40]
     on_time = [row for row in rows[:500] if row not in late]
@@ -115,7 +117,9 @@ def test_scoring_keeps_its_saved_model_and_scores_a_row_once(spark, tmp_path, st
     models.stream_score_games(*run)
     deliver(run[1], "team_games", [*rows[:50], rows[0] | {"game_id": -7}])
     stop_once(models.stream_score_games, *run)
-    [twin] = [r for r in expected if (r["game_id"], r["team"]) == (rows[0]["game_id"], rows[0]["team"])]
+    [twin] = [
+        r for r in expected if (r["game_id"], r["team"]) == (rows[0]["game_id"], rows[0]["team"])
+    ]
     assert_rows(models.stream_score_games(*run), [*expected, twin | {"game_id": -7}])
 
 
@@ -133,7 +137,9 @@ def in_two_runs(spark, data_dir, tmp_path, stop_once, job, table):
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_a_page_is_stored_once_and_never_replaced(spark, request, tmp_path, stop_once, tables):
     data_dir = request.getfixturevalue(tables)
-    first, final = in_two_runs(spark, data_dir, tmp_path, stop_once, pages.stream_page_store, "page_fetches")
+    first, final = in_two_runs(
+        spark, data_dir, tmp_path, stop_once, pages.stream_page_store, "page_fetches"
+    )
     usable = {
         (naive_crawl.name_of(row["url"]), row["fetch_id"], len(row["content"]))
         for row in naive_crawl.fetches(data_dir)

@@ -10,7 +10,7 @@ from tests.support import check_cases
 
 def test_only_plain_decimals_are_numbers(spark):
     numbers = {".500": 0.5, "+7": 7.0, "1,234": 1234.0, " 12\xa0": 12.0, "3.": 3.0, "-2E2": -200.0}
-    junk = ["34:12", "Did Not Play", "NaN", "Infinity", "1d", "0x1F", "−3", "٣", "1 2", ".", "", None]
+    junk = [*"34:12 NaN Infinity 1d 0x1F −3 ٣ .".split(), "Did Not Play", "1 2", "", None]
     check_cases(spark, text.to_number, numbers | dict.fromkeys(junk))
 
 
@@ -20,7 +20,9 @@ def test_integers_must_be_whole_and_fit(spark):
 
 
 def test_headers_become_column_names(spark):
-    check_cases(spark, text.stat_name, {"FG%": "fg_pct", "+/-_max": "plus_minus_max", "ORtg": "ortg"})
+    check_cases(
+        spark, text.stat_name, {"FG%": "fg_pct", "+/-_max": "plus_minus_max", "ORtg": "ortg"}
+    )
 
 
 def test_file_dates_must_be_real(spark):
@@ -30,7 +32,12 @@ def test_file_dates_must_be_real(spark):
 
 
 def test_season_comes_from_the_second_link(spark):
-    cases = {"/ /a_b/2016_games.html": 2016, "/ 007": 7, "/2016_games.html": None, "/ 2016.html": None}
+    cases = {
+        "/ /a_b/2016_games.html": 2016,
+        "/ 007": 7,
+        "/2016_games.html": None,
+        "/ 2016.html": None,
+    }
     check_cases(spark, lambda links: urls.navigation_season(F.split(links, " ")), cases)
 
 
@@ -40,5 +47,9 @@ def test_origin_ends_before_path_query_or_fragment(spark):
 
 
 def test_fields_may_be_quoted(spark):
-    cases = {"a,,": ["a", "", ""], ',"a,b","""",c"d,""': ["", "a,b", '"', 'c"d', ""], '1,"cut': ["1", "cut"]}
+    cases = {
+        "a,,": ["a", "", ""],
+        ',"a,b","""",c"d,""': ["", "a,b", '"', 'c"d', ""],
+        '1,"cut': ["1", "cut"],
+    }
     check_cases(spark, delimited.split_fields, cases)
