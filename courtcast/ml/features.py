@@ -15,6 +15,7 @@ from courtcast.operators.form import (
     team_timeline,
     with_form_before,
 )
+from courtcast.operators.joins import attach_salted
 from courtcast.operators.reshape import Layout
 from courtcast.operators.scaling import UNSCALED, Bounds, feature_bounds
 from courtcast.schema import NO_NEXT_GAME, ROW_KEY, TABLE_ORDER, measure_columns
@@ -109,11 +110,12 @@ def pregame_examples(games: DataFrame, forms: DataFrame, measures: Sequence[str]
     have ``form``. The as-of lookup finds only their ids, so the arrays are moved once per side.
     """
     sides = {"_home": "team_home", "_away": "team_away"}
-    rows = with_form_before(games, forms, sides, ["game_id"])
+    pointers = with_form_before(games, forms, sides, ["game_id"])
+    pointers = materialize(pointers.withColumns({side: F.col(f"{side}.game_id") for side in sides}))
+    rows = pointers
     for side, team in sides.items():
-        keyed = forms.selectExpr("(team, game_id) AS _row", f"form AS form{side}")
-        pointer = F.expr(f"named_struct('team', {team}, 'game_id', {side}.game_id)")
-        rows = rows.join(_shuffled(keyed), pointer == F.col("_row"), "left").drop("_row")
+        keyed = _shuffled(forms.select(*ROW_KEY, "form").toDF(side, team, f"form{side}"))
+        rows = attach_salted(rows, keyed, [side, team], counted=pointers, spread_by="game_id")
     missing = f"array_repeat(double(NULL), {len(measures)})"
     both = f"concat(coalesce(form_home, {missing}), coalesce(form_away, {missing})) AS features"
     names = tuple(f"{name}_{FORM_GAMES}{side}" for side in sides for name in measures)

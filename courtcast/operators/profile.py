@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions.arrays import pack_numbers, text_array
+from courtcast.operators.joins import one_per_key
 from courtcast.schema import ROW_KEY, measure_columns, quoted
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -70,7 +71,7 @@ def home_win_rates(games: DataFrame) -> DataFrame:
 def measure_quantiles(games: DataFrame, by: str) -> DataFrame:
     """Exact count and range, and sketched quantiles, of every measure per group."""
     measures = measure_columns(games)
-    rows = games.select(*ROW_KEY, by, pack_numbers(measures).alias("x")).dropDuplicates([*ROW_KEY])
+    rows = one_per_key(games.select(*ROW_KEY, by, pack_numbers(measures).alias("x")), ROW_KEY)
     starts = list(range(0, len(measures), MEASURES_PER_BUNDLE))
     bundle = [f"x{i}" for i in range(MEASURES_PER_BUNDLE)]
     profiles = ", ".join(

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from courtcast.functions.arrays import bind
 from courtcast.operators.batches import from_matrix, to_matrix
+from courtcast.operators.joins import one_per_key
 from courtcast.schema import quoted
 
 # A window's shuffle uses all cores, as long as a task's rows stay within these limits.
@@ -186,7 +187,7 @@ class Timeline:
         """Assign slices, lend rows, drop copies, and give the window that then applies."""
         if self.may_repeat and self.has_hot_copies:
             # No cut can part copies, so a heap of them is merged before the shuffle.
-            rows = rows.dropDuplicates([*self.by, *self.order])
+            rows = one_per_key(rows, self.by + self.order)
         if "_slice" in self._partitioning():
             rows = self._with_slices(rows, lent_to)
         # A later step on uncut groups finds its rows together already.

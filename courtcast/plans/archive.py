@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.functions.arrays import pack_numbers
 from courtcast.operators import profile, scaling
 from courtcast.operators.form import with_row_index, with_target
+from courtcast.operators.joins import one_per_key
 from courtcast.operators.reshape import arrays_to_columns, columns_to_arrays
 from courtcast.operators.timeline import Timeline
 from courtcast.schema import PLAYING_ORDER, ROW_KEY, TABLE_ORDER, measure_columns
@@ -88,7 +89,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     table = Table(spark, f"{output_folder(spark, out_dir)}/bounds")
     table.replace(scaling.bounds_table(spark, bounds))
     rows = games.select(*ROW_KEY, pack_numbers(measures).alias("scaled"))
-    rows = rows.dropDuplicates(list(ROW_KEY))
+    rows = one_per_key(rows, ROW_KEY)
     return rows.withColumn("scaled", scaling.scale("scaled", measures, bounds))
 
 
@@ -108,7 +109,7 @@ def prepare_training_table(
     features, copied = list(bounds), ["team_opp", "season", "game_date", "won"]
     # The wide rows are shuffled once, by the key on which copies are dropped and both joins run.
     rows = games.select(*ROW_KEY, *copied, pack_numbers(features).alias("values"))
-    rows = rows.dropDuplicates(list(ROW_KEY))
+    rows = one_per_key(rows, ROW_KEY)
     rows = rows.join(positions, list(ROW_KEY), "left").join(labels, list(ROW_KEY), "left")
     rows = rows.withColumn("scaled", scaling.scale("values", features, bounds)).drop("values")
     table = arrays_to_columns(rows, {"scaled": features})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import exports
+from courtcast.operators.joins import one_per_key
 from courtcast.operators.reshape import arrays_to_columns, columns_to_arrays, stat_layout
 from courtcast.session import side_by_side
 from courtcast.sources.folders import materialize, output_folder
@@ -36,7 +37,7 @@ def merge_game_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     stored = columns_to_arrays(read_team_games(spark, data_dir), stat_layout())
     latest = exports.latest_lines(exports.valid_lines(parsed))
     # Rows from an earlier merge have no id, and differ only in the key of their export.
-    merged = exports.merge_exports(stored.dropDuplicates(["game_id", *exports.EXPORT_KEY]), latest)
+    merged = exports.merge_exports(one_per_key(stored, ["game_id", *exports.EXPORT_KEY]), latest)
     written = _write_with_quarantine(merged, parsed, output_folder(spark, out_dir), "team_games")
     shown = "home season total total_opp won source_file action".split()
     return written.select("game_id", *exports.EXPORT_KEY, *shown)
