@@ -1,5 +1,6 @@
 """Labelled examples on Spark, and the passes that summarize them."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -13,6 +14,8 @@ from courtcast.operators.batches import aggregate_batches, to_matrix
 from courtcast.operators.scaling import Bounds
 from courtcast.sources.folders import materialize
 
+logger = logging.getLogger(__name__)
+
 
 class NotEnoughHistory(ValueError):
     """There are too few seasons or rows to both train and test."""
@@ -48,7 +51,12 @@ class Summary:
     @cached_property
     def bounds(self) -> Bounds:
         """The features that no example misses, with their ranges."""
-        return self.total.complete_bounds(self.names) if self.total else {}
+        if not self.total:
+            return {}
+        bounds = self.total.complete_bounds(self.names)
+        if pruned := [name for name in self.names if name not in bounds]:
+            logger.info("left out for missing values: %s", ", ".join(pruned))
+        return bounds
 
 
 @dataclass(frozen=True)
@@ -66,9 +74,9 @@ class Examples:
         """The same features on other rows."""
         return replace(self, rows=rows)
 
-    def materialized(self) -> "Examples":
+    def materialized(self, partition_by: str | None = None) -> "Examples":
         """Computed once, for jobs that pass over the examples several times."""
-        return self.with_rows(materialize(self.rows))
+        return self.with_rows(materialize(self.rows, partition_by))
 
     def summarize(self, *by: str) -> Summary:
         """One pass that gathers moments per value of a few small, never-null integer columns."""

@@ -61,29 +61,35 @@ class RidgeModel:
         values = np.append(self.weights[:, label], self.intercepts[label]) + 0.0
         return list(zip([*self.bounds, "intercept"], values.tolist()))
 
-    def save(self, table: Table, batch_id: int | None = None) -> None:
-        """Publish the model, with everything needed to score unscaled rows."""
-        row = (
-            list(self.bounds),
-            list(self.bounds.values()),
-            self.labels,
-            self.weights.tolist(),
-            self.intercepts.tolist(),
+    def to_dict(self) -> dict[str, list]:
+        """Everything needed to score unscaled rows, as plain lists."""
+        return {
+            "features": list(self.bounds),
+            "bounds": list(map(list, self.bounds.values())),
+            "labels": list(self.labels),
+            "weights": self.weights.tolist(),
+            "intercepts": self.intercepts.tolist(),
+        }
+
+    @classmethod
+    def from_dict(cls, saved: Mapping[str, list]) -> "RidgeModel":
+        """The inverse of :meth:`to_dict`."""
+        return cls(
+            dict(zip(saved["features"], map(tuple, saved["bounds"]))),
+            tuple(saved["labels"]),
+            np.array(saved["weights"]).reshape(-1, len(LABELS)),
+            np.array(saved["intercepts"]),
         )
+
+    def save(self, table: Table, batch_id: int | None = None) -> None:
+        """Publish the model as the one row of ``table``."""
+        row = list(self.to_dict().values())
         table.replace(small_table(table.spark, [row], _SAVED_SCHEMA), batch_id)
 
     @classmethod
     def load(cls, table: Table) -> "RidgeModel | None":
         """The model that was saved last, if any."""
-        if not table.exists():
-            return None
-        [row] = table.read().collect()
-        return cls(
-            dict(zip(row.features, map(tuple, row.bounds))),
-            tuple(row.labels),
-            np.array(row.weights).reshape(-1, len(LABELS)),
-            np.array(row.intercepts),
-        )
+        return cls.from_dict(table.read().collect()[0].asDict()) if table.exists() else None
 
 
 class NormalEquations:

@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from courtcast.ml.backtest import accuracy, backtest, require_tested_seasons, tested_seasons
 from courtcast.ml.examples import Examples, NotEnoughHistory, Summary
 from courtcast.ml.features import MATCHUP_ORDER, last_game_examples, matchup_examples
 from courtcast.ml.folds import NO_BLOCK, with_blocks
-from courtcast.ml.ridge import call_by_sign, fit_ridge, predict_by
+from courtcast.ml.ridge import DEFAULT_ALPHA, call_by_sign, fit_ridge, predict_by
 from courtcast.ml.selection import N_FEATURES, Selection, select_forward
 from courtcast.ml.validation import Folds
 from courtcast.operators.scaling import Bounds
@@ -40,10 +40,16 @@ class Folded:
         summary = examples.summarize("block", "season")
         return cls(examples, summary, Folds(summary, "block", bounds or summary.bounds))
 
-    def select(self, n_features: int = N_FEATURES) -> Selection:
+    def require_tested_rows(self) -> "Folded":
+        """Return self, or raise if the folds would be empty."""
+        if not self.folds.tested_rows:
+            raise NotEnoughHistory("there are too few rows to cross-validate")
+        return self
+
+    def select(self, n_features: int = N_FEATURES, alpha: float = DEFAULT_ALPHA) -> Selection:
         """Run the forward selection."""
         selection = Selection(self.folds)
-        select_forward(self.examples, [selection], n_features)
+        select_forward(self.examples, [selection], n_features, alpha)
         return selection
 
 
@@ -54,7 +60,7 @@ class Study:
     predictions: DataFrame
     features: DataFrame
 
-    def publish(self, folder: str) -> tuple[DataFrame, DataFrame]:
+    def publish(self, folder: str) -> tuple[DataFrame, Row]:
         """Write predictions, features and pooled accuracy; return the first and the last."""
         spark = self.predictions.sparkSession
         predictions, _ = side_by_side(
@@ -62,7 +68,9 @@ class Study:
             lambda: Table(spark, f"{folder}/predictions").replace(self.predictions),
             lambda: Table(spark, f"{folder}/features").replace(self.features),
         )
-        return predictions, Table(spark, f"{folder}/accuracy").replace(accuracy(predictions))
+        [pooled] = Table(spark, f"{folder}/accuracy").replace(accuracy(predictions)).collect()
+        logger.info("accuracy %s over %d rows, see %s", pooled.accuracy, pooled.n_rows, folder)
+        return predictions, pooled
 
 
 def fold_last_games(games: DataFrame, measures: list[str] | None = None) -> Folded:
@@ -82,9 +90,7 @@ def select_and_backtest(folded: Folded, n_features: int = N_FEATURES) -> Study:
     Pruning, scaling and selection see the tested seasons, so the accuracy is somewhat flattering.
     """
     require_tested_seasons(folded.summary)
-    if not folded.folds.tested_rows:
-        raise NotEnoughHistory("there are too few rows to cross-validate")
-    selection = folded.select(n_features)
+    selection = folded.require_tested_rows().select(n_features)
     predictions = backtest(folded.examples, folded.summary, selection.chosen())
     return Study(predictions, feature_report(folded.examples, {None: selection}))
 

@@ -5,8 +5,10 @@ folds are fitted first and then scored together.
 """
 
 import math
+import operator
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -71,7 +73,7 @@ class Folds:
         subsets = np.array(subsets, dtype=int)
         errors = np.zeros(len(subsets))
         for block, equations in enumerate(self.equations, start=1):
-            tested = self._members.where(self.block_column, block.__eq__)
+            tested = self._members.where(self.block_column, partial(operator.eq, block))
             held_out = NormalEquations(tested.total, tested.names, self.bounds)
             errors += held_out.squared_errors(subsets, *equations.solve(subsets, alpha))
         return errors

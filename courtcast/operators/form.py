@@ -86,7 +86,7 @@ def fixtures(
     return careers.narrowed(remaining).with_next(remaining, _FIXTURE)
 
 
-def pair_opponents(rows: DataFrame, carry: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def pair_opponents(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Join each row of :func:`fixtures` to the row from which its opponent enters that fixture.
 
     The opponent's ``team`` and ``carry`` columns get the suffix ``_y``. The game id is part of
@@ -98,7 +98,7 @@ def pair_opponents(rows: DataFrame, carry: Sequence[str] = (), how: str = "inner
         F.col("team_opp_next").alias("team"),
         *[F.col(name).alias(f"{name}_y") for name in ("team", *carry)],
     )
-    return rows.join(opponents, ["game_next", "date_next", "team"], how)
+    return rows.join(opponents, ["game_next", "date_next", "team"])
 
 
 def scoring_matchups(games: DataFrame, leak_free: bool = False) -> DataFrame:

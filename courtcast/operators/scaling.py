@@ -32,16 +32,14 @@ def measure_extents(games: DataFrame, measures: Sequence[str] | None = None) ->
     """Profile the measures in one pass. Null and NaN are missing."""
     measures = measure_columns(games) if measures is None else measures
 
-    def profile(names: Sequence[str]) -> DataFrame:
-        values = games.selectExpr(*[f"nanvl(double({quoted(name)}), NULL)" for name in names])
-        values = values.toDF(*[f"m{measures.index(name)}" for name in names])
-        extents = (f"('{m}', min({m}), max({m}), count({m}) = count(*))" for m in values.columns)
-        return values.selectExpr(f"inline(array({', '.join(extents)}))")
+    def profile(places: Sequence[int]) -> DataFrame:
+        values = [f"nanvl(double({quoted(measures[i])}), NULL) AS x{i}" for i in places]
+        extents = [f"({i}, min(x{i}), max(x{i}), count(x{i}) = count(*))" for i in places]
+        return games.selectExpr(*values).selectExpr(f"inline(array({', '.join(extents)}))")
 
-    scans = [profile(names) for names in batched(measures, COLUMNS_PER_SCAN)]
+    scans = [profile(places) for places in batched(range(len(measures)), COLUMNS_PER_SCAN)]
     rows = reduce(DataFrame.union, scans).collect() if scans else []
-    found = {alias: Extent(*extent) for alias, *extent in rows}
-    return {name: found[f"m{measures.index(name)}"] for name in measures}
+    return {measures[place]: Extent(*extent) for place, *extent in sorted(rows)}
 
 
 def feature_bounds(games: DataFrame) -> Bounds:

@@ -86,7 +86,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Scale every measure to the range 0 to 1, and write the bounds for scaling later rows."""
     games = read_team_games(spark, data_dir)
     measures, bounds = measure_columns(games), scaling.observed_bounds(games)
-    table = Table(spark, f"{output_folder(spark, out_dir)}/bounds")
+    table = Table(spark, f"{output_folder(spark, out_dir)}/measure_bounds")
     table.replace(scaling.bounds_table(spark, bounds))
     rows = games.select(*ROW_KEY, pack_numbers(measures).alias("scaled"))
     rows = one_per_key(rows, ROW_KEY)
@@ -113,9 +113,10 @@ def prepare_training_table(
     rows = rows.join(positions, list(ROW_KEY), "left").join(labels, list(ROW_KEY), "left")
     rows = rows.withColumn("scaled", scaling.scale("values", features, bounds)).drop("values")
     table = arrays_to_columns(rows, {"scaled": features})
+    bounds_table = scaling.bounds_table(spark, bounds)
     written, _ = side_by_side(
         spark,
         lambda: Table(spark, f"{folder}/training").replace(table),
-        lambda: Table(spark, f"{folder}/bounds").replace(scaling.bounds_table(spark, bounds)),
+        lambda: Table(spark, f"{folder}/training_bounds").replace(bounds_table),
     )
     return columns_to_arrays(written, {"scaled": measure_columns(games)})

@@ -23,11 +23,11 @@ from courtcast.ml.selection import N_FEATURES
 from courtcast.operators.form import scoring_matchups
 from courtcast.operators.profile import home_win_rates
 from courtcast.operators.scaling import UNSCALED
-from courtcast.schema import NO_NEXT_GAME, ROW_KEY
+from courtcast.schema import NO_NEXT_GAME, ROW_KEY, WIN
 from courtcast.session import side_by_side
 from courtcast.sources.folders import output_folder
 from courtcast.sources.store import Table
-from courtcast.sources.tables import read_team_games
+from courtcast.sources.tables import read_team_games, small_table
 
 
 def last_game_model(
@@ -122,6 +122,31 @@ def backtest_accuracy(
     return accuracy(scored.unionByName(pooled, allowMissingColumns=True), "scope")
 
 
+def backtest_calibration(spark: SparkSession, data_dir: str, band_width: float = 0.1) -> DataFrame:
+    """Show how often teams really won, by band of the backtest's win score.
+
+    A score is fitted to +1 and -1, so ``(score + 1) / 2`` is the win rate that it promises.
+    """
+    examples = last_game_examples(read_team_games(spark, data_dir)).materialized()
+    summary = examples.summarize("season")
+    scored = backtest(examples, summary, summary.bounds).where("has_result = 1")
+    return scored.groupBy(F.floor(F.col("win_score") / band_width).alias("band")).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("(avg(win_score) + 1) / 2 AS promised_win_rate"),
+        F.expr("avg(actual) AS win_rate"),
+    )
+
+
+def backtest_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the weights of the win score behind each tested season, to see which features drift."""
+    summary = last_game_examples(read_team_games(spark, data_dir)).summarize("season")
+    rows = []
+    for season in tested_seasons(summary.values("season")):
+        model = fit_ridge(summary.below("season", season).total, summary.names, summary.bounds)
+        rows += [(season, *term) for term in model.terms(WIN)]
+    return small_table(spark, rows, "season int, term string, weight double")
+
+
 def backtest_leak_free(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backtest out of sample: prune, scale and fit on what was known before each season."""
     folder = f"{output_folder(spark, out_dir)}/backtest_leak_free"
@@ -144,7 +169,7 @@ def backtest_other_model(
     spark: SparkSession, data_dir: str, estimator: Estimator | None = None
 ) -> DataFrame:
     """Backtest any MLlib classifier that gives probabilities, by default logistic regression."""
-    examples = last_game_examples(read_team_games(spark, data_dir)).materialized()
+    examples = last_game_examples(read_team_games(spark, data_dir)).materialized("season")
     summary = examples.summarize("season", "has_result")
     learner = EstimatorLearner(estimator or LogisticRegression(regParam=0.1, tol=1e-4))
     labelled = examples.with_rows(examples.rows.where("has_result = 1"))

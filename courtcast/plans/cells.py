@@ -85,8 +85,8 @@ def assemble_team_games(
     rejects = games.where("reason IS NOT NULL").select("game_id", "reason")
     written, _ = side_by_side(
         spark,
-        lambda: Table(spark, f"{folder}/team_games").replace(rows),
-        lambda: Table(spark, f"{folder}/rejects").replace(rejects),
+        lambda: Table(spark, f"{folder}/assembled_games").replace(rows),
+        lambda: Table(spark, f"{folder}/rejected_games").replace(rejects),
     )
     return columns_to_arrays(written, layout)
 

@@ -38,7 +38,7 @@ def merge_game_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     latest = exports.latest_lines(exports.valid_lines(parsed))
     # Rows from an earlier merge have no id, and differ only in the key of their export.
     merged = exports.merge_exports(one_per_key(stored, ["game_id", *exports.EXPORT_KEY]), latest)
-    written = _write_with_quarantine(merged, parsed, output_folder(spark, out_dir), "team_games")
+    written = _write_with_quarantine(merged, parsed, output_folder(spark, out_dir), "merged_games")
     shown = "home season total total_opp won source_file action".split()
     return written.select("game_id", *exports.EXPORT_KEY, *shown)
 

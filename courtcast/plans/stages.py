@@ -65,5 +65,4 @@ def _backtest(
     except NotEnoughHistory as shortfall:
         logger.warning("nothing written to %s: %s", folder, shortfall)
         return 0, None
-    [score] = pooled.collect()
-    return score.n_rows, score.accuracy
+    return pooled.n_rows, pooled.accuracy

@@ -69,14 +69,16 @@ def forward_select(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Choose features of the latest game greedily, and show the accuracy after each pick."""
-    return _selection_steps(fold_last_games(read_team_games(spark, data_dir)), out_dir, n_features)
+    report = Table(spark, f"{output_folder(spark, out_dir)}/last_game_selection")
+    return _selection_steps(fold_last_games(read_team_games(spark, data_dir)), n_features, report)
 
 
 def forward_select_matchups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Choose greedily among the latest game, both teams' form and the next venue."""
-    return _selection_steps(fold_matchups(read_team_games(spark, data_dir)), out_dir, n_features)
+    report = Table(spark, f"{output_folder(spark, out_dir)}/matchup_selection")
+    return _selection_steps(fold_matchups(read_team_games(spark, data_dir)), n_features, report)
 
 
 def approx_forward_select(
@@ -115,11 +117,11 @@ def _ranking(
     return small_table(spark, rows, f"place int, {column}, hits bigint, accuracy double")
 
 
-def _selection_steps(folded: Folded, out_dir: str | None, n_features: int) -> DataFrame:
-    spark = folded.examples.rows.sparkSession
+def _selection_steps(folded: Folded, n_features: int, report: Table) -> DataFrame:
+    """Select, write the features in column order to ``report``, and return them in pick order."""
+    spark = report.spark
     selection = folded.select(n_features)
-    report = feature_report(folded.examples, {None: selection})
-    Table(spark, f"{output_folder(spark, out_dir)}/features").replace(report)
+    report.replace(feature_report(folded.examples, {None: selection}))
     rows = [
         (step, name, hits, hits / folded.folds.tested_rows)
         for step, (name, hits) in enumerate(zip(selection.in_pick_order(), selection.hits), start=1)

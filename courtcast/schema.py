@@ -24,11 +24,15 @@ TABLE_ORDER = ("game_date", "game_id", "home", "team")
 # Values of ``target``, the result of a team's next game.
 LOSS, WIN, NO_NEXT_GAME = LABELS = (0, 1, 2)
 
+_NOT_MEASURES = ("game_id", "season", "row_index", "target", "target_game")
 _REQUIRED_TYPES = {
     "game_id": (T.IntegralType, T.StringType),
     "team": T.StringType,
     "team_opp": T.StringType,
+    "total": T.NumericType,
+    "total_opp": T.NumericType,
     "home": T.IntegralType,
+    "home_opp": T.IntegralType,
     "season": T.IntegralType,
     "game_date": T.DateType,
     "won": T.BooleanType,
@@ -45,11 +49,16 @@ def quoted(name: str) -> str:
 
 
 def check_team_games(games: DataFrame) -> DataFrame:
-    """Return ``games`` if it is a team-game table, else raise with everything that is wrong."""
+    """Return ``games`` if it is a team-game table, else raise with everything that is wrong.
+
+    The stat list may differ from the usual one, but a usual stat that is there must be numeric.
+    """
     found = {field.name: field.dataType for field in games.schema}
+    stats = (stat + suffix for suffix in STAT_SUFFIXES for stat in STATS)
+    expected = _REQUIRED_TYPES | {name: T.NumericType for name in stats if name in found}
     problems = [
         f"{name} has type {found[name].simpleString()}" if name in found else f"{name} is missing"
-        for name, allowed in _REQUIRED_TYPES.items()
+        for name, allowed in expected.items()
         if not isinstance(found.get(name), allowed)
     ]
     if problems:
@@ -58,11 +67,11 @@ def check_team_games(games: DataFrame) -> DataFrame:
 
 
 def measure_columns(games: DataFrame) -> list[str]:
-    """The columns that may become features: numeric ones that do not identify the game."""
+    """The columns that may become features: numeric ones that are neither key nor label."""
     return [
         field.name
         for field in games.schema
-        if isinstance(field.dataType, T.NumericType) and field.name not in ("game_id", "season")
+        if isinstance(field.dataType, T.NumericType) and field.name not in _NOT_MEASURES
     ]
 
 

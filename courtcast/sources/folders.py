@@ -30,7 +30,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and read that.
 
     Unlike a cache this survives the loss of executors, and later steps get column pruning and
@@ -38,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -76,11 +76,8 @@ class Table:
         rows = restrict(base)
         if writes[settled:]:
             changes = self._load([write.folder for write in writes[settled:]])
-            changes = restrict(changes.withColumn("_file", F.col("_metadata.file_path")))
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
-            latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            rows = rows.join(changes, self.key, "left_anti")
-            rows = rows.unionByName(latest.drop("_file", "_age"))
+            changes = changes.withColumn("_file", F.col("_metadata.file_path"))
+            rows = self._apply(rows, restrict(changes))
         return rows if rows is base else rows.selectExpr(*map(quoted, base.columns))
 
     def read_before(self, batch_id: int) -> DataFrame | None:
@@ -126,6 +123,14 @@ class Table:
         """The subfolders that hold the current rows. A retention job may remove all others."""
         return [write.folder for write in self._live_writes()]
 
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Put the latest change of each key in place. File paths sort in the order of writing."""
+        if not self.key:
+            raise ValueError(f"{self.path} has upserts and can only be read with its key")
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
+        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.join(changes, self.key, "left_anti").unionByName(latest.drop("_file", "_age"))
+
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder)
 

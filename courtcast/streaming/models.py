@@ -67,8 +67,8 @@ def stream_ridge_refit(
 ) -> DataFrame:
     """Publish after every batch the model that a fit on all games so far would give.
 
-    Rows that a late game may relabel are taken out of the stored moments and put in again, so
-    the history is never summarized twice.
+    Rows that a late game may relabel are taken out of the stored moments and put in again. The
+    rest of the history is not summarized anew.
     """
     folder = f"{output_folder(spark, out_dir)}/stream_ridge_refit"
     seen = Table(spark, f"{folder}/seen", ROW_KEY)

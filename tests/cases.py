@@ -105,6 +105,8 @@ BY_NAIVE_VERSION = {
     tuning.forward_select_matchups: (naive_models.forward_select_matchups, _SHORT),
     backtests.season_backtest: (naive_models.season_backtest, {}),
     backtests.backtest_accuracy: (naive_models.backtest_accuracy, {}),
+    backtests.backtest_calibration: (naive_models.backtest_calibration, {}),
+    backtests.backtest_weights: (naive_models.backtest_weights, {}),
     backtests.backtest_leak_free: (naive_models.backtest_leak_free, {}),
     backtests.last_game_model: (naive_models.last_game_model, {}),
     backtests.matchup_model: (naive_models.matchup_model, _SHORT),

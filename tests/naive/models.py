@@ -203,6 +203,21 @@ def backtest_accuracy(data_dir):
         yield str(scope), len(right), int(right.sum()), right.mean() if len(right) else None
 
 
+def backtest_calibration(data_dir):
+    games, features = prepared(data_dir)
+    scored = pd.concat(with_win_score(train, test, features) for _, train, test in splits(games))
+    scored = scored[scored["actual"] != 2]
+    for band, rows in scored.groupby(np.floor(scored["win_score"] / 0.1)):
+        yield int(band), len(rows), (rows["win_score"].mean() + 1) / 2, rows["actual"].mean()
+
+
+def backtest_weights(data_dir):
+    games, features = prepared(data_dir)
+    for season, train, _ in splits(games):
+        weights = fit(train[features], train["actual"], [1])[:, 0]
+        yield from ((season, *term) for term in zip([*features, "intercept"], weights))
+
+
 def backtest_leak_free(data_dir):
     games, measures = labelled_games(data_dir)
     for season, past, test in splits(games):

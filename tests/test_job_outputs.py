@@ -75,10 +75,9 @@ def test_parsing_without_a_stat_list_follows_the_first_good_page(spark, tmp_path
 def test_left_out_games_are_written_with_their_reason(spark, odd_dir, tmp_path):
     cells.assemble_team_games(spark, odd_dir, str(tmp_path))
     reasons = {2: "no_stat_table", 4: "bad_teams"} | dict.fromkeys(range(5, 12), "bad_date")
-    assert_rows(written(spark, tmp_path, "rejects"), reasons.items())
-    assert written(
-        spark, tmp_path, "team_games"
-    ).dtypes == read_team_games(spark, odd_dir).dtypes[:-1]
+    assert_rows(written(spark, tmp_path, "rejected_games"), reasons.items())
+    archive_columns = read_team_games(spark, odd_dir).drop("loaded_at").dtypes
+    assert written(spark, tmp_path, "assembled_games").dtypes == archive_columns
 
 
 def test_csv_export_layout_and_replacement(spark, odd_dir, tmp_path):
@@ -109,20 +108,20 @@ def test_invalid_lines_are_quarantined(spark, odd_dir, tmp_path):
 
 def test_merging_into_the_merged_table_changes_no_value(spark, odd_dir, tmp_path):
     exports.merge_game_exports(spark, odd_dir, f"{tmp_path}/first")
-    merged = written(spark, tmp_path / "first", "team_games").drop("source_file", "action")
+    merged = written(spark, tmp_path / "first", "merged_games").drop("source_file", "action")
     corrected = merged.where("team = 'NEW'").select("game_id", "total", "mp", "fg_pct", "fg")
     assert_rows(corrected, [(-2, 89, 240.0, 0.5, None)])
     again = deliver(tmp_path / "in", "game_exports", made_up.game_exports())
     merged.write.parquet(f"{again}/team_games.parquet")
     exports.merge_game_exports(spark, again, f"{tmp_path}/second")
     assert_rows(
-        written(spark, tmp_path / "second", "team_games").select(merged.columns), rows_of(merged)
+        written(spark, tmp_path / "second", "merged_games").select(merged.columns), rows_of(merged)
     )
 
 
 def test_training_table_is_stored_with_bounds_that_scale_new_rows(spark, odd_dir, tmp_path):
     archive.prepare_training_table(spark, odd_dir, str(tmp_path))
-    bounds = scaling.load_bounds(written(spark, tmp_path, "bounds"))
+    bounds = scaling.load_bounds(written(spark, tmp_path, "training_bounds"))
     assert list(bounds) == naive_models.prepared(odd_dir)[1]
     assert written(spark, tmp_path, "training").columns[8:] == list(bounds)
     names = ["home", "usg_pct", "blk"]
@@ -155,8 +154,8 @@ def test_model_job_reports_features_accuracy_and_baseline(spark, odd_dir, tmp_pa
 
 def test_schema_check_names_every_problem(spark, odd_dir):
     games = read_team_games(spark, odd_dir)
-    with pytest.raises(SchemaError, match="season has type string; won is missing"):
-        check_team_games(games.drop("won").withColumn("season", games.team))
+    with pytest.raises(SchemaError, match="won is missing; pts_opp has type string"):
+        check_team_games(games.drop("won").withColumn("pts_opp", games.team))
 
 
 def test_all_stages_report_counts_even_without_enough_seasons(spark, odd_dir, tmp_path):

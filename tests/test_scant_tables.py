@@ -17,6 +17,7 @@ NEED_SEASONS = {
     "matchup_model",
     "matchup_model_leak_free",
     "season_backtest",
+    "backtest_calibration",
     "backtest_other_model",
 }
 ROWS_WHEN_EMPTY = {

@@ -27,6 +27,8 @@ def test_latest_upsert_wins_before_and_after_compaction(table):
     expected = [("a", 1), ("c", 2), ("e", 3)]
     assert_rows(Table(table.spark, table.path, ["id"]).read(), expected)
     assert_rows(table.read(matching=rows(table, ("", 2)).select("id")), [("c", 2)])
+    with pytest.raises(ValueError, match="with its key"):
+        Table(table.spark, table.path).read()
     table.compact()
     assert len(table.folders()) == 1
     assert_rows(table.read(), expected)
