@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from courtcast.ml.examples import Examples, NotEnoughHistory, Summary
 from courtcast.ml.ridge import DEFAULT_ALPHA, fit_ridge, predict_by
-from courtcast.ml.validation import kept
 from courtcast.operators.scaling import Bounds, scale
 from courtcast.schema import NO_NEXT_GAME, WIN
-from courtcast.session import side_by_side
+from courtcast.session import cached, side_by_side
 
 # The place, from 0, of the first season that is tested.
 FIRST_TESTED = 2
@@ -71,7 +70,7 @@ class EstimatorLearner:
                 added.append(chance.alias("win_probability"))
             return scored.select(*examples.rows.drop("features").columns, *added)
 
-        with kept(training):
+        with cached(training):
             fits = [partial(predict_season, season) for season in seasons]
             return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, *fits))
 

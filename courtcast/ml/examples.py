@@ -16,6 +16,9 @@ from courtcast.sources.folders import materialize
 
 logger = logging.getLogger(__name__)
 
+# A task's moments can take megabytes, so few of them are merged in one place.
+MOMENTS_FAN_IN = 16
+
 
 class NotEnoughHistory(ValueError):
     """There are too few seasons or rows to both train and test."""
@@ -83,13 +86,14 @@ class Examples:
 
         def per_group(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
             for key, features, labels in feature_groups(batch, by):
-                yield key, tuple(Moments.of(features, labels))
+                yield key, Moments.of(features, labels).packed()
 
         def merge(left: tuple, right: tuple) -> tuple:
-            return tuple(Moments(*left).merged(Moments(*right)))
+            return Moments.unpacked(left).merged(Moments.unpacked(right)).packed()
 
-        groups = aggregate_batches(self.rows.select(*by, "features", "target"), per_group, merge)
-        return Summary(self.names, by, {key: Moments(*parts) for key, parts in groups.items()})
+        rows = self.rows.select(*by, "features", "target")
+        groups = aggregate_batches(rows, per_group, merge, MOMENTS_FAN_IN)
+        return Summary(self.names, by, {key: Moments.unpacked(groups[key]) for key in groups})
 
 
 def feature_groups(

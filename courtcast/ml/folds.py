@@ -46,12 +46,15 @@ def with_blocks(
     wholly in block 0.
     """
     first_rows = _first_rows(rows, order, subsets, n_folds)
+    key, key_type = F.struct(*order), rows.select(*order).schema.toNullable()
 
     def block(name: str) -> Column:
-        passed = F.lit(0)
-        for first in (row for row in first_rows if row["_subset"] == name):
-            start = F.struct(*[F.lit(first[column]).alias(column) for column in order])
-            passed += (F.struct(*order) >= start).cast("int")
+        starts = [
+            F.struct(*[F.lit(first[column]) for column in order]).cast(key_type)
+            for first in first_rows
+            if first["_subset"] == name
+        ]
+        passed = sum(((key >= start).cast("int") for start in starts), F.lit(0))
         return F.when(subsets[name], passed).otherwise(NO_BLOCK)
 
     return rows.withColumns({name: block(name) for name in subsets})

@@ -9,8 +9,9 @@ from dataclasses import dataclass, field
 
 from courtcast.ml.examples import Examples
 from courtcast.ml.ridge import DEFAULT_ALPHA
-from courtcast.ml.validation import Folds, count_hits, held_out_chunks, kept
+from courtcast.ml.validation import Folds, HeldOut
 from courtcast.operators.scaling import Bounds
+from courtcast.session import cached
 
 N_FEATURES = 30
 # How many rows, over all its passes, the cheap selection may score beyond the first pass.
@@ -62,11 +63,11 @@ def select_forward(
 
     if not unfinished():
         return
-    block_columns = [selection.folds.block_column for selection in unfinished()]
-    with kept(held_out_chunks(examples, block_columns)) as chunks:
+    held_out = HeldOut(examples, [selection.folds for selection in unfinished()])
+    with cached(held_out.chunks):
         while active := unfinished():
             trials = [selection.folds.trials(selection.candidates(), alpha) for selection in active]
-            counted = iter(count_hits(chunks, [trial for own in trials for trial in own]))
+            counted = iter(held_out.count_hits([trial for own in trials for trial in own]))
             for selection, own in zip(active, trials):
                 hits = sum(next(counted) for _ in own)
                 selection.picks = selection.candidates()[int(hits.argmax())]

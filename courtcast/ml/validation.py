@@ -7,13 +7,11 @@ folds are fitted first and then scored together.
 import math
 import operator
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from courtcast.ml.examples import Examples, Summary, feature_groups
 from courtcast.ml.folds import NO_BLOCK
@@ -23,6 +21,8 @@ from courtcast.operators.scaling import Bounds
 
 # Rows scored at once: few enough for the scores of all candidates to stay in the CPU's cache.
 CHUNK_ROWS = 256
+# A task's hit counts take a few kilobytes.
+HITS_FAN_IN = 1024
 
 
 class Trial(NamedTuple):
@@ -101,45 +101,45 @@ class Folds:
         return trials
 
 
-def held_out_chunks(examples: Examples, block_columns: Sequence[str]) -> DataFrame:
-    """The rows that some fold tests, as small matrices that a pass uses without conversion.
+class HeldOut:
+    """The rows that some fold tests, as ``chunks``: small matrices that need no conversion.
 
-    All rows of a matrix have the same blocks and label.
+    All rows of a chunk have the same blocks and label. It holds only candidate features.
     """
-    keys = ("target", *block_columns)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = [
-                {**dict(zip(keys, key)), "n_rows": len(chunk), "values": chunk.T.tobytes()}
-                for key, features, _ in feature_groups(batch, keys)
-                for chunk in np.array_split(features, math.ceil(len(features) / CHUNK_ROWS))
-            ]
-            yield pa.RecordBatch.from_pylist(chunks)
-
-    tested = examples.rows.where(" OR ".join(f"{name} > 0" for name in block_columns))
-    schema = "".join(f"{name} bigint, " for name in (*keys, "n_rows")) + "values binary"
-    return tested.select(*keys, "features").mapInArrow(pack, schema)
-
-
-@contextmanager
-def kept(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors meanwhile. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def count_hits(chunks: DataFrame, trials: Sequence[Trial]) -> list[np.ndarray]:
-    """One pass over :func:`held_out_chunks`: right predictions per trial and candidate."""
-
-    def per_trial(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for chunk, values in zip(batch.drop_columns("values").to_pylist(), batch["values"]):
-            features = np.frombuffer(values.as_buffer()).reshape(-1, chunk["n_rows"])
-            for number, trial in enumerate(trials):
-                if chunk[trial.block_column] == trial.block:
-                    yield number, trial.hits(features, chunk["target"])
-
-    hits = aggregate_batches(chunks, per_trial, np.add)
-    return [hits[number] for number in range(len(trials))]
+
+    def __init__(self, examples: Examples, all_folds: Sequence[Folds]):
+        blocks = [folds.block_column for folds in all_folds]
+        keys = ("target", *blocks)
+        candidates = {name for folds in all_folds for name in folds.bounds}
+        columns = [i for i, name in enumerate(examples.names) if name in candidates]
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                chunks = [
+                    dict(zip(keys, key), n_rows=len(chunk), values=chunk.T[columns].tobytes())
+                    for key, features, _ in feature_groups(batch, keys)
+                    for chunk in np.array_split(features, math.ceil(len(features) / CHUNK_ROWS))
+                ]
+                yield pa.RecordBatch.from_pylist(chunks)
+
+        tested = examples.rows.where(" OR ".join(f"{name} > 0" for name in blocks))
+        schema = "".join(f"{name} bigint, " for name in (*keys, "n_rows")) + "values binary"
+        self.chunks = tested.select(*keys, "features").mapInArrow(pack, schema)
+        self._place_of = partial(np.searchsorted, columns)
+
+    def count_hits(self, trials: Sequence[Trial]) -> list[np.ndarray]:
+        """One pass over the chunks: right predictions per trial and candidate."""
+        trials = [
+            trial._replace(shared=self._place_of(trial.shared), own=self._place_of(trial.own))
+            for trial in trials
+        ]
+
+        def per_trial(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            for chunk, values in zip(batch.drop_columns("values").to_pylist(), batch["values"]):
+                features = np.frombuffer(values.as_buffer()).reshape(-1, chunk["n_rows"])
+                for number, trial in enumerate(trials):
+                    if chunk[trial.block_column] == trial.block:
+                        yield number, trial.hits(features, chunk["target"])
+
+        hits = aggregate_batches(self.chunks, per_trial, np.add, HITS_FAN_IN)
+        return [hits[number] for number in range(len(trials))]

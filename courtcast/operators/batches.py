@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame
 
 Value = TypeVar("Value")
 
-# How many partial results are merged in one place.
-FAN_IN = 32
-
 
 def to_matrix(arrays: pa.ListArray) -> np.ndarray:
     """Equally long ``array<double>`` values as the rows of a matrix."""
@@ -31,12 +28,13 @@ def aggregate_batches(
     rows: DataFrame,
     summarize: Callable[[pa.RecordBatch], Iterable[tuple[Hashable, Value]]],
     merge: Callable[[Value, Value], Value],
+    fan_in: int,
 ) -> dict[Hashable, Value]:
     """An aggregation whose state is a matrix, which built-in aggregates cannot hold cheaply.
 
     ``summarize`` gives ``(key, value)`` pairs for a batch; there must be few keys, and values of
     a size that does not grow with the rows. Each task merges its own values, and the tasks'
-    results are merged in a tree.
+    results are merged in a tree, about ``fan_in`` of them in any one place.
     """
 
     def fold(totals: dict, pairs: Iterable[tuple[Hashable, Value]]) -> dict:
@@ -50,9 +48,9 @@ def aggregate_batches(
 
     partials = rows.mapInArrow(per_task, "totals binary").rdd
     tasks = partials.getNumPartitions()
-    if tasks <= FAN_IN:
+    if tasks <= fan_in:
         results = (pickle.loads(row.totals) for row in partials.collect())
         return fold({}, (pair for totals in results for pair in totals.items()))
     return partials.map(lambda row: pickle.loads(row.totals)).treeReduce(
-        lambda left, right: fold(left, right.items()), depth=math.ceil(math.log(tasks, FAN_IN))
+        lambda left, right: fold(left, right.items()), depth=math.ceil(math.log(tasks, fan_in))
     )

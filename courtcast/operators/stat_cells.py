@@ -31,17 +31,11 @@ def with_totals_flag(cells: DataFrame) -> DataFrame:
     return cells.withColumn("is_total", F.expr("row_idx = last_row")).drop("last_row")
 
 
-def column_summaries(cells: DataFrame) -> DataFrame:
-    """Per stat table and printed header: ``total_value``, and ``max_value`` over the players."""
-    return (
-        with_numbers(with_totals_flag(cells))
-        .groupBy(*TABLE_KEY, "stat")
-        .agg(
-            F.expr("max(stat_value) FILTER (WHERE is_total) AS total_value"),
-            F.expr("max(stat_value) FILTER (WHERE NOT is_total) AS max_value"),
-        )
-        .withColumn("stat_name", stat_name("stat"))
-    )
+def best_players(cells: DataFrame) -> DataFrame:
+    """Per stat table and printed header ``max_value``, the largest number above the totals row."""
+    players_number = F.when(~F.col("is_total"), to_number("cell"))
+    columns = with_totals_flag(cells).groupBy(*TABLE_KEY, "stat")
+    return columns.agg(F.max(players_number).alias("max_value"))
 
 
 def first_side_stats(cells: DataFrame) -> list[str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.functions.arrays import text_array
+from courtcast.functions.text import stat_name
 from courtcast.operators import stat_cells
 from courtcast.operators.reshape import (
     arrays_to_columns,
@@ -37,8 +38,9 @@ def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best single player's value of every stat, per game and team."""
-    columns = stat_cells.column_summaries(read_table(spark, data_dir, "stat_cells"))
-    return columns.selectExpr(*TABLE_KEY, "stat", "stat_name || '_max' AS stat_name", "max_value")
+    maxima = stat_cells.best_players(read_table(spark, data_dir, "stat_cells"))
+    name = F.concat(stat_name("stat"), F.lit("_max"))
+    return maxima.select(*TABLE_KEY, "stat", name.alias("stat_name"), "max_value")
 
 
 def conform_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from courtcast.ml.folds import N_FOLDS, fold_roles
 from courtcast.ml.ridge import DEFAULT_ALPHA
 from courtcast.ml.selection import N_FEATURES, select_cheaply
 from courtcast.ml.studies import Folded, feature_report, fold_last_games, fold_matchups
-from courtcast.ml.validation import count_hits, held_out_chunks
+from courtcast.ml.validation import HeldOut
 from courtcast.operators.form import with_row_index
 from courtcast.schema import ROW_KEY, TABLE_ORDER
 from courtcast.session import side_by_side
@@ -100,8 +100,7 @@ def _fold_hits(
     """Right predictions per fold and candidate; nothing if there is nothing to test."""
     if not subsets or not folded.folds.tested_rows:
         return []
-    chunks = held_out_chunks(folded.examples, [folded.folds.block_column])
-    return count_hits(chunks, folded.folds.trials(subsets, alpha))
+    return HeldOut(folded.examples, [folded.folds]).count_hits(folded.folds.trials(subsets, alpha))
 
 
 def _ranking(
