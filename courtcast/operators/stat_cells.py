@@ -17,6 +17,8 @@ from courtcast.schema import KINDS, ROW_KEY, UNSTABLE_STAT
 
 TABLE_KEY = (*ROW_KEY, "kind")
 CELL_KEY = (*TABLE_KEY, "row_idx", "stat")
+# Rows whose numbers differ only in this many low bits are summarized together before the shuffle.
+RUN_BITS = 4
 
 
 def with_numbers(cells: DataFrame) -> DataFrame:
@@ -24,18 +26,35 @@ def with_numbers(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"stat_name": stat_name("stat"), "stat_value": to_number("cell")})
 
 
-def with_totals_flag(cells: DataFrame) -> DataFrame:
-    """Add ``is_total``, true in the last row of each stat table whatever its label."""
-    ends = cells.groupBy(*TABLE_KEY).agg(F.max("row_idx").alias("last_row"))
-    cells = attach(cells, ends, TABLE_KEY, "inner")
-    return cells.withColumn("is_total", F.expr("row_idx = last_row")).drop("last_row")
+def column_runs(cells: DataFrame) -> DataFrame:
+    """Each column of a stat table, reduced to one row per run of 16 rows; usually that is one.
 
+    ``best`` is the largest number of a player in the run. Where the run ends in the totals row,
+    ``has_total`` is true and ``total`` is that row's number.
 
-def best_players(cells: DataFrame) -> DataFrame:
-    """Per stat table and printed header ``max_value``, the largest number above the totals row."""
-    players_number = F.when(~F.col("is_total"), to_number("cell"))
-    columns = with_totals_flag(cells).groupBy(*TABLE_KEY, "stat")
-    return columns.agg(F.max(players_number).alias("max_value"))
+    Which row is last is known only after the shuffle, yet the cells are reduced before it. Every
+    earlier row has a 0 in some bit where the last row's number has a 1. So it is enough to keep,
+    per bit, the maximum over the rows that have a 0 there.
+    """
+    bits = range(RUN_BITS)
+    runs = (
+        cells.withColumn("value", to_number("cell"))
+        .groupBy(*TABLE_KEY, "stat", F.shiftright("row_idx", RUN_BITS))
+        .agg(
+            F.expr("max(row_idx) AS end_row"),
+            F.expr("max_by(value, row_idx) AS end_value"),
+            *[F.expr(f"max(if(getbit(row_idx, {b}) = 0, value, NULL)) AS zero_{b}") for b in bits],
+        )
+    )
+    before_end = ", ".join(f"if(getbit(end_row, {b}) = 1, zero_{b}, NULL)" for b in bits)
+    ends = cells.groupBy(*TABLE_KEY).agg(F.max("row_idx").alias("last_row"))
+    return attach(runs, ends, TABLE_KEY).selectExpr(
+        *TABLE_KEY,
+        "stat",
+        "end_row = last_row AS has_total",
+        "if(end_row = last_row, end_value, NULL) AS total",
+        f"greatest({before_end}, if(end_row < last_row, end_value, NULL)) AS best",
+    )
 
 
 def first_side_stats(cells: DataFrame) -> list[str]:
@@ -59,17 +78,15 @@ def side_summaries(cells: DataFrame, stats: Sequence[str]) -> DataFrame:
     # Unlisted names share place 0, so a side never gathers more entries than the list has.
     place = F.array_position(text_array(stats), stat_name("stat")).alias("place")
 
-    def preferred(rows: str) -> str:
-        basic, advanced = (f"max(value) FILTER (WHERE {rows} AND kind = '{k}')" for k in KINDS)
-        return f"if(bool_or(kind = 'basic'), {basic}, {advanced})"
+    def preferred(value: str) -> str:
+        basic, advanced = (f"max({value}) FILTER (WHERE kind = '{kind}')" for kind in KINDS)
+        return f"if(bool_or(kind = 'basic'), {basic}, {advanced}) AS {value}"
 
-    pair = f"struct({preferred('is_total')} AS total, {preferred('NOT is_total')} AS best)"
     per_stat = (
-        with_totals_flag(cells)
-        .withColumn("value", to_number("cell"))
+        column_runs(cells)
         .groupBy(*ROW_KEY, place)
         .agg(
-            F.expr(f"{pair} AS pair"),
+            F.expr(f"struct({preferred('total')}, {preferred('best')}) AS pair"),
             F.expr("bool_or(kind = 'basic') AS in_basic"),
             F.expr("bool_or(kind = 'advanced') AS in_advanced"),
         )

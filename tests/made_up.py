@@ -223,6 +223,14 @@ def stat_cells():
         if game_id != 2:
             cells += table(game_id, "bbb", "advanced", ["mp", "TS%"], ["238", "−1"])
     cells += table(9, "CCC", "basic", ["EFF"], ["1"])
+    # Long tables with gaps, negative row numbers and columns that stop early.
+    rng = random.Random(5)
+    for number in range(60):
+        for stat in ("PTS", "AST"):
+            rows = rng.sample(range(-20, number), rng.randint(1, 20))
+            cells += [
+                (9, f"T{number}", "basic", r, "x", 1, stat, str(rng.randrange(99))) for r in rows
+            ]
     return cells + cells[::5]
 
 
