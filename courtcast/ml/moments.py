@@ -47,19 +47,6 @@ class Moments(NamedTuple):
         """Take back some, but not all, of the examples. Ranges stay as they are."""
         return self.merged(part._replace(n_rows=-part.n_rows, scatter=-part.scatter))
 
-    def packed(self) -> tuple:
-        """As a plain tuple to send between tasks, with only half of the symmetric matrix."""
-        return tuple(self._replace(scatter=self.scatter[np.tri(len(self.mean), dtype=bool)]))
-
-    @classmethod
-    def unpacked(cls, packed: tuple) -> "Moments":
-        """The inverse of :meth:`packed`."""
-        halved = cls(*packed)
-        lower = np.tri(len(halved.mean), dtype=bool)
-        scatter = np.empty(lower.shape)
-        scatter[lower] = scatter.T[lower] = halved.scatter
-        return halved._replace(scatter=scatter)
-
     def labels(self) -> tuple[int, ...]:
         """The labels that occur."""
         return tuple(label for label, seen in zip(LABELS, self.high[-len(LABELS) :]) if seen)

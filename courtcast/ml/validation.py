@@ -16,13 +16,11 @@ import pyarrow as pa
 from courtcast.ml.examples import Examples, Summary, feature_groups
 from courtcast.ml.folds import NO_BLOCK
 from courtcast.ml.ridge import TIE_TOLERANCE, NormalEquations
-from courtcast.operators.batches import aggregate_batches
+from courtcast.operators.batches import FAN_IN, aggregate_batches
 from courtcast.operators.scaling import Bounds
 
 # Rows scored at once: few enough for the scores of all candidates to stay in the CPU's cache.
 CHUNK_ROWS = 256
-# A task's hit counts take a few kilobytes.
-HITS_FAN_IN = 1024
 
 
 class Trial(NamedTuple):
@@ -126,6 +124,7 @@ class HeldOut:
         schema = "".join(f"{name} bigint, " for name in (*keys, "n_rows")) + "values binary"
         self.chunks = tested.select(*keys, "features").mapInArrow(pack, schema)
         self._place_of = partial(np.searchsorted, columns)
+        self._has_many_tasks = self.chunks.rdd.getNumPartitions() > FAN_IN
 
     def count_hits(self, trials: Sequence[Trial]) -> list[np.ndarray]:
         """One pass over the chunks: right predictions per trial and candidate."""
@@ -141,5 +140,5 @@ class HeldOut:
                     if chunk[trial.block_column] == trial.block:
                         yield number, trial.hits(features, chunk["target"])
 
-        hits = aggregate_batches(self.chunks, per_trial, np.add, HITS_FAN_IN)
+        hits = aggregate_batches(self.chunks, per_trial, np.add, self._has_many_tasks)
         return [hits[number] for number in range(len(trials))]

@@ -1,6 +1,5 @@
 """Between Spark's Arrow batches and NumPy, inside tasks. NaN stands for a missing value."""
 
-import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import TypeVar
@@ -8,9 +7,14 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Value = TypeVar("Value")
 
+# How many tasks' results are merged in one place. Two levels of it serve a million tasks.
+FAN_IN = 1024
+_PICKLED_PAIRS = "key binary, value binary"
+
 
 def to_matrix(arrays: pa.ListArray) -> np.ndarray:
     """Equally long ``array<double>`` values as the rows of a matrix."""
@@ -28,29 +32,35 @@ def aggregate_batches(
     rows: DataFrame,
     summarize: Callable[[pa.RecordBatch], Iterable[tuple[Hashable, Value]]],
     merge: Callable[[Value, Value], Value],
-    fan_in: int,
+    merge_on_executors: bool = True,
 ) -> dict[Hashable, Value]:
     """An aggregation whose state is a matrix, which built-in aggregates cannot hold cheaply.
 
     ``summarize`` gives ``(key, value)`` pairs for a batch; there must be few keys, and values of
-    a size that does not grow with the rows. Each task merges its own values, and the tasks'
-    results are merged in a tree, about ``fan_in`` of them in any one place.
+    a size that does not grow with the rows. Each task merges its own values. The tasks' results
+    are merged in two more steps, which only a caller with few tasks and tiny values should skip.
     """
 
-    def fold(totals: dict, pairs: Iterable[tuple[Hashable, Value]]) -> dict:
+    def fold(pairs: Iterable[tuple[Hashable, Value]]) -> dict[Hashable, Value]:
+        totals = {}
         for key, value in pairs:
             totals[key] = merge(totals[key], value) if key in totals else value
         return totals
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = fold({}, (pair for batch in batches for pair in summarize(batch)))
-        yield pa.record_batch({"totals": [pickle.dumps(totals)]})
-
-    partials = rows.mapInArrow(per_task, "totals binary").rdd
-    tasks = partials.getNumPartitions()
-    if tasks <= fan_in:
-        results = (pickle.loads(row.totals) for row in partials.collect())
-        return fold({}, (pair for totals in results for pair in totals.items()))
-    return partials.map(lambda row: pickle.loads(row.totals)).treeReduce(
-        lambda left, right: fold(left, right.items()), depth=math.ceil(math.log(tasks, fan_in))
-    )
+    def unpickle(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[Hashable, Value]]:
+        for key, value in zip(batch["key"], batch["value"]):
+            yield pickle.loads(key.as_buffer()), pickle.loads(value.as_buffer())
+
+    def fold_per_task(source: DataFrame, pairs_of: Callable) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for key, value in fold(pair for batch in batches for pair in pairs_of(batch)).items():
+                yield pa.record_batch({"key": [pickle.dumps(key)], "value": [pickle.dumps(value)]})
+
+        return source.mapInArrow(run, _PICKLED_PAIRS)
+
+    partials = fold_per_task(rows, summarize)
+    if merge_on_executors:
+        partials = partials.withColumn("branch", F.floor(F.spark_partition_id() / FAN_IN))
+        partials = fold_per_task(partials.repartition("key", "branch"), unpickle)
+        partials = fold_per_task(partials.repartition("key"), unpickle)
+    return fold(unpickle(partials.toArrow()))

@@ -47,7 +47,8 @@ def test_ten_rows_give_test_blocks_of_two():
 
 
 @pytest.mark.parametrize("partitions", [1, 70])
-def test_fit_equals_mllib_for_any_partitioning(spark, partitions):
+def test_fit_equals_mllib_for_any_partitioning(spark, monkeypatch, partitions):
+    monkeypatch.setattr("courtcast.operators.batches.FAN_IN", 8)
     rng = np.random.default_rng(0)
     x = rng.normal(size=(300, 3)) + [0, 0, 2020]
     y = (x[:, 0] + rng.normal(size=300) > 0).astype(int)
