@@ -63,7 +63,7 @@ def inner_html(html: Column | str, selector: Column | str) -> Column:
     first, second = _until_step(F.get(steps, 0)), F.get(steps, 1)
     source = captured(html, F.format_string(rf"{FLAGS}\A%s(<.*)", first))
     if not isinstance(selector, str) or len(selector.split()) > 1:
-        inside = _from_first_descendant(html, first, _until_step(second))
+        inside = _from_first_descendant(source, first, _until_step(second))
         source = F.when(F.isnull(second), source).otherwise(inside)
     return F.regexp_replace(bind(source, _leading_element), rf"{FLAGS}\A<{TAG}", "")
 
@@ -92,17 +92,28 @@ def _until_step(step: Column) -> Column:
     return _until_tag(start_tag, step)
 
 
-def _from_first_descendant(html: Column | str, outer: Column, inner: Column) -> Column:
-    """The page from the first ``inner`` start tag that lies within any ``outer`` element."""
-    from_each_outer = F.format_string(rf"{FLAGS}\G%s(?=(<.*))<{TAG}", outer)
-    before_inner = F.format_string(rf"{FLAGS}\A(<{TAG}%s)<", inner)
+def _from_first_descendant(source: Column, to_outer: Column, to_inner: Column) -> Column:
+    """The page from the first inner start tag that lies within any outer element.
 
-    def from_inner(source: Column) -> Column:
-        skipped = F.length(captured(_leading_element(source), before_inner))
-        return F.substr(source, skipped + 1)
+    ``source`` starts at the first outer element. The later ones are tried only while none is found.
+    """
+    outer_to_next = F.format_string(rf"{FLAGS}\G<{TAG}%s", to_outer)
+    before_inner = F.format_string(rf"{FLAGS}\A(<{TAG}%s)<", to_inner)
+
+    def length_from_inner(rest: Column) -> Column:
+        return F.length(rest) - F.length(captured(_leading_element(rest), before_inner))
+
+    def search(pieces: Column) -> Column:
+        def try_outer(found: Column, place: Column) -> Column:
+            rest = F.array_join(F.slice(pieces, place, F.size(pieces)), "")
+            return F.coalesce(found, bind(rest, length_from_inner))
+
+        # The fold carries a length rather than the text, which Spark would copy at every step.
+        places = F.transform(pieces, lambda _, i: i + 1)
+        length = F.aggregate(places, F.lit(None).cast("int"), try_outer)
+        return F.substr(F.array_join(pieces, ""), -length)
 
-    found = F.transform(F.regexp_extract_all(html, from_each_outer, 1), from_inner)
-    return F.get(F.array_compact(found), 0)
+    return bind(F.regexp_extract_all(source, outer_to_next, 0), search)
 
 
 def _leading_element(source: Column) -> Column:

@@ -29,6 +29,9 @@ from courtcast.sources.folders import output_folder
 from courtcast.sources.store import Table
 from courtcast.sources.tables import read_team_games, small_table
 
+# Converges in about ten passes. A tighter tolerance only moves the third decimal of a probability.
+LOGISTIC_SETTINGS = {"regParam": 0.1, "tol": 1e-3}
+
 
 def last_game_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_features: int = N_FEATURES
@@ -171,7 +174,7 @@ def backtest_other_model(
     """Backtest any MLlib classifier that gives probabilities, by default logistic regression."""
     examples = last_game_examples(read_team_games(spark, data_dir)).materialized("season")
     summary = examples.summarize("season", "has_result")
-    learner = EstimatorLearner(estimator or LogisticRegression(regParam=0.1, tol=1e-4))
+    learner = EstimatorLearner(estimator or LogisticRegression(**LOGISTIC_SETTINGS))
     labelled = examples.with_rows(examples.rows.where("has_result = 1"))
     return backtest(labelled, summary, summary.bounds, learner).selectExpr(
         *ROW_KEY, "season", "actual", "win_probability", "int(win_probability > 0.5) AS predicted"

@@ -13,8 +13,9 @@ from courtcast.functions.html_tables import (
     tables_by_id,
     without_decoration_rows,
 )
+from courtcast.sources.tables import small_table
 from tests.naive import dom
-from tests.support import check_cases, evaluate
+from tests.support import assert_rows, check_cases, evaluate
 
 
 def grids(html):
@@ -105,6 +106,11 @@ def test_very_long_pages_are_read_whole(spark):
     assert evaluate(spark, sizes, [page]) == [[30_000, 30_000]]
 
 
+def test_an_id_repeated_very_often_is_no_burden(spark):
+    page = "<div id=a></div>" + "<div id=a><p class=b>in</p></div>" * 50_000
+    check_cases(spark, partial(inner_html, selector="#a .b"), {page: "in"})
+
+
 ATTRIBUTES = st.sampled_from(
     ["", "", "", " id=a", ' ID="t"', " id='u' id=a", " class=b", " class='thead b'", " colspan=2"]
     + [' title="<td id=a>"', " href='/x?a&amp;b'", " data-id=a hidden"]
@@ -134,15 +140,29 @@ def containers(content):
 
 
 PAGES = st.lists(several(st.recursive(TEXTS, containers, max_leaves=12)), min_size=8, max_size=12)
-
-
-@settings(
+NESTED_BLOCKS = st.recursive(
+    TEXTS, lambda content: element(["div", "DIV", "p"], several(content)), max_leaves=15
+)
+REPEATABLE = settings(
     max_examples=25,
     deadline=None,
     database=None,
     derandomize=True,
     suppress_health_check=list(HealthCheck),
 )
+
+
+@REPEATABLE
+@given(pages=st.lists(several(NESTED_BLOCKS), min_size=10, max_size=15))
+def test_fragments_agree_with_an_element_tree(spark, pages):
+    selectors = ["#a", "#t .b", "div .b", "p.b"]
+    cases = [(page, selector) for page in pages for selector in selectors]
+    frame = small_table(spark, cases, "html string, selector string")
+    found = frame.withColumn("inside", inner_html("html", frame.selector))
+    assert_rows(found, [(*case, dom.inner_html(*case)) for case in cases])
+
+
+@REPEATABLE
 @given(pages=PAGES)
 def test_expressions_agree_with_an_element_tree(spark, pages):
     def read(html):
