@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,11 +28,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 
-    Each keeps the caller's job group and scheduler pool. The first failure is raised once all
-    have ended.
+    Each keeps the caller's job group, scheduler pool and scratch scope. The first failure is
+    raised once all have ended.
     """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [action.result() for action in running]
 
 

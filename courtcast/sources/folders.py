@@ -1,23 +1,35 @@
 """Where jobs put their results and their intermediate tables."""
 
-import tempfile
+import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Stands in for the setting in a local session.
+LOCAL_FOLDER_VARIABLE = "COURTCAST_LOCAL_DIR"
+
+# The scratch tables of the innermost open scope, by folder.
+_scope: ContextVar[dict[str, DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without one."""
+    """The folder that every executor can reach.
+
+    A cluster must name one. A local session falls back on ``$COURTCAST_LOCAL_DIR``, and then on
+    its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+    if not folder:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="courtcast-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,14 +46,43 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and read that.
 
     Unlike a cache this survives the loss of executors, and later steps get column pruning and
-    true sizes. The scratch table is removed when the application ends.
+    true sizes. The table is removed when its :func:`scratch_scope` or the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder, partitionBy=partition_by)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    if (made := _scope.get()) is not None:
+        made[folder] = table
+    return table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the scratch tables that :func:`materialize` made in it.
+
+    The block gets a function ``keep``, which hands one such table on to the enclosing scope.
+    """
+    outer, made = _scope.get(), {}
+
+    def keep(table: DataFrame) -> DataFrame:
+        folder = next(folder for folder, known in made.items() if known is table)
+        del made[folder]
+        if outer is not None:
+            outer[folder] = table
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for folder, table in made.items():
+            file_system, path = _locate(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
@@ -50,6 +91,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isDirectory()
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, path = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the subfolders that Spark has marked as completely written."""
     file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtcast.schema import check_team_games, team_game_ddl
-from courtcast.sources.folders import is_folder
+from courtcast.sources.folders import file_size, is_folder
 
 INPUT_SCHEMAS = {
     "leagues": "league string, league_name string",
@@ -31,6 +31,8 @@ INPUT_SCHEMAS = {
 # Limits the files of one micro-batch, and so the work lost when a run is stopped.
 FILES_PER_BATCH_SETTING = "spark.courtcast.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
+# The usual size of a Parquet row group, and so of the part of a file that one task reads.
+SPLIT_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,8 +68,9 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     Well-compressed pages can hide minutes of parsing in one row group. An input large enough to
     keep the cluster busy is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores or sum(file_size(spark, file) for file in files) > cores * SPLIT_BYTES:
         return scan
     return scan.repartition(cores, *key)
 
