@@ -118,7 +118,9 @@ def known_wordings() -> list[tuple[str, str]]:
     """``(license, text)`` for each full text, with and without a title, and each short notice."""
     wordings = [(RESERVED, "All rights reserved."), *TEXTS.items()]
     for license_id, names in NAMES.items():
-        titles = [article + name for name in (license_id, *names) for article in ("", "the ", "a ")]
+        # Spaces do not count, so "a GPL" would read as "AGPL".
+        articles = ["", "the ", "a "] if license_id.startswith("CC") else ["", "the "]
+        titles = [article + name for name in (license_id, *names) for article in articles]
         texts = [f"SPDX-License-Identifier: {license_id}"]
         texts += [f"{opening} {title}." for opening in _NOTICE_OPENINGS for title in titles]
         if license_id in TEXTS:
