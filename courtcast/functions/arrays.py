@@ -16,6 +16,48 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it.
+
+    The reach doubles in every pass. Appending to an array would copy it for each element.
+    """
+
+    def widen(partial: Column, reach: Column) -> Column:
+        return F.transform(
+            partial, lambda value, i: F.coalesce(combine(F.get(partial, i - reach), value), value)
+        )
+
+    def scan(bound: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))
+        return F.aggregate(F.transform(levels, lambda n: F.pow(2, n).cast("int")), bound, widen)
+
+    return bind(values, scan)
+
+
+def nesting_levels(steps: Column) -> Column:
+    """The depth at each step, where 1 opens a level and -1 closes it. Both lie inside it."""
+
+    def levels(bound: Column) -> Column:
+        depths = running(bound, lambda a, b: a + b)
+        return F.zip_with(depths, bound, lambda depth, step: depth - F.least(step, F.lit(0)))
+
+    return bind(steps, levels)
+
+
+def next_equal(keys: Column) -> Column:
+    """For each key, the place of the next equal one; null without one, and for a null key."""
+
+    def successors(in_order: Column) -> Column:
+        def successor(own: Column, i: Column) -> Column:
+            after = F.get(in_order, i + 1)
+            return F.struct(own["at"], F.when(after["key"] == own["key"], after["at"]).alias("next"))
+
+        return F.sort_array(F.transform(in_order, successor))["next"]
+
+    placed = F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("at")))
+    return bind(F.sort_array(placed), successors)
+
+
 def pack_numbers(columns: Sequence[str]) -> Column:
     """Numeric columns as one ``array<double>``, with null for NaN.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtcast.functions.arrays import bind
+from courtcast.functions.arrays import bind, nesting_levels, next_equal, running
+from courtcast.functions.entities import decode_entities
 from courtcast.functions.markup import (
     ANY_NAME,
     ATTRIBUTES,
@@ -22,8 +23,6 @@ from courtcast.functions.text import SPACE, captured, trimmed
 
 # Elements that have neither content nor an end tag.
 _VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
-# Apache Commons Text is part of every Spark distribution.
-_ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 # Where ``format_string`` puts its argument into a pattern, to be matched literally.
 _ARGUMENT = r"\Q%1$s\E"
 
@@ -33,13 +32,6 @@ _LINKS = (
 )
 
 
-def decode_entities(text: Column) -> Column:
-    """``text`` with numeric and HTML 4 entities, and ``&apos;``, turned into characters."""
-    numeric_apostrophes = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
-    decoded = F.try_reflect(*map(F.lit, _ENTITY_DECODER), numeric_apostrophes)
-    return F.coalesce(F.when(F.contains(text, F.lit("&")), decoded), text)
-
-
 def visible_text(html: Column) -> Column:
     """What a piece of HTML reads as: no markup, entities decoded, ends trimmed."""
     needs_work = F.rlike(html, F.lit(f"[<&{SPACE}]"))
@@ -49,7 +41,8 @@ def visible_text(html: Column) -> Column:
 
 def hrefs(html: Column | str) -> Column:
     """The ``href`` of every anchor that has one, in document order, entities decoded."""
-    return F.transform(F.regexp_extract_all(html, F.lit(_LINKS), 1), decode_entities)
+    found = F.regexp_extract_all(html, F.lit(_LINKS), 1)
+    return F.transform(found, lambda href: decode_entities(href, in_attribute=True))
 
 
 def inner_html(html: Column | str, selector: Column | str) -> Column:
@@ -60,10 +53,10 @@ def inner_html(html: Column | str, selector: Column | str) -> Column:
     An element that is never closed runs to the end of the page.
     """
     steps = F.split(F.trim(F.lit(selector)), r"\s+")
-    first, second = _until_step(F.get(steps, 0)), F.get(steps, 1)
-    source = captured(html, F.format_string(rf"{FLAGS}\A%s(<.*)", first))
+    first, second = F.get(steps, 0), F.get(steps, 1)
+    source = captured(html, F.format_string(rf"{FLAGS}\A%s(<.*)", _until_step(first)))
     if not isinstance(selector, str) or len(selector.split()) > 1:
-        inside = _from_first_descendant(source, first, _until_step(second))
+        inside = bind(source, lambda outer: _from_first_descendant(outer, first, second))
         source = F.when(F.isnull(second), source).otherwise(inside)
     return F.regexp_replace(bind(source, _leading_element), rf"{FLAGS}\A<{TAG}", "")
 
@@ -75,45 +68,74 @@ def _until_tag(stop: Column, spelling: Column) -> Column:
     return F.printf(template, stop)
 
 
-def _until_step(step: Column) -> Column:
-    """The pattern that leads up to the next start tag matching one selector step."""
+def _start_tag(step: Column) -> Column:
+    """The pattern of a start tag that matches one selector step."""
 
     def part(marker: str, template: str, default: str = "") -> Column:
         value = captured(step, rf"{marker}([^#.\\]+)")
         filled = F.when(F.isnotnull(value), F.format_string(template, value))
         return F.coalesce(filled, F.lit(default))
 
-    start_tag = F.concat(
+    return F.concat(
         part(r"\A", named(_ARGUMENT), ANY_NAME),
         part("#", with_id(_ARGUMENT)),
         part(r"\.", with_class(_ARGUMENT)),
         F.lit(f"{ATTRIBUTES}>"),
     )
-    return _until_tag(start_tag, step)
 
 
-def _from_first_descendant(source: Column, to_outer: Column, to_inner: Column) -> Column:
+def _until_step(step: Column) -> Column:
+    """The pattern that leads up to the next start tag matching one selector step."""
+    return _until_tag(_start_tag(step), step)
+
+
+def _from_first_descendant(source: Column, outer: Column, inner: Column) -> Column:
     """The page from the first inner start tag that lies within any outer element.
 
-    ``source`` starts at the first outer element. The later ones are tried only while none is found.
+    ``source`` starts at the first outer element, which nearly always holds the match. If it does
+    not, one pass over all tags finds how far the outer elements reach.
     """
-    outer_to_next = F.format_string(rf"{FLAGS}\G<{TAG}%s", to_outer)
-    before_inner = F.format_string(rf"{FLAGS}\A(<{TAG}%s)<", to_inner)
-
-    def length_from_inner(rest: Column) -> Column:
-        return F.length(rest) - F.length(captured(_leading_element(rest), before_inner))
+    opens_outer = F.format_string(rf"{FLAGS}\A<(?!{named(_VOID_ELEMENTS)})%s", _start_tag(outer))
+    opens_inner = F.format_string(rf"{FLAGS}\A<%s", _start_tag(inner))
 
     def search(pieces: Column) -> Column:
-        def try_outer(found: Column, place: Column) -> Column:
-            rest = F.array_join(F.slice(pieces, place, F.size(pieces)), "")
-            return F.coalesce(found, bind(rest, length_from_inner))
+        def outer_end(piece: Column, end: Column) -> Column:
+            return F.when(F.rlike(piece, opens_outer), F.coalesce(end, F.size(pieces))).otherwise(0)
+
+        def from_first_inside(reached: Column) -> Column:
+            def place_if_found(piece: Column, i: Column) -> Column:
+                return F.when((F.get(reached, i - 1) > i) & F.rlike(piece, opens_inner), i + 1)
+
+            first = F.array_min(F.transform(pieces, place_if_found))
+            return F.array_join(F.slice(pieces, first, F.size(pieces)), "")
+
+        outer_ends = F.zip_with(pieces, _own_end_tags(pieces), outer_end)
+        return bind(running(outer_ends, F.greatest), from_first_inside)
+
+    before_inner = F.format_string(rf"{FLAGS}\A(<{TAG}%s)<", _until_step(inner))
+    in_first = F.substr(source, F.length(captured(_leading_element(source), before_inner)) + 1)
+    every_tag = rf"{FLAGS}\G<{MARKUP}{until('/?[a-z]', sees_cells=True)}"
+    in_any = bind(F.regexp_extract_all(source, F.lit(every_tag), 0), search)
+    return F.coalesce(in_first, F.when(F.rlike(source, before_inner), in_any))
+
+
+def _own_end_tags(pieces: Column) -> Column:
+    """For each piece that begins with a start tag, the piece that begins with its end tag."""
+
+    def describe(piece: Column, i: Column) -> Column:
+        name = F.lower(F.regexp_extract(piece, r"\A</?([^\s/>]*)", 1))
+        step = F.when(F.startswith(piece, F.lit("</")), -1).otherwise(1)
+        return F.struct(name.alias("name"), i.alias("at"), step.alias("step"))
+
+    def pair_up(by_name: Column) -> Column:
+        def end_of(tag: Column, partner: Column) -> Column:
+            end = F.get(by_name, partner)
+            return F.struct(tag["at"], F.when(end["name"] == tag["name"], end["at"]).alias("end"))
 
-        # The fold carries a length rather than the text, which Spark would copy at every step.
-        places = F.transform(pieces, lambda _, i: i + 1)
-        length = F.aggregate(places, F.lit(None).cast("int"), try_outer)
-        return F.substr(F.array_join(pieces, ""), -length)
+        partners = next_equal(nesting_levels(by_name["step"]))
+        return F.sort_array(F.zip_with(by_name, partners, end_of))["end"]
 
-    return bind(F.regexp_extract_all(source, outer_to_next, 0), search)
+    return bind(F.sort_array(F.transform(pieces, describe)), pair_up)
 
 
 def _leading_element(source: Column) -> Column:

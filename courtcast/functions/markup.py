@@ -34,15 +34,13 @@ def _raw_text(name: str) -> str:
 MARKUP = rf"(?>!--.*?(?:-->|\z)|{_raw_text('script')}|{_raw_text('style')}|{TAG})"
 
 
-def until(stop: str, step_over: str | None = None, sees_cells: bool = False) -> str:
+def until(stop: str, sees_cells: bool = False) -> str:
     """Text and markup up to the next ``<`` followed by ``stop``, or up to the end.
 
-    Whatever matches ``step_over`` is consumed whole, even if it holds a stop. ``sees_cells`` must
-    be set if a stop can be spelt in ``BARE_CELL_CHARACTERS``.
+    ``sees_cells`` must be set if a stop can be spelt in ``BARE_CELL_CHARACTERS``.
     """
     bare_cells = "" if sees_cells else f"{BARE_CELL_CHARACTERS}*>|"
-    skipped = f"{step_over}|{MARKUP}" if step_over else MARKUP
-    return rf"(?>[^<]*)(?:<(?:{bare_cells}(?!{stop})(?:{skipped}|))[^<]*)*+"
+    return rf"(?>[^<]*)(?:<(?:{bare_cells}(?!{stop})(?:{MARKUP}|))[^<]*)*+"
 
 
 def attribute(name: str) -> str:

@@ -45,7 +45,7 @@ def parse_pages(pages: DataFrame, folder: str, stats: Sequence[str] | None = STA
     sets the stat list.
     """
     spark = pages.sparkSession
-    read = materialize(box_scores.read_box_scores(pages))
+    read = materialize(box_scores.read_box_scores(pages, stats))
     stats = box_scores.stat_list(read, stats)
     rows = arrays_to_columns(box_scores.team_game_rows(read, stats), stat_layout(stats))
     games, rejects = side_by_side(

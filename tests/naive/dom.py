@@ -125,21 +125,21 @@ def strip_decoration(html):
 
 
 @lru_cache(maxsize=4096)
-def grids(html):
+def grids(html, with_footer=True):
     """``(header, rows)`` by table id."""
     by_id = {}
     for element in parse(html).descendants():
         by_id.setdefault(element.attributes.get("id"), element)
-    return {name: _grid(e) for name, e in by_id.items() if name and e.tag == "table"}
+    return {name: _grid(e, with_footer) for name, e in by_id.items() if name and e.tag == "table"}
 
 
-def _grid(table):
+def _grid(table, with_footer):
     rows = {name: [] for name in SECTIONS}
     for child in table.elements("tr", *SECTIONS):
         is_loose_row = child.tag == "tr"
         section, members = ("tbody", [child]) if is_loose_row else (child.tag, child.elements("tr"))
         rows[section] += [_texts(row) for row in members if not row.is_decoration()]
-    return (rows["thead"] or [[]])[-1], rows["tbody"] + rows["tfoot"]
+    return (rows["thead"] or [[]])[-1], rows["tbody"] + rows["tfoot"] * with_footer
 
 
 def _texts(row):

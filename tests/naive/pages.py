@@ -95,7 +95,8 @@ def page_line_scores(data_dir):
 
 def page_player_stats(data_dir):
     for name, html in box_pages(data_dir):
-        for team, kind in {(at(cells, 0), kind) for cells in lines_of(html) for kind in KINDS}:
+        _, body = dom.grids(html, with_footer=False).get("line_score", ([], []))
+        for team, kind in {(at(cells, 0), kind) for cells in body for kind in KINDS}:
             header, rows = stat_table(html, team, kind) or ([], [])
             for r, cells in enumerate(rows):
                 for c in range(1, len(cells)):

@@ -1,13 +1,19 @@
 """The HTML expressions. All markup here, broken or not, is made up for the test."""
 
+import time
 from functools import partial
+from html import unescape
+from html.entities import html5
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from courtcast.functions.arrays import bind
+from courtcast.functions.entities import decode_entities
 from courtcast.functions.html import hrefs, inner_html, visible_text
 from courtcast.functions.html_tables import (
+    cell_ranges,
     count_decoration_rows,
     table_grid,
     tables_by_id,
@@ -18,8 +24,19 @@ from tests.naive import dom
 from tests.support import assert_rows, check_cases, evaluate
 
 
+def columns(row):
+    def repeated(cell):
+        return F.array_repeat(cell["text"], (cell["last"] - cell["first"] + 1).cast("int"))
+
+    return F.flatten(F.transform(cell_ranges(row), repeated))
+
+
 def grids(html):
-    return F.transform_values(tables_by_id(html), lambda _, source: table_grid(source))
+    def expanded(grid):
+        rows = F.transform(grid["rows"], columns)
+        return F.struct(columns(grid["header"]).alias("header"), rows.alias("rows"))
+
+    return F.transform_values(tables_by_id(html), lambda _, t: bind(table_grid(t), expanded))
 
 
 def test_fragment_runs_to_its_own_end_tag(spark):
@@ -74,11 +91,21 @@ def test_text_loses_markup_before_entities_are_decoded(spark):
         "&nbsp;<b>Mu&ntilde;oz</b> <!-- x -->\n": "Muñoz",
         "&lt;b&gt; &#x2B;1 &apos;": "<b> +1 '",
         "a < b & c": "a < b & c",
-        "&#99999999;": "&#99999999;",
+        "Don&ccaron;i&cacute; &plus;7": "Dončić +7",
+        "&#x110000; &amp; &#99999999999999999999;": "\ufffd & \ufffd",
     }
     check_cases(spark, visible_text, cases)
 
 
+def test_every_named_and_low_numbered_entity(spark):
+    texts = [f"a&{name}z" for name in [*html5, *(f"#{n}" for n in [*range(300), 0xFEFF, 0xFFFF])]]
+    check_cases(spark, decode_entities, {text: unescape(text) for text in texts})
+
+
+def test_a_query_parameter_is_no_entity(spark):
+    check_cases(spark, hrefs, {"<a href='?a&copy=1&notes&copy &sol;'>": ["?a&copy=1&notes© /"]})
+
+
 def test_footer_comes_last_and_spans_repeat(spark):
     page = (
         "<table id=t><tfoot><tr><td>total<td>3</tfoot><thead><tr><th>old<tr><th colspan=2>h"
@@ -111,6 +138,14 @@ def test_an_id_repeated_very_often_is_no_burden(spark):
     check_cases(spark, partial(inner_html, selector="#a .b"), {page: "in"})
 
 
+def test_very_many_outer_elements_without_a_match_take_seconds(spark):
+    empty, outside = "<div id=a><i>x</i></div>" * 50_000, "<p class=b>out</p>"
+    cases = {empty: None, empty + outside: None, f"{empty}{outside}<b id=a><p class=b>in": "in"}
+    started = time.monotonic()
+    check_cases(spark, partial(inner_html, selector="#a .b"), cases)
+    assert time.monotonic() - started < 60
+
+
 ATTRIBUTES = st.sampled_from(
     ["", "", "", " id=a", ' ID="t"', " id='u' id=a", " class=b", " class='thead b'", " colspan=2"]
     + [' title="<td id=a>"', " href='/x?a&amp;b'", " data-id=a hidden"]
@@ -179,3 +214,14 @@ def test_expressions_agree_with_an_element_tree(spark, pages):
         assert {
             name: (g["header"] or [], g["rows"]) for name, g in found["grids"]
         } == dom.grids(page)
+
+
+REFERENCES = st.lists(
+    st.sampled_from("& & &# &#x &#X ; ; amp lt not in plus 0 13 128 233 d800 1F3C0 110000 é =".split())
+).map("".join)
+
+
+@REPEATABLE
+@given(texts=st.lists(REFERENCES, min_size=30, max_size=40))
+def test_entities_agree_with_the_standard_library(spark, texts):
+    check_cases(spark, decode_entities, {text: unescape(text) for text in texts})
