@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.arrays import bind
+from courtcast.functions.arrays import bind, running
 from courtcast.llm.frames import or_empty, settle, with_total_before
-from courtcast.llm.spans import running
 from courtcast.operators.joins import attach
 
 SYSTEM = "system"

@@ -12,11 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.arrays import bind, number_array, text_array
+from courtcast.functions.arrays import bind, number_array, running, text_array
 from courtcast.llm.frames import or_empty
 from courtcast.llm.logistic import Feature, fit_logistic, sigmoid
 from courtcast.llm.pii_labelers import CLUES, FINDERS, KINDS, LABELERS, Finder
-from courtcast.llm.spans import find_spans, mask_spans, running
+from courtcast.llm.spans import find_spans, mask_spans
 
 # A labeler is first taken to be right this often, a belief worth this many votes.
 PRIOR_RELIABILITY = 0.8

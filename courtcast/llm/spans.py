@@ -1,31 +1,15 @@
 """Column expressions that find and replace spans of a text, in near-linear time."""
 
 import operator
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtcast.functions.arrays import bind
+from courtcast.functions.arrays import bind, running
 
 CONTEXT_CHARS = 48
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, by doubling the reach in every pass."""
-
-    def widen(partial: Column, reach: Column) -> Column:
-        return F.transform(
-            partial, lambda value, i: F.coalesce(combine(F.get(partial, i - reach), value), value)
-        )
-
-    def scan(bound: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))
-        return F.aggregate(F.transform(levels, lambda n: F.pow(2, n).cast("int")), bound, widen)
-
-    return bind(values, scan)
-
-
 def find_spans(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty text.
 
