@@ -6,7 +6,7 @@ rather than summed because rates cannot be rebuilt from the players. Repeated ce
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions.arrays import text_array
@@ -26,34 +26,48 @@ def with_numbers(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"stat_name": stat_name("stat"), "stat_value": to_number("cell")})
 
 
-def column_runs(cells: DataFrame) -> DataFrame:
-    """Each column of a stat table, reduced to one row per run of 16 rows; usually that is one.
+def column_summaries(cells: DataFrame) -> DataFrame:
+    """One row per column of a stat table, partitioned by game and team, from one scan.
 
-    ``best`` is the largest number of a player in the run. Where the run ends in the totals row,
-    ``has_total`` is true and ``total`` is that row's number.
+    ``best`` is the largest number of a player. Where the column reaches the totals row,
+    ``has_total`` is true and ``total`` is that row's number. Cells are reduced to runs and runs to
+    columns before a side's rows meet, so even a huge table is spread over many tasks.
+    """
+    single_rows = cells.withColumn("end_value", to_number("cell")).selectExpr(
+        *TABLE_KEY, "stat", "row_idx + 2147483648 AS end_row", "end_value", "double(NULL) AS best"
+    )
+    runs = _merge_runs(single_rows, range(RUN_BITS))
+    columns = _merge_runs(runs, range(RUN_BITS, 32)).repartition(*ROW_KEY)
+    has_total = F.col("end_row") == F.max("end_row").over(Window.partitionBy(*TABLE_KEY))
+    return columns.withColumn("has_total", has_total).selectExpr(
+        *TABLE_KEY,
+        "stat",
+        "has_total",
+        "if(has_total, end_value, NULL) AS total",
+        "if(has_total, best, greatest(best, end_value)) AS best",
+    )
 
-    Which row is last is known only after the shuffle, yet the cells are reduced before it. Every
-    earlier row has a 0 in some bit where the last row's number has a 1. So it is enough to keep,
-    per bit, the maximum over the rows that have a 0 there.
+
+def _merge_runs(runs: DataFrame, bits: range) -> DataFrame:
+    """Merge a column's runs whose ``end_row`` differs in no higher bit than ``bits``.
+
+    A run has the ``end_value`` of its last row and the ``best`` of its others. Which run is last
+    is known only after the shuffle, yet they are reduced before it: every earlier one has a 0 in
+    some bit where the last has a 1, so it is enough to keep, per bit, the maximum of those with 0.
     """
-    bits = range(RUN_BITS)
-    runs = (
-        cells.withColumn("value", to_number("cell"))
-        .groupBy(*TABLE_KEY, "stat", F.shiftright("row_idx", RUN_BITS))
-        .agg(
-            F.expr("max(row_idx) AS end_row"),
-            F.expr("max_by(value, row_idx) AS end_value"),
-            *[F.expr(f"max(if(getbit(row_idx, {b}) = 0, value, NULL)) AS zero_{b}") for b in bits],
-        )
+    merged = runs.groupBy(*TABLE_KEY, "stat", F.shiftright("end_row", bits.stop)).agg(
+        F.expr("max(end_row) AS last_row"),
+        F.expr("max_by(end_value, end_row) AS last_value"),
+        F.expr("max(best) AS inner_best"),
+        *[F.expr(f"max(if(getbit(end_row, {b}) = 0, end_value, NULL)) AS zero_{b}") for b in bits],
     )
-    before_end = ", ".join(f"if(getbit(end_row, {b}) = 1, zero_{b}, NULL)" for b in bits)
-    ends = cells.groupBy(*TABLE_KEY).agg(F.max("row_idx").alias("last_row"))
-    return attach(runs, ends, TABLE_KEY).selectExpr(
+    earlier_ends = ", ".join(f"if(getbit(last_row, {b}) = 1, zero_{b}, NULL)" for b in bits)
+    return merged.selectExpr(
         *TABLE_KEY,
         "stat",
-        "end_row = last_row AS has_total",
-        "if(end_row = last_row, end_value, NULL) AS total",
-        f"greatest({before_end}, if(end_row < last_row, end_value, NULL)) AS best",
+        "last_row AS end_row",
+        "last_value AS end_value",
+        f"greatest(inner_best, {earlier_ends}) AS best",
     )
 
 
@@ -83,7 +97,7 @@ def side_summaries(cells: DataFrame, stats: Sequence[str]) -> DataFrame:
         return f"if(bool_or(kind = 'basic'), {basic}, {advanced}) AS {value}"
 
     per_stat = (
-        column_runs(cells)
+        column_summaries(cells)
         .groupBy(*ROW_KEY, place)
         .agg(
             F.expr(f"struct({preferred('total')}, {preferred('best')}) AS pair"),
@@ -139,17 +153,21 @@ def assemble_games(
     cells: DataFrame, score_lines: DataFrame, sheets: DataFrame, stats: Sequence[str]
 ) -> DataFrame:
     """One row per game that any input knows: its ``sides``, or the ``reason`` it is left out."""
-    games = line_score_sides(score_lines).join(sheet_fields(sheets), "game_id", "full")
-    games = games.join(side_summaries(cells, stats), "game_id", "full")
+    lines = line_score_sides(score_lines).selectExpr("game_id", "posexplode_outer(sides)")
+    lines = lines.selectExpr("game_id", "pos AS home", "col.*")
+    sides = lines.join(side_summaries(cells, stats), list(ROW_KEY), "full")
 
     def side(home: int) -> str:
         return (
-            f"first(struct(stats, stats_max, team, sides[{home}].total AS total)) "
-            f"FILTER (WHERE has_both_tables AND team = sides[{home}].team)"
+            "first(struct(stats, stats_max, team, total)) "
+            f"FILTER (WHERE has_both_tables AND home = {home})"
         )
 
-    games = games.groupBy("game_id", "season", "game_date").agg(
-        F.expr("bool_or(sides IS NOT NULL) AS has_teams"),
+    parts = sides.unionByName(sheet_fields(sheets), allowMissingColumns=True)
+    games = parts.groupBy("game_id").agg(
+        F.expr("max(season) AS season"),
+        F.expr("max(game_date) AS game_date"),
+        F.expr("count(home) > 0 AS has_teams"),
         F.expr(f"array({side(0)}, {side(1)}) AS sides"),
     )
     reason = """CASE

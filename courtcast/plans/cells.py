@@ -30,16 +30,16 @@ def coerce_stat_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each team's totals from the last row of its stat tables."""
-    totals = stat_cells.column_runs(read_table(spark, data_dir, "stat_cells")).where("has_total")
-    name = stat_name("stat").alias("stat_name")
+    columns = stat_cells.column_summaries(read_table(spark, data_dir, "stat_cells"))
+    totals, name = columns.where("has_total"), stat_name("stat").alias("stat_name")
     return totals.select(*TABLE_KEY, "stat", name, F.col("total").alias("total_value"))
 
 
 def player_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best single player's value of every stat, per game and team."""
-    runs = stat_cells.column_runs(read_table(spark, data_dir, "stat_cells"))
+    columns = stat_cells.column_summaries(read_table(spark, data_dir, "stat_cells"))
     name = F.concat(stat_name("stat"), F.lit("_max")).alias("stat_name")
-    return runs.groupBy(*TABLE_KEY, "stat", name).agg(F.max("best").alias("max_value"))
+    return columns.select(*TABLE_KEY, "stat", name, F.col("best").alias("max_value"))
 
 
 def conform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
