@@ -14,8 +14,8 @@ from courtcast.operators.scaling import Bounds
 from courtcast.session import cached
 
 N_FEATURES = 30
-# How many rows, over all its passes, the cheap selection may score beyond the first pass.
-ROW_BUDGET = 200_000
+# The passes over the rows that the cheap selection makes, whatever their number.
+COUNTED_STEPS = 5
 # Mean squared errors this close are a tie, as between a feature and its mirror image.
 _ERROR_NOISE = 1e-12
 
@@ -79,18 +79,15 @@ def select_cheaply(
     folds: Folds,
     n_features: int = N_FEATURES,
     alpha: float = DEFAULT_ALPHA,
-    row_budget: int = ROW_BUDGET,
+    counted_steps: int = COUNTED_STEPS,
 ) -> Selection:
     """Forward selection whose early steps go by held-out squared error, which costs no pass.
 
-    The more rows there are, the closer that criterion comes to accuracy. So only as many of the
-    last steps count hits as ``row_budget`` pays for: all on a small table, one on a large one.
-    The last step always does, which makes the final number of hits exact.
+    Only the last ``counted_steps``, at least one, count hits. That makes the final number exact.
     """
     selection = Selection(folds)
     if folds.tested_rows:
-        counted_steps = 1 + row_budget // folds.tested_rows
-        for _ in range(min(n_features, len(folds.bounds)) - counted_steps):
+        for _ in range(min(n_features, len(folds.bounds)) - max(1, counted_steps)):
             candidates = selection.candidates()
             errors = folds.squared_errors(candidates, alpha) / folds.tested_rows
             selection.picks = candidates[int((errors <= errors.min() + _ERROR_NOISE).argmax())]

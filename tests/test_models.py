@@ -144,12 +144,12 @@ def test_cheap_selection_is_close_to_the_full_one(spark, data_dir):
     assert len(chosen) == min(30, len(features))
     exact = sum(naive.fold_hits(games, chosen)) / (len(games) // 4 * 3)
     assert {row["set_accuracy"] for row in picks} == {exact}
-    assert exact >= max(tuning.forward_select(spark, data_dir).collect()).accuracy - 0.01
+    assert exact >= naive.greedy(games, features)[-1][-1] - 0.01
 
 
-def test_without_budget_picks_follow_held_out_squared_error(spark, odd_dir):
+def test_early_picks_follow_held_out_squared_error(spark, odd_dir):
     folded = fold_last_games(read_team_games(spark, odd_dir))
-    selection = select_cheaply(folded.examples, folded.folds, n_features=4, row_budget=0)
+    selection = select_cheaply(folded.examples, folded.folds, n_features=4, counted_steps=1)
     games, features = naive.prepared(odd_dir)
 
     def squared_error(names):
