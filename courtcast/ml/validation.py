@@ -100,9 +100,11 @@ class Folds:
 
 
 class HeldOut:
-    """The rows that some fold tests, as ``chunks``: small matrices that need no conversion.
+    """The rows that some fold tests, as ``chunks``: small matrices that are quick to unpack.
 
-    All rows of a chunk have the same blocks and label. It holds only candidate features.
+    All rows of a chunk have the same blocks and label. It holds only candidate features, as its
+    distinct ``values`` and a short code for each cell. Box-score figures repeat so much that this
+    takes about a third of the bytes.
     """
 
     def __init__(self, examples: Examples, all_folds: Sequence[Folds]):
@@ -114,14 +116,15 @@ class HeldOut:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 chunks = [
-                    dict(zip(keys, key), n_rows=len(chunk), values=chunk.T[columns].tobytes())
+                    dict(zip(keys, key), n_rows=len(chunk), **_encoded(chunk.T[columns]))
                     for key, features, _ in feature_groups(batch, keys)
                     for chunk in np.array_split(features, math.ceil(len(features) / CHUNK_ROWS))
                 ]
                 yield pa.RecordBatch.from_pylist(chunks)
 
         tested = examples.rows.where(" OR ".join(f"{name} > 0" for name in blocks))
-        schema = "".join(f"{name} bigint, " for name in (*keys, "n_rows")) + "values binary"
+        schema = "".join(f"{name} bigint, " for name in (*keys, "n_rows"))
+        schema += "values binary, codes binary"
         self.chunks = tested.select(*keys, "features").mapInArrow(pack, schema)
         self._place_of = partial(np.searchsorted, columns)
         self._has_many_tasks = self.chunks.rdd.getNumPartitions() > FAN_IN
@@ -134,11 +137,23 @@ class HeldOut:
         ]
 
         def per_trial(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            for chunk, values in zip(batch.drop_columns("values").to_pylist(), batch["values"]):
-                features = np.frombuffer(values.as_buffer()).reshape(-1, chunk["n_rows"])
+            for chunk in batch.to_pylist():
+                features = _decoded(chunk["values"], chunk["codes"]).reshape(-1, chunk["n_rows"])
                 for number, trial in enumerate(trials):
                     if chunk[trial.block_column] == trial.block:
                         yield number, trial.hits(features, chunk["target"])
 
         hits = aggregate_batches(self.chunks, per_trial, np.add, self._has_many_tasks)
         return [hits[number] for number in range(len(trials))]
+
+
+def _encoded(matrix: np.ndarray) -> dict[str, bytes]:
+    encoded = pa.array(matrix.ravel()).dictionary_encode()
+    values = encoded.dictionary.to_numpy()
+    codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(values)))
+    return {"values": values.tobytes(), "codes": codes.tobytes()}
+
+
+def _decoded(values: bytes, codes: bytes) -> np.ndarray:
+    distinct = np.frombuffer(values)
+    return distinct.take(np.frombuffer(codes, np.min_scalar_type(len(distinct))))

@@ -57,10 +57,15 @@ def with_form(
     return timeline.with_means(games, {f"{name}_{timeline.window}": name for name in columns})
 
 
-def measure_form(games: DataFrame, measures: Sequence[str], window: int = FORM_GAMES) -> DataFrame:
-    """Form in many measures at once: the arrays ``measures`` and ``form`` beside each row's key."""
+def measure_form(
+    games: DataFrame, measures: Sequence[str], window: int = FORM_GAMES, name: str = "form"
+) -> DataFrame:
+    """Form in many measures at once: the arrays ``measures`` and ``name`` beside each row's key.
+
+    With the name ``measures``, the form takes their place.
+    """
     packed = games.select(*ROW_KEY, "season", "game_date", pack_numbers(measures).alias("measures"))
-    return season_timeline(games, window).with_array_means(packed, "form", "measures")
+    return season_timeline(games, window).with_array_means(packed, name, "measures")
 
 
 def fixtures(

@@ -129,12 +129,13 @@ class Timeline:
         """Like :meth:`with_means` for every element of equally long ``array<double>`` values.
 
         Spark sorts the rows and tells which windows are full. The sums are left to NumPy, which
-        is several times faster than one window aggregate per element.
+        is several times faster than one window aggregate per element. If ``name`` is ``column``,
+        only the means come back from Python.
         """
         rows, ordered = self._arrange(rows, self._lent_forwards)
         rows = rows.withColumn("_full", F.row_number().over(ordered) >= self.window)
         rows = rows.sortWithinPartitions(*self._partitioning(), *self.order)
-        schema = StructType(rows.schema.fields[:-1]).add(name, ArrayType(DoubleType()))
+        schema = rows.drop("_full", name).schema.add(name, ArrayType(DoubleType()))
         add_means = partial(_rolling_means, name=name, column=column, window=self.window)
         return _own_rows(rows.mapInArrow(add_means, schema))
 
@@ -286,4 +287,5 @@ def _rolling_means(
         earlier = reach[len(values) :]
         means = np.lib.stride_tricks.sliding_window_view(reach, window, axis=0).mean(axis=2)
         means[~batch["_full"].to_numpy(zero_copy_only=False)] = np.nan
-        yield batch.drop_columns("_full").append_column(name, from_matrix(means))
+        kept = [other for other in batch.column_names if other not in ("_full", name)]
+        yield batch.select(kept).append_column(name, from_matrix(means))

@@ -18,8 +18,8 @@ _SCORES = ("total", "total_opp")
 def rolling_form(spark: SparkSession, data_dir: str, window: int = form.FORM_GAMES) -> DataFrame:
     """Average every measure over each team's last ten games of the season, the current included."""
     games = read_team_games(spark, data_dir)
-    rows = form.measure_form(games, measure_columns(games), window)
-    return rows.drop("measures").withColumnRenamed("form", f"form_{window}")
+    rows = form.measure_form(games, measure_columns(games), window, name="measures")
+    return rows.withColumnRenamed("measures", f"form_{window}")
 
 
 def next_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
