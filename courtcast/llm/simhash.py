@@ -36,7 +36,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     words = F.sort_array(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     keyed = texts_of(docs).withColumn("version", F.xxhash64("text"))
-    uses = keyed.select("doc_id", "version", F.explode_outer(bind(words, counted_uses)).alias("word"))
+    uses = keyed.withColumn("word", F.explode_outer(bind(words, counted_uses)))
     votes = uses.withColumns(
         {
             "hash": F.xxhash64("word"),

@@ -60,7 +60,7 @@ def test_the_parts_of_a_long_conversation_are_the_whole(spark, many_partitions):
 
 
 def test_nulls_ties_and_repeats(spark):
-    turns = [(None, 0, "Bo", "b"), (None, 0, "Bo", "a"), (None, None, None, None), (None, 1, " ", "")]
+    turns = [(None, 0, "Bo", "b"), (None, 0, "Bo", "a"), (None,) * 4, (None, 1, " ", "")]
     clean = [(0, 0, "unknown", ""), (0, 0, "Bo", "a"), (0, 0, "Bo", "b"), (0, 0, "unknown", "")]
     rows = rotated(spark, turns * 2 + [(5, 0, "system", "Nobody answers.")])
     assert [(row["conv_id"], row["text"]) for row in rows] == [

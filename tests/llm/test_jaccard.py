@@ -92,11 +92,12 @@ def test_odd_rows_and_the_exact_threshold(spark, many_partitions):
 
 def test_the_tree_loses_no_pair_and_prunes_nearly_all_others():
     rng = np.random.default_rng(0)
-    pools = rng.integers(-(2**62), 2**62, (30, 200))
-    sets = [rng.choice(pools[i % 30][: 60 + 4 * (i % 30)], 55 + 4 * (i % 30), False) for i in range(300)]
+    pools = [rng.integers(-(2**62), 2**62, size) for size in range(60, 180, 4)]
+    sets = [rng.choice(pool, len(pool) - 5, replace=False) for pool in pools * 10]
     points = rtree.count_vectors(sets)
     tree = rtree.bulk_load(points, np.arange(len(sets)))
-    found = [tuple(sorted(p)) for p in rtree.join_trees(points, tree, tree, Fraction(4, 5), lambda *_: True)]
+    pairs = rtree.join_trees(points, tree, tree, Fraction(4, 5), lambda *_: True)
+    found = [tuple(sorted(pair)) for pair in pairs]
     similar = {link[:2] for link in brute_force(dict(enumerate(map(set, sets))))}
     assert similar <= set(found)
     assert len(set(found)) == len(found) < 1.1 * len(similar)

@@ -26,7 +26,8 @@ def test_differences_that_do_not_matter(spark):
         textwrap.indent(textwrap.fill(mit, 31), " * ").replace("\n", "\r\n"): "MIT",
         mit.replace("above copyright", "above\ncopyright").replace(" and ", " & "): "MIT",
         f"# © 2031 Quill\n# All rights reserved.\n{bsd}": "BSD-3-Clause",
-        bsd.replace("1.", "(a)").replace("2.", "*").replace("HOLDER OR", "OWNER OR"): "BSD-3-Clause",
+        bsd.replace("1.", "(a)").replace("2.", "*"): "BSD-3-Clause",
+        bsd.replace("HOLDER OR", "OWNER OR"): "BSD-3-Clause",
         apache.replace("http:", "https:").replace("License", "Licence"): "Apache-2.0",
     }
     check(spark, {text: ([name], "text") for text, name in variants.items()})
@@ -46,14 +47,14 @@ def test_notices_inside_longer_texts(spark):
     long_text = prose(1, 30_000)
     cases = {
         f"{long_text}\nLicensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "line"),
-        "Hello.\nAll rights reserved.\n// SPDX-License-Identifier: MIT": ([RESERVED, "MIT"], "line"),
+        "Hi.\nAll rights reserved.\n// SPDX-License-Identifier: MIT": ([RESERVED, "MIT"], "line"),
         "Hello.\n\nReleased under\nthe MIT License.\n\nBye.": (["MIT"], "paragraph"),
     }
     check(spark, cases)
 
 
 def test_own_catalogue_with_ties_and_gaps(spark):
-    known = [("B", "Use it."), ("A", "use it"), ("A", "use it"), ("C", None), ("D", "!"), (None, "x")]
+    known = [("B", "Use it."), ("A", "use it"), ("C", None), ("D", "!"), (None, "x")] * 2
     catalogue = table(spark, known, "license string, text string")
     check(spark, {"USE IT": (["A", "B"], "text"), "": ([], None), "x": ([], None)}, catalogue)
 

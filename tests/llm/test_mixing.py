@@ -32,7 +32,7 @@ def slot_by_slot(shares, n_blocks):
     "weights",
     [{"a": 5, "b": 3, "c": 2}, {"a": 24, **dict.fromkeys("bcdefgh", 1)}, {"a": 97, "b": 89}],
 )
-def test_the_mix_is_the_sequential_schedule_and_stays_within_a_block(spark, many_partitions, weights):
+def test_the_mix_is_the_sequential_schedule_and_within_a_block(spark, many_partitions, weights):
     sizes = dict.fromkeys(weights, 100) | {"a": 700}
     shares = {source: Fraction(w, sum(weights.values())) for source, w in weights.items()}
     rows = rows_of(mix_sources(corpus(spark, sizes), weights, block_size=3))

@@ -17,7 +17,7 @@ from courtcast.llm.tokens import Encoder
 from tests.llm.corpus import prose, table, words
 from tests.support import read_rows, rows_of
 
-AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'", "J\u030c", "İ", "Σ", "ß", "É", "\xa0", "\x1c"]
+AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "J\u030c", *"'İΣßÉ\xa0\x1c"]
 TEXTS = st.lists(st.sampled_from([*AWKWARD, *"ab1.!<  \n"]) | st.text(max_size=3)).map("".join)
 
 
@@ -54,7 +54,8 @@ def in_stream_order(pieces, length):
 def test_encoding_by_word_equals_the_tokenizer(tokenizer, encoder, texts):
     assert encoder.is_wordwise
     ids, offsets = encoder.encode(pa.array(texts), 1)
-    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [ids_of(tokenizer, t) for t in texts]
+    found = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+    assert found == [ids_of(tokenizer, text) for text in texts]
 
 
 @pytest.mark.parametrize("dimensions, bits", [(2, 4), (3, 3), (6, 2)])
@@ -91,7 +92,7 @@ def test_documents_on_one_topic_become_neighbours(spark):
 
 
 def test_checksums_of_the_sample_documents(spark, data_dir, tokenizer):
-    ids = {row["doc_id"]: ids_of(tokenizer, row["text"]) for row in read_rows(data_dir, "documents")}
+    ids = {r["doc_id"]: ids_of(tokenizer, r["text"]) for r in read_rows(data_dir, "documents")}
     pieces = in_stream_order(queries.packed_pieces(spark, data_dir), 2048)
     assert sum(piece["length"] for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:

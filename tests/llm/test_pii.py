@@ -32,8 +32,8 @@ BASE = {
 
 def naive_report(doc_id, text):
     spans = [
-        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if is_valid(m[0])]
-        for kind, (pattern, is_valid) in BASE.items()
+        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if counts(m[0])]
+        for kind, (pattern, counts) in BASE.items()
     ]
     return doc_id, *map(len, spans), hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()
 
@@ -49,9 +49,9 @@ def test_base_spans_of_the_sample_documents(spark, data_dir):
 
 
 def test_base_spans_of_jumbled_fragments(spark, tmp_path):
-    fragments = "a@b.c x_ @ . .. - + +1 ( ) 0 00255 256 1.2 .3.4 é 🏀 4111111111111111 5550123".split()
+    fragments = "a@b.c x_ @ . .. - + +1 ( ) 0 00255 256 1.2 .3.4 é 🏀 4111111111111111 5550123"
     rng = random.Random(0)
-    texts = ["".join(rng.choices([*fragments, " ", " "], k=14)) for _ in range(1500)]
+    texts = ["".join(rng.choices([*fragments.split(), " ", " "], k=14)) for _ in range(1500)]
     rows = list(enumerate([None, "", *texts]))
     folder = deliver(tmp_path, "documents", rows, "doc_id bigint, text string")
     report = queries.personal_data_report(spark, folder)
@@ -98,7 +98,8 @@ def test_very_long_runs_and_very_many_spans(spark):
     runs = ["a" * 300_000 + "@", "1" * 300_000, "1." * 100_000 + "x", "+1" + " " * 300_000]
     filler = prose(0, 30_000)
     found = redacted(spark, [*runs, "a@b.co " * 20_000, f"{filler} a@b.co"])
-    assert found == [*runs[:2], "[IP]." * 25_000 + "x", runs[3], "[EMAIL] " * 20_000, f"{filler} [EMAIL]"]
+    assert found[:4] == [*runs[:2], "[IP]." * 25_000 + "x", runs[3]]
+    assert found[4:] == ["[EMAIL] " * 20_000, f"{filler} [EMAIL]"]
 
 
 def test_nulls_repeats_and_no_rows(spark):

@@ -67,7 +67,7 @@ def test_secrets_are_masked_and_false_alarms_stay(spark, model):
 
 def test_kinds_of_candidate(spark):
     block = "-----BEGIN TEST PRIVATE KEY-----\nbWFkZSB1cA==\n-----END TEST PRIVATE KEY-----"
-    text = f"{block} pw: 'not real!' pw='m4de-up!' KEY=madeup99 id a1b2c3d4e5f6a7b8c9 1234567890123456"
+    text = f"{block} pw: 'not real!' pw='m4de-up!' KEY=madeup99 id a1b2c3d4e5f6a7b8c9 {10**20}"
     found = secret_scan.find_candidates(table(spark, [(1, "", text)], DOCS)).select("value")
     assert_rows(found, zip([block, "m4de-up!", "madeup99", "a1b2c3d4e5f6a7b8c9"]))
 
