@@ -1,12 +1,14 @@
 """The command line: ``python -m courtcast JOB --data-dir FOLDER``."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from courtcast.operators.links import Site
 from courtcast.plans import (
     archive,
     backtests,
@@ -63,7 +65,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="the folder of input tables")
         command.add_argument("--save", help="write the result to this new folder as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        parameters = list(inspect.signature(job).parameters.values())[2:]
+        if _takes_site(job):
+            parameters += inspect.signature(Site).parameters.values()
+        for parameter in parameters:
             if parameter.annotation in _OPTION_TYPES:
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
@@ -78,6 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job, then save its result or show the first rows of it."""
     options = vars(build_parser().parse_args(arguments))
     job, destination = options.pop("job"), options.pop("save")
+    if _takes_site(job):
+        options["site"] = Site(*(options.pop(field.name) for field in dataclasses.fields(Site)))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("courtcast").setLevel(logging.INFO)
     result = job(build_session(), **options)
@@ -85,3 +92,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(destination)
     else:
         result.show()
+
+
+def _takes_site(job: Callable[..., DataFrame]) -> bool:
+    return "site" in inspect.signature(job).parameters

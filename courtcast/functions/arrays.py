@@ -50,7 +50,8 @@ def next_equal(keys: Column) -> Column:
     def successors(in_order: Column) -> Column:
         def successor(own: Column, i: Column) -> Column:
             after = F.get(in_order, i + 1)
-            return F.struct(own["at"], F.when(after["key"] == own["key"], after["at"]).alias("next"))
+            place = F.when(after["key"] == own["key"], after["at"])
+            return F.struct(own["at"], place.alias("next"))
 
         return F.sort_array(F.transform(in_order, successor))["next"]
 

@@ -1,9 +1,10 @@
 """The whole modelling studies: build features, select the best of them, and backtest those."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from courtcast.ml.backtest import accuracy, backtest, require_tested_seasons, tested_seasons
@@ -78,6 +79,14 @@ def fold_last_games(games: DataFrame, measures: list[str] | None = None) -> Fold
     return Folded.of(last_game_examples(check_team_games(games), measures), TABLE_ORDER)
 
 
+def fold_exported_games(lines: DataFrame, measures: Mapping[str, Column]) -> Folded:
+    """Like :func:`fold_last_games` for rows without a game id, whose place the opponent takes."""
+    slots = {f"measure_{i}": value for i, value in enumerate(measures.values())}
+    games = lines.withColumns({"game_id": F.col("team_opp"), **slots})
+    examples = Examples(last_game_examples(games, list(slots)).rows, tuple(measures))
+    return Folded.of(examples, ("game_date", "home", "team", "game_id"))
+
+
 def fold_matchups(games: DataFrame) -> Folded:
     """The matchup examples, pruned and scaled over all games, ready for cross-validation."""
     examples, bounds = matchup_examples(check_team_games(games))

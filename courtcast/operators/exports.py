@@ -22,7 +22,11 @@ EXPORT_KEY = ("game_date", "team", "team_opp")
 EXPORT_ORDER = ("exported_at", "file_name", "line_no")
 LINES_PER_RUN = 1000
 
-_PLAIN_HEADERS = "team total home team_opp total_opp home_opp season date won".split()
+_PLAIN_HEADERS = "team total home team_opp total_opp home_opp season date game_date won".split()
+# Columns that are neither stats nor measures.
+_IDENTIFIERS = ["", "index_opp", "game_id"]
+NOT_STATS = (*_PLAIN_HEADERS, *_IDENTIFIERS)
+WHOLE_MEASURES = ("total", "home", "total_opp", "home_opp")
 _REASON = """CASE
     WHEN NOT fits_header THEN 'wrong_field_count'
     WHEN coalesce(team, '') = '' OR coalesce(team_opp, '') = '' THEN 'no_team'
@@ -33,12 +37,15 @@ _REASON = """CASE
 END"""
 
 
-def parse_exports(files: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
+def parse_exports(
+    files: DataFrame, stats: Sequence[str] = STATS, columns: Sequence[str] | None = None
+) -> DataFrame:
     """One typed row per line after the header, from ``file_name, exported_at, csv_text``.
 
-    An invalid line has a ``reason`` and keeps its text as ``line``.
+    The numbers come in the four arrays of ``stats``; or, given ``columns`` with any names, in the
+    one array ``stats``. An invalid line has a ``reason`` and keeps its text as ``line``.
     """
-    layout = stat_layout(stats)
+    layout = stat_layout(stats) if columns is None else {"stats": columns}
     wanted = [*_PLAIN_HEADERS, *(name for names in layout.values() for name in names)]
 
     def cell(name: str) -> Column:
@@ -48,14 +55,13 @@ def parse_exports(files: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
         return to_integer(cell(name), kind, thousands="").alias(name)
 
     def numbers(name: str) -> Column:
-        start = len(_PLAIN_HEADERS) + list(layout).index(name) * len(stats)
-        texts = F.slice("cells", start + 1, len(stats))
+        start = len(_PLAIN_HEADERS) + list(layout).index(name) * len(layout[name])
+        texts = F.slice("cells", start + 1, len(layout[name]))
         return F.transform(texts, lambda text: to_number(text, thousands="")).alias(name)
 
     def side(suffix: str) -> list[Column]:
         return [
-            numbers(f"stats{suffix}"),
-            numbers(f"stats_max{suffix}"),
+            *[numbers(name) for name in (f"stats{suffix}", f"stats_max{suffix}") if name in layout],
             cell(f"team{suffix}").alias(f"team{suffix}"),
             integer(f"total{suffix}", "bigint"),
             integer(f"home{suffix}", "int"),
@@ -67,7 +73,7 @@ def parse_exports(files: DataFrame, stats: Sequence[str] = STATS) -> DataFrame:
         *side(""),
         *side("_opp"),
         integer("season", "int"),
-        to_date(cell("date")).alias("game_date"),
+        to_date(F.coalesce(cell("date"), cell("game_date"))).alias("game_date"),
         F.try_element_at(F.expr("map('True', true, 'False', false)"), cell("won")).alias("won"),
         "exported_at",
         "line",
@@ -88,13 +94,12 @@ def _lines(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
         places = F.transform(text_array(wanted), lambda name: F.array_position(names, name) - 1)
         return F.struct(places.cast("array<int>").alias("places"), F.size(names).alias("width"))
 
-    names = F.transform(split_fields(F.get("lines", 0)), lambda text: stat_name(text))
     starts = f"sequence(1, size(lines), {LINES_PER_RUN})"
     run = f"struct(start AS start, slice(lines, start, {LINES_PER_RUN}) AS run)"
     return (
         files.where("csv_text != ''")
         .select("file_name", "exported_at", split_lines("csv_text").alias("lines"))
-        .withColumn("header", bind(names, locate))
+        .withColumn("header", bind(_header_names(F.get("lines", 0)), locate))
         .selectExpr("* EXCEPT (lines)", f"inline(transform({starts}, start -> {run}))")
         .transform(deal_out, "file_name", "start")
         .selectExpr("* EXCEPT (run)", "posexplode(run) AS (offset, line)")
@@ -109,6 +114,17 @@ def _lines(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
     )
 
 
+def _header_names(line: Column) -> Column:
+    return F.transform(split_fields(line), lambda text: stat_name(text))
+
+
+def headers_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_name`` and the distinct column ``names`` of each file that has one of ``lines``."""
+    header = F.get(split_lines(F.substring_index("csv_text", "\n", 1)), 0)
+    headers = files.select("file_name", F.array_distinct(_header_names(header)).alias("names"))
+    return headers.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+
+
 def valid_lines(parsed: DataFrame) -> DataFrame:
     """The usable rows of :func:`parse_exports`."""
     return parsed.where("reason IS NULL").drop("reason", "line")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.sources.folders import materialize
+
 # A key is hot if it has more than this many rows and more than its share of this many keys.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
@@ -20,6 +22,17 @@ def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
+def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key ``known`` lacks, where ``known`` may be far larger.
+
+    Spark cannot broadcast the left side of an anti-join, and would shuffle every known key. So the
+    rows are written down, which tells their size, and looked up by a semi-join first.
+    """
+    rows = materialize(rows)
+    found = known.select(*key).join(rows.select(*key), list(key), "left_semi")
+    return rows.join(found, list(key), "left_anti").select(*rows.columns)
+
+
 def attach(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with one row per key, typically an aggregate. Null keys match.
 

@@ -20,14 +20,15 @@ from courtcast.ml.examples import Examples
 from courtcast.ml.features import last_game_examples
 from courtcast.ml.ridge import call_by_sign, fit_ridge, predict_by
 from courtcast.ml.selection import N_FEATURES
+from courtcast.operators import exports
 from courtcast.operators.form import scoring_matchups
 from courtcast.operators.profile import home_win_rates
 from courtcast.operators.scaling import UNSCALED
 from courtcast.schema import NO_NEXT_GAME, ROW_KEY, WIN
 from courtcast.session import side_by_side
-from courtcast.sources.folders import output_folder
+from courtcast.sources.folders import materialize, output_folder
 from courtcast.sources.store import Table
-from courtcast.sources.tables import read_team_games, small_table
+from courtcast.sources.tables import read_table, read_team_games, small_table
 
 # Converges in about ten passes. A tighter tolerance only moves the third decimal of a probability.
 LOGISTIC_SETTINGS = {"regParam": 0.1, "tol": 1e-3}
@@ -53,6 +54,35 @@ def last_game_model(
     return with_result.select(*ROW_KEY, "season", "actual", "predicted")
 
 
+def backtest_from_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_features: int = N_FEATURES
+) -> DataFrame:
+    """Run the last-game model straight from CSV exports, with whatever stats their headers name.
+
+    The latest line per date, team and opponent counts. Writes the invalid lines, the predictions,
+    the kept and chosen features and the pooled accuracy.
+    """
+    folder = f"{output_folder(spark, out_dir)}/backtest_from_csv"
+    files = read_table(spark, data_dir, "game_exports")
+    checked = materialize(exports.parse_exports(files, columns=()))
+    Table(spark, f"{folder}/quarantine").replace(exports.invalid_lines(checked))
+    headers = exports.headers_of(files, exports.latest_lines(exports.valid_lines(checked)))
+    # A column that the first counted file lacks has missing values, and would be pruned anyway.
+    names = headers.agg(F.min_by("names", "file_name")).first()[0] or []
+    stats = [name for name in names if name not in exports.NOT_STATS]
+    lines = exports.latest_lines(exports.valid_lines(exports.parse_exports(files, columns=stats)))
+    measures = {
+        name: F.col("stats")[stats.index(name)] if name in stats else F.col(name)
+        for name in names
+        if name in (*stats, *exports.WHOLE_MEASURES)
+    }
+    folded = studies.fold_exported_games(materialize(lines), measures)
+    predictions, _ = studies.select_and_backtest(folded, n_features).publish(folder)
+    return predictions.where(F.col("actual") != NO_NEXT_GAME).selectExpr(
+        "game_date", "team", "game_id AS team_opp", "season", "actual", "predicted"
+    )
+
+
 def matchup_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_features: int = N_FEATURES
 ) -> DataFrame:

@@ -39,8 +39,7 @@ def schedule_frontier(
 ) -> DataFrame:
     """Write the schedules that season indexes link to and that are not stored yet."""
     fetches = _index_fetches(read_pages(spark, data_dir, "page_fetches"), site)
-    usable = links.usable_fetches(fetches, links.MENU_SELECTOR)
-    menus = links.fetched(season_seeds(spark, data_dir, site), usable)
+    menus = links.fetched(season_seeds(spark, data_dir, site), fetches, links.MENU_SELECTOR)
     frontier = links.unseen_schedules(menus, read_table(spark, data_dir, "schedule_pages"), site)
     table = Table(spark, f"{output_folder(spark, out_dir)}/schedule_frontier")
     return table.replace(frontier.drop("n_links"))
@@ -71,7 +70,7 @@ def collect_pages(
     Returns all files added to ``out_dir``, by this run or an earlier one.
     """
     store = page_store(spark, out_dir)
-    fetches = links.usable_fetches(read_pages(spark, data_dir, "page_fetches"), F.col("selector"))
+    fetches, selector = read_pages(spark, data_dir, "page_fetches"), F.col("selector")
 
     def stored(folder: str, read: Callable[..., DataFrame] = read_table) -> DataFrame:
         earlier = read(spark, data_dir, _FOLDER_TABLES[folder]).select("file_name", "html")
@@ -81,13 +80,14 @@ def collect_pages(
     def add(folder: str, pages: DataFrame) -> None:
         store.append(pages.withColumn("folder", F.lit(folder)).select(*_STORE_COLUMNS))
 
-    menus = links.fetched(season_seeds(spark, data_dir, site), _index_fetches(fetches, site))
+    seeds = season_seeds(spark, data_dir, site)
+    menus = links.fetched(seeds, _index_fetches(fetches, site), selector)
     schedules = links.unseen_schedules(menus, stored(SCHEDULE_FOLDER), site)
     on_schedule_host = fetches.where(F.col("url").startswith(site.schedule_host))
-    add(SCHEDULE_FOLDER, links.fetched(schedules, on_schedule_host))
+    add(SCHEDULE_FOLDER, links.fetched(schedules, on_schedule_host, selector))
 
     games = links.unseen_games(stored(SCHEDULE_FOLDER, read_pages), stored(BOX_SCORE_FOLDER), site)
-    add(BOX_SCORE_FOLDER, links.fetched(games, fetches.where(is_game_link("url"))))
+    add(BOX_SCORE_FOLDER, links.fetched(games, fetches.where(is_game_link("url")), selector))
     return store.read().where("fetch_id IS NOT NULL").selectExpr("* EXCEPT (html)", _N_CHARS)
 
 
@@ -101,15 +101,14 @@ def store_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.col("selector") == links.BOX_SCORE_SELECTOR, BOX_SCORE_FOLDER
     )
     fetches = read_pages(spark, data_dir, "page_fetches").withColumn("folder", folder)
-    usable = links.usable_fetches(fetches.where("folder IS NOT NULL"), F.col("selector"))
+    fetches = fetches.where("folder IS NOT NULL").withColumn("file_name", last_segment("url"))
     store = page_store(spark, out_dir)
-    named = links.earliest_fetch(usable.withColumn("file_name", last_segment("url")), *store.key)
+    taken = stored.select(*store.key).unionByName(store.read().select(*store.key))
+    new = links.first_fetches(fetches, taken, F.col("selector")).select(*_STORE_COLUMNS)
     if store.exists():
         # Compare names first, so that pages which are in the store already are never shuffled.
         lacking = stored.select(*store.key).join(store.read(), store.key, "left_anti")
         stored = stored.join(materialize(lacking), store.key, "left_semi")
-    taken = stored.select(*store.key).unionByName(store.read().select(*store.key))
-    new = named.join(taken, store.key, "left_anti").select(*_STORE_COLUMNS)
     store.append(new.unionByName(stored, allowMissingColumns=True))
     return store.read().selectExpr("folder", "file_name", "fetch_id", _N_CHARS)
 

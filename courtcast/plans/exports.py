@@ -1,15 +1,19 @@
 """Exchanging the team-game table as CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast.operators import exports
 from courtcast.operators.joins import one_per_key
-from courtcast.operators.reshape import arrays_to_columns, columns_to_arrays, stat_layout
+from courtcast.operators.reshape import Layout, arrays_to_columns, columns_to_arrays, stat_layout
+from courtcast.schema import STATS
 from courtcast.session import side_by_side
 from courtcast.sources.folders import materialize, output_folder
 from courtcast.sources.games_csv import export_games
 from courtcast.sources.store import Table
-from courtcast.sources.tables import read_table, read_team_games
+from courtcast.sources.tables import read_table, read_team_games, small_table
 
 
 def write_games_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,39 +23,86 @@ def write_games_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return columns_to_arrays(exported, stat_layout())
 
 
-def read_games_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_games_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stats: Sequence[str] = STATS
+) -> DataFrame:
     """Load CSV exports with drifting headers into one typed table, and quarantine bad lines."""
-    folder = output_folder(spark, out_dir)
-    parsed = _parsed_exports(spark, data_dir)
+    folder, layout = output_folder(spark, out_dir), stat_layout(stats)
+    parsed = _parsed_exports(spark, data_dir, stats)
     rows = exports.valid_lines(parsed).drop("exported_at")
-    written = _write_with_quarantine(rows, parsed, folder, "exported_games")
-    return columns_to_arrays(written, stat_layout())
+    written = _write_with_quarantine(rows, layout, parsed, folder, "exported_games")
+    return columns_to_arrays(written, layout)
+
+
+def discover_export_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Find the stats that CSV exports really hold, and show how complete each of them is.
 
+    Writes the valid lines with one column per stat, known or not, and quarantines the others.
+    """
+    files = read_table(spark, data_dir, "game_exports")
+    headers = exports.headers_of(files, exports.valid_lines(exports.parse_exports(files, ())))
+    named = headers.select("file_name", F.posexplode("names").alias("place", "name"))
+    found = named.where(~named.name.isin(*exports.NOT_STATS)).groupBy("name")
+    found = found.agg(F.min(F.struct("file_name", "place")).alias("first_seen"), F.count("*"))
+    found = sorted(found.collect(), key=lambda stat: stat.first_seen)
+    names = [name for name, _, _ in found]
+
+    parsed = materialize(exports.parse_exports(files, columns=names))
+    rows = exports.valid_lines(parsed)
+    layout = {"stats": _apart_from(names, rows.columns)}
+    _write_with_quarantine(rows, layout, parsed, output_folder(spark, out_dir), "discovered_games")
+    profile = rows.select(F.posexplode("stats").alias("place", "value")).groupBy("place")
+    profile = profile.agg(
+        F.expr("count(value) AS n_values"),
+        F.expr("count_if(value IS NULL) AS n_missing"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+    )
+    listed = [(place, name, n_files) for place, (name, _, n_files) in enumerate(found)]
+    listed = small_table(spark, listed, "place int, stat_name string, n_files bigint")
+    return listed.join(profile, "place").drop("place")
 
-def merge_game_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def merge_game_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stats: Sequence[str] = STATS
+) -> DataFrame:
     """Upsert late and corrected games from CSV exports into the team-game table.
 
     The merged table becomes visible only when it is complete. Returns what happened to each row.
     """
-    parsed = _parsed_exports(spark, data_dir)
-    stored = columns_to_arrays(read_team_games(spark, data_dir), stat_layout())
+    folder, layout = output_folder(spark, out_dir), stat_layout(stats)
+    parsed = _parsed_exports(spark, data_dir, stats)
+    stored = columns_to_arrays(read_team_games(spark, data_dir), layout)
     latest = exports.latest_lines(exports.valid_lines(parsed))
     # Rows from an earlier merge have no id, and differ only in the key of their export.
     merged = exports.merge_exports(one_per_key(stored, ["game_id", *exports.EXPORT_KEY]), latest)
-    written = _write_with_quarantine(merged, parsed, output_folder(spark, out_dir), "merged_games")
+    written = _write_with_quarantine(merged, layout, parsed, folder, "merged_games")
     shown = "home season total total_opp won source_file action".split()
     return written.select("game_id", *exports.EXPORT_KEY, *shown)
 
 
-def _parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(exports.parse_exports(read_table(spark, data_dir, "game_exports")))
+def _parsed_exports(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> DataFrame:
+    return materialize(exports.parse_exports(read_table(spark, data_dir, "game_exports"), stats))
+
+
+def _apart_from(names: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """The names, with underscores added to any that is taken, as ``file_name`` can be."""
+
+    def free(name: str) -> str:
+        return free(name + "_") if name in taken or name in names else name
+
+    return [free(name) if name in taken else name for name in names]
 
 
-def _write_with_quarantine(rows: DataFrame, parsed: DataFrame, folder: str, name: str) -> DataFrame:
+def _write_with_quarantine(
+    rows: DataFrame, layout: Layout, parsed: DataFrame, folder: str, name: str
+) -> DataFrame:
     spark = rows.sparkSession
     written, _ = side_by_side(
         spark,
-        lambda: Table(spark, f"{folder}/{name}").replace(arrays_to_columns(rows, stat_layout())),
+        lambda: Table(spark, f"{folder}/{name}").replace(arrays_to_columns(rows, layout)),
         lambda: Table(spark, f"{folder}/quarantine").replace(exports.invalid_lines(parsed)),
     )
     return written

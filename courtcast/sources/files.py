@@ -1,22 +1,25 @@
 """Folders of loose files as tables, one whole file per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_page_files(spark: SparkSession, folder: str, pattern: str = "*html") -> DataFrame:
     """Stored pages as ``file_name, stored_at, html``, the layout of the page tables."""
-    return _read_files(spark, folder, pattern).toDF("file_name", "stored_at", "html")
+    return whole_files(spark.read, folder, pattern).toDF("file_name", "stored_at", "html")
 
 
 def read_export_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """CSV exports as ``file_name, exported_at, csv_text``, the layout of the exports table."""
-    return _read_files(spark, folder, pattern).toDF("file_name", "exported_at", "csv_text")
+    return whole_files(spark.read, folder, pattern).toDF("file_name", "exported_at", "csv_text")
 
 
-def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Names are matched while listing, so other files are never opened. Content is UTF-8."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.selectExpr(
+def whole_files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    """Name, time and UTF-8 content. Names are matched while listing, so no other file is opened."""
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", pattern)
+    return files.load(folder).selectExpr(
         "substring_index(path, '/', -1)",
         "cast(modificationTime AS timestamp_ntz)",
         "cast(content AS string)",

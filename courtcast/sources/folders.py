@@ -13,8 +13,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Stands in for the setting in a local session.
 LOCAL_FOLDER_VARIABLE = "COURTCAST_LOCAL_DIR"
 
-# The scratch tables of the innermost open scope, by folder.
-_scope: ContextVar[dict[str, DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
+class _Scopes:
+    """Holds the scratch tables of the innermost open scope, by folder. A task's copy is empty."""
+
+    def __init__(self):
+        self.innermost: ContextVar[dict[str, DataFrame] | None] = ContextVar("scope", default=None)
+
+    def __reduce__(self):
+        return _Scopes, ()
+
+
+_scopes = _Scopes()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +64,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     table = spark.read.schema(rows.schema).parquet(folder)
-    if (made := _scope.get()) is not None:
+    if (made := _scopes.innermost.get()) is not None:
         made[folder] = table
     return table
 
@@ -65,7 +75,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     The block gets a function ``keep``, which hands one such table on to the enclosing scope.
     """
-    outer, made = _scope.get(), {}
+    outer, made = _scopes.innermost.get(), {}
 
     def keep(table: DataFrame) -> DataFrame:
         folder = next(folder for folder, known in made.items() if known is table)
@@ -74,17 +84,30 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
             outer[folder] = table
         return table
 
-    token = _scope.set(made)
+    token = _scopes.innermost.set(made)
     try:
         yield keep
     finally:
-        _scope.reset(token)
+        _scopes.innermost.reset(token)
         for folder, table in made.items():
             file_system, path = _locate(table.sparkSession, folder)
             file_system.cancelDeleteOnExit(path)
             file_system.delete(path, True)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a folder another path, whose parent must exist."""
+    file_system, path = _locate(spark, location)
+    if not file_system.rename(path, _locate(spark, new_location)[1]):
+        raise OSError(f"could not rename {location} to {new_location}")
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a folder rather than a file. It must exist."""
     file_system, path = _locate(spark, location)

@@ -1,11 +1,13 @@
 """The team-game table as CSV, laid out for data-frame tools: an unnamed row index comes first."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.form import with_row_index
 from courtcast.schema import quoted
-from courtcast.sources.store import Table
+from courtcast.sources.folders import exists, rename
 
 # RFC 4180 quoting, with text kept exactly as it is.
 _DIALECT = {
@@ -17,22 +19,15 @@ _DIALECT = {
 }
 
 
-class CsvTable(Table):
-    """A :class:`Table` of CSV files, each with the header. Reading needs its ``schema``."""
-
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.csv(folder, **_DIALECT)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.csv(folders, schema=self.schema, multiLine=True, **_DIALECT)
-
-
 def export_games(games: DataFrame, path: str, game: str = "game_id") -> DataFrame:
     """Replace the CSV export at ``path`` and return its rows, typed, as read from the files.
 
     The first column is the position in date order, dense across all files; it comes back as
     ``row_index``. Repeated rows are written once, and null and NaN as empty fields. ``game`` is
     the column that identifies a game.
+
+    The files lie straight in ``path``, for any tool to read. They are written beside it and moved
+    in when complete; an earlier export is moved out to ``{path}.history``.
     """
 
     def as_written(name: str, kind: str) -> str:
@@ -42,6 +37,12 @@ def export_games(games: DataFrame, path: str, game: str = "game_id") -> DataFram
     lines = with_row_index(games, game).selectExpr(
         "row_index AS ``", *[as_written(name, kind) for name, kind in games.dtypes]
     )
-    rows = CsvTable(games.sparkSession, path).replace(lines).toDF("row_index", *games.columns)
+    spark, aside = games.sparkSession, f"{path}.history/{uuid.uuid4().hex}"
+    lines.write.csv(f"{aside}-new", **_DIALECT)
+    if exists(spark, path):
+        rename(spark, path, f"{aside}-replaced")
+    rename(spark, f"{aside}-new", path)
+    rows = spark.read.csv(path, schema=lines.schema, multiLine=True, **_DIALECT)
+    rows = rows.toDF("row_index", *games.columns)
     # A team is never missing, so an empty field there is the empty code.
     return rows.withColumn("won", F.col("won").cast("boolean")).fillna("", ["team", "team_opp"])

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from courtcast.schema import quoted
 from courtcast.sources.folders import finished_subfolders, materialize
-from courtcast.sources.tables import small_table
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -64,7 +63,7 @@ class Table:
         """
         writes = self._live_writes()
         if not writes and self.schema:
-            return small_table(self.spark, [], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         if not writes:
             raise FileNotFoundError(f"no finished write under {self.path}")
 
@@ -115,9 +114,10 @@ class Table:
         """Let ``rows``, one per key, take the place of stored rows. Only they are written."""
         return self._commit(rows, "upsert", batch_id)
 
-    def compact(self) -> None:
-        """Fold all writes into one, to keep reads fast. Call it between completed runs."""
-        self.replace(self.read())
+    def compact(self, max_writes: int = 1) -> None:
+        """Fold more than ``max_writes`` writes into one. Call it between completed runs."""
+        if len(self._live_writes()) > max_writes:
+            self.replace(self.read())
 
     def folders(self) -> list[str]:
         """The subfolders that hold the current rows. A retention job may remove all others."""

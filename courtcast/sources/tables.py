@@ -1,13 +1,20 @@
-"""The input tables. Each is a Parquet file or folder ``<name>.parquet`` in the data folder."""
+"""The input tables. Each is a Parquet file or folder ``<name>.parquet`` in the data folder.
+
+Where that is absent, pages and exports are read from a folder of loose files, and the games from
+the table that a parse run wrote. So one stage's output folder is the next one's data folder.
+"""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from courtcast.schema import check_team_games, team_game_ddl
-from courtcast.sources.folders import file_size, is_folder
+from courtcast.sources.files import whole_files
+from courtcast.sources.folders import exists, file_size, is_folder
+from courtcast.sources.store import Table
 
 INPUT_SCHEMAS = {
     "leagues": "league string, league_name string",
@@ -27,6 +34,12 @@ INPUT_SCHEMAS = {
     "game_exports": "file_name string, exported_at timestamp_ntz, csv_text string",
     "upcoming_games": "game_id bigint, game_date date, team_away string, team_home string",
 }
+# The folder of loose files that can stand in for a table, and the names that count in it.
+LOOSE_FILES = {
+    "schedule_pages": ("standings", "*"),
+    "box_pages": ("scores", "*"),
+    "game_exports": ("games_csv", "*.csv"),
+}
 
 # Limits the files of one micro-batch, and so the work lost when a run is stopped.
 FILES_PER_BATCH_SETTING = "spark.courtcast.filesPerBatch"
@@ -37,6 +50,8 @@ SPLIT_BYTES = 128 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema if it has one."""
+    if _is_loose(spark, data_dir, name):
+        return _loose_table(spark.read, data_dir, name)
     reader = spark.read.schema(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
@@ -48,20 +63,49 @@ def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_team_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The game archive with whatever stats it holds, checked for the columns jobs rely on."""
-    return check_team_games(spark.read.parquet(f"{data_dir}/team_games.parquet"))
+    """The game archive with whatever stats it holds, checked for the columns jobs rely on.
+
+    In the output of a parse run, a page's name is its game's id.
+    """
+    archive, parsed = f"{data_dir}/team_games.parquet", Table(spark, f"{data_dir}/team_games")
+    if not exists(spark, archive) and parsed.exists():
+        return check_team_games(parsed.read().withColumnRenamed("file_name", "game_id"))
+    return check_team_games(spark.read.parquet(archive))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, with the declared schema."""
-    files = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files)
-    path = f"{data_dir}/{name}.parquet"
+    if _is_loose(spark, data_dir, name):
+        return _loose_table(_file_stream(spark), data_dir, name)
+    reader, path = _file_stream(spark).schema(INPUT_SCHEMAS[name]), f"{data_dir}/{name}.parquet"
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
+def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files of a folder as a stream of ``file_name, stored_at, html``."""
+    return whole_files(_file_stream(spark), folder, "*").toDF("file_name", "stored_at", "html")
+
+
+def _file_stream(spark: SparkSession) -> DataStreamReader:
+    """By default Spark skips files a week older than the newest, as those of a backfill are."""
+    files = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
+    return spark.readStream.options(maxFilesPerTrigger=files, maxFileAge="100000000d")
+
+
+def _is_loose(spark: SparkSession, data_dir: str, name: str) -> bool:
+    if name not in LOOSE_FILES or exists(spark, f"{data_dir}/{name}.parquet"):
+        return False
+    return exists(spark, f"{data_dir}/{LOOSE_FILES[name][0]}")
+
+
+def _loose_table(reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
+    folder, pattern = LOOSE_FILES[name]
+    columns = StructType.fromDDL(INPUT_SCHEMAS[name]).names
+    return whole_files(reader, f"{data_dir}/{folder}", pattern).toDF(*columns)
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Deal a scan of only a few files out to all cores, ahead of costly per-row work.
 

@@ -37,7 +37,7 @@ def stream_home_win_rate(
         rates.replace(with_win_rate(counts), batch_id)
 
     results = stream_table(spark, data_dir, "team_games").select(*ROW_KEY, *by, "game_date", "won")
-    process_arrivals(results, folder, add_results)
+    process_arrivals(results, folder, add_results, [seen])
     return rates.read()
 
 
@@ -67,7 +67,7 @@ def stream_team_form(
         current.upsert(_advance_form(stored, new, measures), batch_id)
 
     arriving = stream_table(spark, data_dir, "team_games").select(*by, *PLAYING_ORDER, *measures)
-    process_arrivals(arriving, folder, update_form)
+    process_arrivals(arriving, folder, update_form, [seen, current])
     return current.read().drop("recent")
 
 
@@ -119,5 +119,5 @@ def stream_next_result(spark: SparkSession, data_dir: str, out_dir: str | None =
             labels.upsert(label(reopened.unionByName(new)).subtract(label(reopened)), batch_id)
 
     results = stream_table(spark, data_dir, "team_games").select(*ROW_KEY, "game_date", "won")
-    process_arrivals(results, folder, update_labels)
+    process_arrivals(results, folder, update_labels, [seen, labels])
     return labels.read()

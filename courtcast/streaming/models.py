@@ -101,7 +101,8 @@ def stream_ridge_refit(
         learnt.save(state, batch_id)
 
     needed = dict.fromkeys([*TABLE_ORDER, "season", "won", *features])
-    process_arrivals(stream_table(spark, data_dir, "team_games").select(*needed), folder, refit)
+    games = stream_table(spark, data_dir, "team_games").select(*needed)
+    process_arrivals(games, folder, refit, [seen])
     model = RidgeModel.load(published)
     return small_table(spark, model.terms(WIN) if model else [], "term string, weight double")
 
@@ -125,7 +126,7 @@ def stream_score_games(spark: SparkSession, data_dir: str, out_dir: str | None =
     games = stream_table(spark, data_dir, "team_games")
     games = games.select(*ROW_KEY, "season", "game_date", pack_numbers(features).alias("features"))
     scored = call_by_sign(predict(Examples(games, features), model))
-    process_arrivals(scored, folder, partial(record_new_games, predictions))
+    process_arrivals(scored, folder, partial(record_new_games, predictions), [predictions])
     return predictions.read().select(*ROW_KEY, "season", "win_score", "predicted")
 
 

@@ -94,6 +94,7 @@ BY_NAIVE_VERSION = {
     pages.infer_stat_list: (naive_pages.infer_stat_list, {}),
     exports.read_games_csv: (naive_exports.read_games_csv, {}),
     exports.merge_game_exports: (naive_exports.merge_game_exports, {}),
+    exports.discover_export_stats: (naive_exports.discover_export_stats, {}),
     forecasts.ridge_fit: (naive_models.ridge_fit, {}),
     forecasts.ridge_predict: (naive_models.ridge_predict, {}),
     forecasts.next_game_forecast: (naive_models.next_game_forecast, {}),

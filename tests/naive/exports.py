@@ -2,10 +2,14 @@
 
 import csv
 
+import pandas as pd
+
+from tests.naive import models
 from tests.naive.values import STATS, date, integer, number, stat_name
 from tests.support import read_rows
 
 REQUIRED = ("team", "team_opp", "home", "home_opp", "season", "game_date", "won")
+NOT_STATS = {*REQUIRED, "", "date", "total", "total_opp", "index_opp", "game_id"}
 
 
 def typed(cells):
@@ -16,7 +20,8 @@ def typed(cells):
     for suffix in ("", "_max", "_opp", "_max_opp"):
         row[f"stats{suffix}"] = [number(cells.get(stat + suffix)) for stat in STATS]
     won = {"True": True, "False": False}.get(cells.get("won"))
-    return row | {"game_date": date(cells.get("date")), "won": won}
+    game_date = date(cells.get("date", cells.get("game_date")))
+    return row | {"game_date": game_date, "won": won, "cells": cells}
 
 
 def read_games_csv(data_dir):
@@ -28,7 +33,8 @@ def read_games_csv(data_dir):
         texts = (file["csv_text"] or "").split("\n")
         header, *lines = (next(csv.reader([text]), []) for text in texts)
         for line_no, fields in enumerate(lines, start=2):
-            row = typed(dict(reversed(list(zip(map(stat_name, header), fields)))))
+            cells = list(zip(map(stat_name, header), fields))
+            row = typed(dict(cells) | dict(reversed(cells)))
             if len(fields) == len(header) and all(row[name] is not None for name in REQUIRED):
                 yield row | {"file_name": file["file_name"], "line_no": line_no}
 
@@ -53,3 +59,28 @@ def merge_game_exports(data_dir):
         )
     for key in lines.keys() - map(key_of, stored.values()):
         yield lines[key] | {"game_id": None, "action": "inserted"}
+
+
+def discover_export_stats(data_dir):
+    rows = list(read_games_csv(data_dir))
+    for name in {name for row in rows for name in row["cells"]} - NOT_STATS:
+        files = {row["file_name"] for row in rows if name in row["cells"]}
+        values = [v for row in rows if (v := number(row["cells"].get(name))) is not None]
+        extremes = min(values, default=None), max(values, default=None)
+        yield name, len(files), len(values), len(rows) - len(values), *extremes
+
+
+def backtest_from_csv(data_dir, n_features=30):
+    rows = list(latest_lines(data_dir).values())
+    names = [name for row in sorted(rows, key=lambda r: r["file_name"]) for name in row["cells"]]
+    stats = set(names) - NOT_STATS
+    whole = {"total", "home", "total_opp", "home_opp"}
+    measures = [name for name in dict.fromkeys(names) if name in stats | whole]
+    games = pd.DataFrame(row | {s: number(row["cells"].get(s)) for s in stats} for row in rows)
+    games = games.astype(dict.fromkeys([*measures, "won"], float))
+    following = games.sort_values(["game_date", "team_opp"]).groupby("team")["won"].shift(-1)
+    games = games.assign(actual=following.fillna(2).astype(int))
+    games = games.sort_values(["game_date", "home", "team", "team_opp"])
+    games, features = models.scaled(games, measures, games)
+    predicted = models.walk_forward(games, models.selected(games, features, n_features))
+    return models.records(predicted[predicted["actual"] != 2])

@@ -1,7 +1,7 @@
 """The box-score jobs, one page at a time."""
 
 from tests.naive import dom
-from tests.naive.crawl import name_of, stored
+from tests.naive.crawl import game_urls, name_of, stored, unseen
 from tests.naive.values import STATS, at, file_date, integer, number, stat_name
 
 KINDS = ("basic", "advanced")
@@ -115,3 +115,22 @@ def infer_stat_list(data_dir):
     for i, stat in enumerate(lists[min(lists)] if lists else []):
         having = sum(stat in names for names in lists.values())
         yield i, stat, min(lists), having, len(lists) - having
+
+
+def crawl_status(schedules, scores):
+    """Every linked or stored name, from rows of the two page tables."""
+    urls = unseen(game_urls({name: html for name, _, html in schedules}), {})
+    files = {name: html for name, _, html in scores if html}
+    for name in {*urls, *files}:
+        status = "to_fetch" if name not in files else "ignored"
+        if name in files and name.endswith("html"):
+            status = reason_of(name, files[name]) or "parsed"
+        home = list(game_rows(name, files[name]))[1] if status == "parsed" else {}
+        yield {
+            "file_name": name,
+            "url": min(urls.get(name, [None])),
+            "status": status,
+            **{column: home.get(column) for column in ("season", "game_date")},
+            **{f"{column}_home": home.get(column) for column in ("team", "total")},
+            **{f"{column}_away": home.get(f"{column}_opp") for column in ("team", "total")},
+        }

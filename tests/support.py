@@ -1,6 +1,8 @@
 """Reading, writing and comparing small tables."""
 
 import math
+import os
+import time
 import uuid
 from pathlib import Path
 
@@ -18,16 +20,31 @@ def read_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def deliver(data_dir, table, rows, schema=None):
+def deliver(data_dir, table, rows, schema=None, years_old=0):
     """Adds one file of rows, given as dicts or tuples, to an input table."""
     fields = to_arrow_schema(StructType.fromDDL(schema or INPUT_SCHEMAS[table]))
     rows = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
-    folder = Path(data_dir, f"{table}.parquet")
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, fields), folder / f"{uuid.uuid4().hex}.parquet")
+    path = Path(data_dir, f"{table}.parquet", f"{uuid.uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, fields), path)
+    _date_back(path, years_old)
     return str(data_dir)
 
 
+def deliver_files(folder, pages, years_old=0):
+    """Adds rows of a page table to a folder as loose files. An empty page makes none."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, _, html in pages:
+        if html:
+            Path(folder, name).write_bytes(html.encode())
+            _date_back(Path(folder, name), years_old)
+
+
+def _date_back(path, years):
+    moment = time.time() - years * 365 * 86_400
+    os.utime(path, (moment, moment))
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a folder, as dicts."""
     with duckdb.connect() as database:

@@ -216,9 +216,8 @@ def test_expressions_agree_with_an_element_tree(spark, pages):
         } == dom.grids(page)
 
 
-REFERENCES = st.lists(
-    st.sampled_from("& & &# &#x &#X ; ; amp lt not in plus 0 13 128 233 d800 1F3C0 110000 é =".split())
-).map("".join)
+PARTS = "& & &# &#x &#X ; ; amp lt not in plus 0 13 128 233 d800 1F3C0 110000 é =".split()
+REFERENCES = st.lists(st.sampled_from(PARTS)).map("".join)
 
 
 @REPEATABLE

@@ -24,9 +24,8 @@ def written(spark, folder, name):
     return Table(spark, f"{folder}/{name}").read()
 
 
-def csv_files(spark, folder):
-    [export] = Table(spark, f"{folder}/games_csv").folders()
-    for path in Path(export).glob("*.csv"):
+def csv_files(folder):
+    for path in Path(folder, "games_csv").rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             yield list(csv.reader(file))
 
@@ -69,7 +68,7 @@ def test_parsing_without_a_stat_list_follows_the_first_good_page(spark, tmp_path
     assert_rows(
         written(spark, tmp_path / "out", "rejects"), [(stored[1][0], "no_season", stored[1][2])]
     )
-    assert sum(len(lines) - 1 for lines in csv_files(spark, tmp_path / "out")) == 2
+    assert sum(len(lines) - 1 for lines in csv_files(tmp_path / "out")) == 2
 
 
 def test_left_out_games_are_written_with_their_reason(spark, odd_dir, tmp_path):
@@ -90,7 +89,7 @@ def test_csv_export_layout_and_replacement(spark, odd_dir, tmp_path):
     result = exports.write_games_csv(spark, deliver(tmp_path, "team_games", rows), str(tmp_path))
     assert_rows(result.select("row_index", "team"), enumerate(codes))
     lines = [
-        dict(zip(header, line)) for header, *rest in csv_files(spark, tmp_path) for line in rest
+        dict(zip(header, line)) for header, *rest in csv_files(tmp_path) for line in rest
     ]
     first = min(lines, key=lambda line: line[""])
     assert list(first) == ["", *read_team_games(spark, odd_dir).columns[:-1]]
@@ -99,6 +98,17 @@ def test_csv_export_layout_and_replacement(spark, odd_dir, tmp_path):
     ) == ("", "2020-01-01", "True", 5)
 
 
+def test_any_reader_sees_only_the_latest_export_and_it_loads_again(spark, odd_dir, tmp_path):
+    out_dir, rows = f"{tmp_path}/out", made_up.streak("A", "WLWLW")
+    exports.write_games_csv(spark, odd_dir, out_dir)
+    five_rows = deliver(tmp_path, "team_games", rows)
+    exported = rows_of(exports.write_games_csv(spark, five_rows, out_dir))
+    assert spark.read.csv(f"{out_dir}/games_csv", header=True).count() == 5
+    loaded = exports.read_games_csv(spark, out_dir, out_dir)
+    assert_rows(loaded.drop("file_name", "line_no"), exported)
+    assert_rows(written(spark, out_dir, "quarantine"), [])
+
+
 def test_invalid_lines_are_quarantined(spark, odd_dir, tmp_path):
     exports.read_games_csv(spark, odd_dir, str(tmp_path))
     reasons = ["no_team", "bad_date", "bad_result", "bad_season", "wrong_field_count", "bad_home"]

@@ -14,6 +14,7 @@ from tests.support import assert_rows, deliver, run_sql
 
 NEED_SEASONS = {
     "last_game_model",
+    "backtest_from_csv",
     "matchup_model",
     "matchup_model_leak_free",
     "season_backtest",
@@ -32,6 +33,8 @@ def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table, schema in (INPUT_SCHEMAS | made_up.OTHER_SCHEMAS).items():
         deliver(folder, table, [], schema)
+    for loose_files in ("standings", "scores"):
+        (folder / loose_files).mkdir()
     return str(folder)
 
 

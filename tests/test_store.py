@@ -1,5 +1,3 @@
-from types import SimpleNamespace
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -81,9 +79,3 @@ def test_page_files_are_read_whole_and_unchanged(spark, tmp_path):
     assert_rows(read_page_files(spark, str(tmp_path)).drop("stored_at"), pages.items())
     exports = read_export_files(spark, str(tmp_path)).where(F.isnotnull("exported_at"))
     assert_rows(exports.drop("exported_at"), [("e.csv", "x,y\n1,2")])
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,11 +1,14 @@
 """Streams end at the batch result, however their input arrives and wherever they are stopped."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from courtcast.sources.folders import shared_folder
 from courtcast.sources.store import Table
-from courtcast.sources.tables import FILES_PER_BATCH_SETTING
-from courtcast.streaming import games, games_sql, models, pages
+from courtcast.sources.tables import FILES_PER_BATCH_SETTING, read_team_games
+from courtcast.streaming import games, games_sql, models, pages, runs
 from tests import made_up
 from tests.cases import name_of
 from tests.naive import crawl as naive_crawl
@@ -13,7 +16,7 @@ from tests.naive import exports as naive_exports
 from tests.naive import models as naive_models
 from tests.naive import pages as naive_pages
 from tests.naive.values import STATS, file_date
-from tests.support import assert_rows, deliver, read_rows, rows_of, run_sql
+from tests.support import assert_rows, deliver, deliver_files, read_rows, rows_of, run_sql
 
 
 def ingested_pages(data_dir):
@@ -76,7 +79,7 @@ def test_result_is_right_after_every_run(spark, tmp_path, configure, stop_once,
     assert_rows(job(*run), expected(run[1]))
 
     deliver(run[1], table, rows[1::3])
-    deliver(run[1], table, rows[2::3])
+    deliver(run[1], table, rows[2::3], years_old=30)
     stop_once(job, *run)
     assert_rows(job(*run), expected(run[1]))
 
@@ -115,7 +118,7 @@ def test_scoring_keeps_its_saved_model_and_scores_a_row_once(spark, tmp_path, st
     run = spark, deliver(tmp_path / "in", "team_games", rows), str(tmp_path / "out")
     expected = naive_models.stream_score_games(run[1])
     models.stream_score_games(*run)
-    deliver(run[1], "team_games", [*rows[:50], rows[0] | {"game_id": -7}])
+    deliver(run[1], "team_games", [*rows[:50], rows[0] | {"game_id": -7}], years_old=3)
     stop_once(models.stream_score_games, *run)
     [twin] = [
         r for r in expected if (r["game_id"], r["team"]) == (rows[0]["game_id"], rows[0]["team"])
@@ -129,7 +132,7 @@ def in_two_runs(spark, data_dir, tmp_path, stop_once, job, table):
     landing = deliver(tmp_path / "in", "box_pages", read_rows(data_dir, "box_pages"))
     run = spark, deliver(landing, table, rows[1::2]), str(tmp_path / "out")
     first = rows_of(job(*run))
-    deliver(landing, table, rows[::2])
+    deliver(landing, table, rows[::2], years_old=3)
     stop_once(job, *run)
     return first, rows_of(job(*run))
 
@@ -161,3 +164,37 @@ def test_a_game_is_handed_out_once(spark, request, tmp_path, stop_once, tables):
     assert sorted(row["file_name"] for row in final) == sorted(wanted)
     assert all(row["url"] in wanted[row["file_name"]] for row in final)
     assert first and all(row in final for row in first)
+
+
+def test_tables_are_compacted_and_scratch_is_released(spark, tmp_path, configure, monkeypatch):
+    configure(FILES_PER_BATCH_SETTING, "1")
+    monkeypatch.setattr(runs, "MAX_WRITES", 1)
+    scratch = set(Path(shared_folder(spark)).glob("*/scratch-*"))
+    rows, run = made_up.streak("AAA", "WLLWWLWL"), (spark, str(tmp_path), str(tmp_path / "out"))
+    for first in (0, 2):
+        deliver(tmp_path, "team_games", rows[first::4])
+        deliver(tmp_path, "team_games", rows[first + 1 :: 4] + rows[:1])
+        assert_rows(games.stream_next_result(*run), run_sql(tmp_path, games_sql.NEXT_RESULTS_SQL))
+        for name in ("seen", "labels"):
+            assert len(Table(spark, f"{run[2]}/stream_next_result/{name}").folders()) == 1
+    assert set(Path(shared_folder(spark)).glob("*/scratch-*")) == scratch
+
+
+def test_loose_folders_are_synced_over_several_runs(spark, tmp_path, stop_once):
+    run = spark, str(tmp_path), str(tmp_path / "out")
+    schedules, scores = made_up.schedule_pages(), made_up.box_pages()
+    deliver_files(tmp_path / "standings", schedules[:1])
+    deliver_files(tmp_path / "scores", scores[1::2])
+    expected = naive_pages.crawl_status(schedules[:1], scores[1::2])
+    assert_rows(pages.sync_crawl_folders(*run), expected)
+    deliver_files(tmp_path / "standings", schedules[1:], years_old=5)
+    deliver_files(tmp_path / "scores", scores[::2], years_old=5)
+    stop_once(pages.sync_crawl_folders, *run, after_writes=2)
+    expected = list(naive_pages.crawl_status(schedules, scores))
+    assert_rows(pages.sync_crawl_folders(*run), expected)
+
+    folder = f"{run[2]}/sync_crawl_folders"
+    to_fetch = [row for row in expected if row["status"] == "to_fetch"]
+    assert_rows(Table(spark, f"{folder}/to_fetch").read(), to_fetch)
+    parsed = [(row["file_name"],) for row in expected if row["status"] == "parsed"]
+    assert_rows(read_team_games(spark, folder).select("game_id"), parsed * 2)

@@ -23,7 +23,8 @@ def nested(text, depth):
 def test_tables_inside_cells_change_nothing(spark, tmp_path, depth):
     plain = made_up.box_score()
     deep = plain.replace(">Box<", f">{nested('Box', depth)}<")
-    in_cells = deep.replace(">20<", f">{nested('20', depth)}<").replace(">8<", f">{nested('8', depth)}<")
+    in_cells = deep.replace(">20<", f">{nested('20', depth)}<")
+    in_cells = in_cells.replace(">8<", f">{nested('8', depth)}<")
     flat_dir, deep_dir = stored(tmp_path / "flat", plain), stored(tmp_path / "deep", in_cells)
     assert_rows(pages.parse_games(spark, deep_dir).selectExpr(*POINTS), USUAL_POINTS)
     lines = [(NAME, 0, "AAA", 22, 2), (NAME, 1, "BBB", 25, 2)]
@@ -38,7 +39,8 @@ def test_a_span_of_1500_columns(spark, tmp_path):
     html = made_up.box_score().replace("<td>20<", "<td colspan=1500>20<", 1)
     data_dir = stored(tmp_path, html.replace("<td>18:00<", "<td colspan=1500>9<"))
     assert_rows(pages.page_line_scores(spark, data_dir).select("periods"), [(1501,), (2,)])
-    cells = pages.extract_table_cells(spark, data_dir).where("table_id = 'line_score' AND row_idx = 0")
+    cells = pages.extract_table_cells(spark, data_dir)
+    cells = cells.where("table_id = 'line_score' AND row_idx = 0")
     assert_rows(cells.select("col_idx", "cell_text"), enumerate(["AAA", *["20"] * 1500, "2", "22"]))
     player = pages.page_player_stats(spark, data_dir).where("player = 'a2'")
     assert_rows(player.select("col_idx", "stat_value"), enumerate([9.0] * 1500 + [8.0, -5.0], 1))
