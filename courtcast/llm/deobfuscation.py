@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from courtcast.llm.batches import Memo
 from courtcast.llm.frames import or_empty
 
+# The model tells apart a to z, any other Latin letter, any other letter, and the space. So however
+# large the corpus, all its n-grams fit into a table of at most 29 ** ORDER counts.
 ORDER = 4
-# The model keeps this many of the most frequent n-grams; rarer ones fall back on shorter contexts.
-MAX_GRAMS = 250_000
+_LETTER_CLASSES = {r"[^a-z \u00df-\u024f]": "#", r"[\u00df-\u024f]": "é"}
 
 # The letters that a digit, a symbol or a Cyrillic look-alike can stand for.
 SYMBOLS = {
@@ -50,15 +51,16 @@ _INVISIBLE = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
 _HAS_CHOICES = re.compile(r"(.)\1|[a-z][{0}]|[{0}][a-z]".format("".join(LOOK_ALIKES)))
 
 
-def count_grams(docs: DataFrame, max_grams: int = MAX_GRAMS) -> Broadcast:
+def count_grams(docs: DataFrame) -> Broadcast:
     """The character language model: counts of the n-grams in the words of every whole ``text``."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
     vocabulary = docs.select(F.explode(words).alias("word")).groupBy("word").count()
     padded = F.concat(F.lit(_WORD_START), "word", F.lit(" "))
+    for letters, symbol in _LETTER_CLASSES.items():
+        padded = F.regexp_replace(padded, letters, symbol)
     every_gram = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))."), 1))
     grams = vocabulary.select(every_gram.alias("gram"), "count").groupBy("gram").sum("count")
-    frequent = grams.orderBy(F.desc("sum(count)"), "gram").limit(max_grams)
-    return docs.sparkSession.sparkContext.broadcast(gram_tables(dict(frequent.collect())))
+    return docs.sparkSession.sparkContext.broadcast(gram_tables(dict(grams.collect())))
 
 
 def gram_tables(counts: dict[str, int]) -> tuple[Counter, Counter, Counter]:
@@ -99,7 +101,9 @@ class Restorer:
 
 def _gram_cost(grams: Counter, totals: Counter, successors: Counter, gram: str) -> float:
     """Minus the log probability of an n-gram's last character, with Witten-Bell smoothing."""
-    probability = 1 / 256
+    for letters, symbol in _LETTER_CLASSES.items():
+        gram = re.sub(letters, symbol, gram)
+    probability = 1 / 29
     for start in reversed(range(ORDER)):
         context = gram[start:-1]
         if kinds := successors[context]:
