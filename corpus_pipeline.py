@@ -39,9 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count ``n_chars`` again. Every row stays; a null text stays null."""
-    redacted = pii.redact_personal_data(docs.select(*COLUMNS))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask personal data, and count ``n_chars`` again where that changes the text.
+
+    Every row stays, and a null text stays null.
+    """
+    redacted = pii.redact_personal_data(docs.select(*COLUMNS, F.col("text").alias("original")))
+    n_chars = F.expr("if(text <=> original, n_chars, length(text))")
+    return redacted.withColumn("n_chars", n_chars).drop("original")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
