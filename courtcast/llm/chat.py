@@ -55,7 +55,8 @@ def rotate_perspectives(
 
     Turns run by number, null first, and ties by speaker and text. Repeated rows count once. A null
     text is empty, a null or blank speaker is ``unknown``, and rows without ``conv_id`` form one
-    conversation. A turn is never cut, however long.
+    conversation. A turn is never cut, however long. Other columns are ignored, and an empty
+    table gives no rows.
     """
     name = F.trim(F.regexp_replace(template.defuse(F.col(speaker)), r"\s+", " "))
     turns = turns.select(

@@ -54,7 +54,8 @@ def mix_sources(
 
     A source of weight 0, or without one where there is none for ``OTHERS``, gets null slots and is
     not in the mix. A weight for a source without documents is ignored. Equal deadlines go to the
-    source that sorts first. Repeated rows count once; a null id is an id like any other.
+    source that sorts first. Repeated rows count once; a null id is an id like any other. Texts
+    and other columns are not read, and an empty table gives no rows.
     """
     if any(weight < 0 or weight != int(weight) for weight in weights.values()):
         raise ValueError("weights must be whole numbers, 0 or more")

@@ -43,7 +43,8 @@ def pack_documents(
     ``length``, ``ids`` as little-endian unsigned 32-bit numbers, ``doc_tokens``, ``sequence_id``,
     ``offset`` in the sequence, and the document's ``curve_key``. Equal keys run by ``doc_id``. A
     null or empty text is ``end_id`` alone. Every row is packed, repeated or without id as it may
-    be, since a mixture may repeat documents on purpose.
+    be, since a mixture may repeat documents on purpose. A long text runs over as many sequences
+    as it needs, other columns are ignored, and an empty table gives no rows.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text(encoding="utf-8")

@@ -129,7 +129,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     """``doc_id`` and the :func:`personal_spans` of every row's whole ``text``, as ``spans``.
 
     Without a ``model``, one is fitted on ``docs``. A null or empty text has no spans. Rows are
-    handled one by one, so repeated rows and null ids come back as they are.
+    handled one by one, so repeated rows and null ids come back as they are, and an empty table
+    gives no rows. A text may have any length, and other columns are ignored. Spans that start
+    together run by end and then by kind.
     """
     spans = personal_spans(F.col("text"), model or fit_span_model(docs))
     return docs.select("doc_id", spans.alias("spans"))

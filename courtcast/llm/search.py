@@ -56,7 +56,8 @@ def top_k(
 
     Rows with a null id or vector take no part, and a null weight is 0. Of rows that repeat an id,
     the one whose terms and weights sort last counts. A score beyond 64 bits becomes the nearest
-    that fits.
+    that fits. An empty vector scores 0, other columns are ignored, and if either table is empty,
+    so is the result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

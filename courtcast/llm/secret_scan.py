@@ -121,7 +121,10 @@ def scan_secrets(
     """Every candidate in ``docs`` as ``doc_id``, ``start``, ``end``, ``score`` and ``is_secret``.
 
     The values themselves are left out, so that the result is safe to share. A score equal to the
-    threshold is a secret. Without a model no candidate can be cleared, and each scores 1.
+    threshold is a secret. Without a model no candidate can be cleared, and each scores 1. Rows
+    are scanned whole and one by one: a null or empty text has no candidate, a null path has no
+    words, and repeats and null ids come back as they are. Other columns are ignored, and an empty
+    table gives no rows.
     """
     candidates, place = find_candidates(docs, path), ("doc_id", "start", "end")
     if model is None:

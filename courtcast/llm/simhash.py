@@ -28,7 +28,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of each whole ``text``.
 
     Case, punctuation and word order do not matter. A null text, or one without words, gives 0. A
-    tied vote gives a 0 bit. Repeated rows count once; a null id is an id like any other.
+    tied vote gives a 0 bit. Repeated rows count once; a null id is an id like any other. A text
+    may have any length, other columns are ignored, and an empty table gives no rows.
     """
 
     def counted_uses(words: Column) -> Column:
