@@ -11,7 +11,7 @@ from courtcast.llm import mixing, packing, pii, toxicity
 from courtcast.llm.jaccard import JaccardJoin
 from courtcast.llm.queries import training_labels
 from courtcast.operators.joins import attach
-from courtcast.sources.folders import output_folder
+from courtcast.sources.folders import output_folder, scratch_scope
 from courtcast.sources.store import Table
 from courtcast.sources.tables import read_pages
 
@@ -82,5 +82,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     docs = read_pages(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = Table(spark, f"{folder}/{name}")
-        docs = result.read() if result.exists() else result.replace(stage(spark, docs, sf_dir))
+        if not result.exists():
+            with scratch_scope():
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
