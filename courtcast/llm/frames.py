@@ -10,6 +10,9 @@ from pyspark.sql.types import ArrayType, StructType
 from courtcast.operators.joins import attach
 from courtcast.sources.folders import materialize
 
+# At some 60 bytes a row, this many take little of any executor's memory.
+MAX_BROADCAST_ROWS = 1_000_000
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,6 +49,14 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and broadcast it within ``MAX_BROADCAST_ROWS``.
+
+    That spares the wide side of a join its shuffle. A larger table is joined in the usual way.
+    """
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

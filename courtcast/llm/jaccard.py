@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from courtcast.llm.batches import list_parts
 from courtcast.llm.components import connected_components
-from courtcast.llm.frames import settle, texts_of
+from courtcast.llm.frames import broadcast_if_small, settle, texts_of
 from courtcast.llm.rtree import bulk_load, count_vectors, join_trees, reaches
 from courtcast.llm.shingles import route_to_cells, screen
 from courtcast.operators.joins import attach
@@ -107,7 +107,7 @@ class JaccardJoin:
         own = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_closed))
         n_met = F.when(is_open, n_open + n_closed).otherwise(n_open)
         placed = members.select("cell", "class_id", "label", own.alias("own"), n_met.alias("n_met"))
-        copies = placed.join(self._sets, "class_id")
+        copies = self._sets.join(broadcast_if_small(settle(placed)), "class_id")
         copies = copies.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         tile = F.struct("cell", F.least("own", "met"), F.greatest("own", "met")).alias("tile")
         tiles = copies.select(tile, "own", "class_id", "label", "shingles").groupBy("tile")
@@ -146,7 +146,7 @@ def _verified(
     """A tile's similar pairs of rows with different ``labels``, which may change meanwhile."""
 
     def is_needed(rows: np.ndarray, others: np.ndarray) -> bool:
-        return (labels[rows] != labels[others[0]]).any() or (labels[others] != labels[rows[0]]).any()
+        return any((labels[side] != labels[rows[0]]).any() for side in (others, rows))
 
     sets, slices = list_parts(tile["shingles"]), tile["own"].to_numpy()
     points = count_vectors(sets)

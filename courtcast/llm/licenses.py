@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.arrays import bind
-from courtcast.llm.frames import constant_table, settle, texts_of
+from courtcast.llm.frames import broadcast_if_small, constant_table, settle, texts_of
 from courtcast.llm.license_texts import known_wordings
 
 # Spellings that the guidelines hold equivalent, without spaces and hyphens. Stems stand for all
@@ -39,8 +39,6 @@ SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-# A catalogue of up to this many wordings, at about 100 bytes each, is broadcast.
-MAX_BROADCAST_WORDINGS = 500_000
 
 # What may open a line before its words: indentation and comment markers.
 _LINE_START = r"(?m)^[^\p{L}\p{N}\n(©]*+"
@@ -82,9 +80,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         catalogue = constant_table(docs.sparkSession, known_wordings(), schema)
     known = catalogue.select("license", canonical_lines(F.col("text")).alias("lines")).dropna()
     known = known.where(F.col("lines").rlike(r"[^\n]"))
-    known = settle(known.select("license", canonical_digest(F.col("lines")).alias("key")).distinct())
-    if known.count() <= MAX_BROADCAST_WORDINGS:
-        known = F.broadcast(known)
+    known = known.select("license", canonical_digest(F.col("lines")).alias("key")).distinct()
+    known = broadcast_if_small(settle(known))
 
     keyed = texts_of(docs).withColumn("version", F.xxhash64("text"))
     by_size = F.posexplode(bind(canonical_lines(F.col("text")), _units)).alias("size", "units")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.llm.batches import list_array, portions, scrambled, split_words
-from courtcast.llm.frames import settle
+from courtcast.llm.frames import broadcast_if_small, settle
 from courtcast.operators.joins import attach, one_per_key
 from courtcast.sources.folders import scratch_scope
 
@@ -78,7 +78,7 @@ def screen(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame
         members = attach(suspects, classes, ["digest"])
         members = members.unionByName(loners.withColumn("class_id", F.col("doc_id")))
 
-        wanted = texts.withColumnRenamed("doc_id", "class_id").join(classes, "class_id")
+        wanted = texts.toDF("class_id", "text").join(broadcast_if_small(classes), "class_id")
         sets = one_per_key(wanted.mapInArrow(partial(_whole_sets, width), _SETS), ["class_id"])
         return keep(settle(members.drop("digest"))), keep(settle(sets))
 
