@@ -36,7 +36,9 @@ class JaccardJoin:
     ``docs`` has ``doc_id`` and ``text``. Documents with equal sets form a class, named for its
     smallest id; ``classes`` lists ``doc_id``, ``n_shingles`` and ``class_id``. A null text, or one
     without words, has an empty set and is linked with nothing. Rows without an id take no part.
-    Of rows that repeat an id, one with the most shingles counts.
+    Of rows that repeat an id, one with the most shingles counts. A similarity exactly at the
+    threshold links. A text may have any length, other columns are ignored, and an empty table
+    gives no rows.
     """
 
     def __init__(
@@ -49,7 +51,7 @@ class JaccardJoin:
         texts = texts_of(docs).dropna(subset="doc_id")
         self.classes, self._sets = screen(texts, width, self._threshold)
         self._members = route_to_cells(self._sets, self._threshold).withColumns(
-            {"label": F.col("class_id"), "is_open": F.lit(True)}
+            {"label": F.col("class_id"), "is_open": F.col("leads")}
         )
 
     def pairs(self) -> DataFrame:
@@ -76,9 +78,9 @@ class JaccardJoin:
             cells = self._members.groupBy("cell").agg(self._slices(F.lit(True)).alias("n_slices"))
             members = settle(attach(self._members, cells, ["cell"]))
             roots = connected_components(self._merges(_dealt_twice(members)))
-            crowded = members.where("n_slices > 1").select("cell", "class_id", "size")
+            crowded = members.where("n_slices > 1").select("cell", "class_id", "size", "leads")
             if not crowded.isEmpty():
-                late_merges = self._merges(_outside_main_component(crowded, roots))
+                late_merges = self._merges(_still_open(crowded, roots))
                 roots = connected_components(roots.union(late_merges))
             return _with_root(self.classes, keep(roots), "component_id")
 
@@ -127,12 +129,21 @@ def _dealt_twice(members: DataFrame) -> DataFrame:
     return dealt.withColumn("cell", F.struct("cell", "deal", hand.alias("hand")))
 
 
-def _outside_main_component(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Label members with their components, and open those outside their cell's largest one."""
+def _still_open(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Label members with their components, and open as few of them as will do.
+
+    A link that is still missing has an end that leads, and an end outside the cell's largest
+    component. So either kind may be the open one, whichever is fewer.
+    """
     labelled = settle(_with_root(members, roots, "label"))
-    sizes = labelled.groupBy("cell", "label").count()
-    main = sizes.groupBy("cell").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    return settle(attach(labelled, main, ["cell"]).withColumn("is_open", F.expr("label != main")))
+    counts = F.count("*").alias("n"), F.count_if("leads").alias("n_leading")
+    cells = labelled.groupBy("cell", "label").agg(*counts).groupBy("cell")
+    cells = cells.agg(
+        F.expr("max_by(label, (n, label)) AS main"),
+        F.expr("sum(n_leading) < sum(n) - max(n) AS has_few_leading"),
+    )
+    is_open = F.expr("if(has_few_leading, leads, label != main)")
+    return settle(attach(labelled, cells, ["cell"]).withColumn("is_open", is_open))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:

@@ -73,7 +73,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     ``text``, ``paragraph`` or ``line``, or null.
 
     A null text is empty, and a text without words matches nothing. A wording that several
-    licences share gives them all. Repeated rows count once; a null id is an id like any other.
+    licences share gives them all. Repeated rows count once; a null id is an id like any other. A
+    text may have any length, other columns are ignored, and an empty table gives no rows.
     """
     if catalogue is None:
         schema = "license string, text string"

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.llm.batches import list_array, portions, scrambled, split_words
@@ -89,6 +89,9 @@ def route_to_cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Shingles are ordered from rare to common, so that boilerplate comes last and routes nothing.
     A shingle's cell is the smallest class that has it, and a set goes to the cells of its first
     shingles. The many shingles that near copies share thus lead to only a few cells.
+
+    In that cell, the smaller of the two also ``leads``: it could meet a set of its own size there.
+    So pages that are mostly one template, but not enough to be alike, need not be compared.
     """
     postings = sets.select("class_id", "size", F.explode("shingles").alias("shingle"))
     with scratch_scope() as keep:
@@ -98,9 +101,14 @@ def route_to_cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
         runs = shared.groupBy("class_id", "size", "n_sets", "cell").count()
         common_first = Window.partitionBy("class_id").orderBy(F.desc("n_sets"), F.desc("cell"))
         runs = runs.withColumn("from_here", F.sum("count").over(common_first))
+        reach = runs.groupBy("cell", "class_id", "size").agg(F.max("from_here").alias("reach"))
+
+        def reaches(share: Fraction) -> Column:
+            return F.expr(f"reach * {share.denominator} >= size * {share.numerator}L")
+
         # The first shingle that two similar sets share has the whole overlap at or after it.
-        in_prefix = f"from_here * {threshold.denominator} >= size * {threshold.numerator}L"
-        return keep(settle(runs.where(in_prefix).select("cell", "class_id", "size").distinct()))
+        members = reach.withColumn("leads", reaches(2 * threshold / (1 + threshold)))
+        return keep(settle(members.where(reaches(threshold)).drop("reach")))
 
 
 def _heads(

@@ -58,6 +58,16 @@ def test_links_and_components_equal_brute_force(spark, width, threshold, slice_s
     assert_rows(join.link_counts(), [(doc_id, degrees[doc_id]) for doc_id in docs])
 
 
+def test_pages_of_one_template_meet_only_those_that_could_match(spark):
+    template = prose(0, 89)
+    docs = {doc_id: f"{template} {prose(doc_id, 15)}" for doc_id in range(1, 120)}
+    docs |= {200: f"{template} {prose(200, 9)}", 201: f"{template} {prose(201, 9)}"}
+    join = JaccardJoin(table(spark, docs.items()), slice_sets=8)
+    assert_rows(join._members.where("leads").select("class_id"), [(200,), (201,)])
+    roots = join.components().select("doc_id", "component_id")
+    assert_rows(roots, [(doc_id, min(doc_id, 200)) for doc_id in docs])
+
+
 def test_the_sample_documents(spark, data_dir):
     sets = {row["doc_id"]: shingles(row["text"]) for row in read_rows(data_dir, "documents")}
     found = queries.near_duplicate_groups(spark, data_dir).drop("class_id")
