@@ -21,7 +21,6 @@ from courtcast.llm.deobfuscation import Restorer, count_grams, restored
 from courtcast.llm.frames import or_empty, settle, texts_of
 from courtcast.llm.logistic import Feature, fit_logistic, sigmoid
 from courtcast.sources.folders import scratch_scope
-from courtcast.sources.tables import deal_out
 
 THRESHOLD = 0.5
 # Passages are this long and overlap by half.
@@ -71,8 +70,8 @@ def fit_toxicity(
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with scratch_scope():
         texts = texts_of(docs).join(F.broadcast(settle(drawn)), "doc_id")
-        texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
-        texts = deal_out(texts, "text").distinct()
+        texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+        texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
         examples = settle(texts.select("toxic", restored("text", grams).alias("text")))
         purity = _choose_cues(examples, max_cues)
         return ToxicityModel(grams, *_weigh_cues(examples, purity))
@@ -125,7 +124,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     words = F.array_distinct(F.split("text", " "))
     cues = F.explode(F.array_distinct(F.flatten(F.transform(words, cues_of))))
     counts = examples.where("text != ''").select("toxic", cues.alias("cue")).groupBy("cue")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.count_if(F.expr("toxic = 0")).alias("clean"))
+    counts = counts.agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(1 - toxic) AS clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     lift = toxic / (clean + 1) * ((sizes[0] + 1) / max(1, sizes[1]))
     best = counts.where((toxic > 1) & (lift >= MIN_LIFT)).orderBy(-toxic * F.log(lift), "cue")
