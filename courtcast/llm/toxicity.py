@@ -80,7 +80,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, the ``restored`` text and its ``score`` for every row, repeated ones included.
 
-    A column that is not selected from the result is not computed.
+    A null text is empty, and equal texts score alike. A text may have any length, other columns
+    are ignored, and an empty table gives no rows. A result column that is not used is not computed.
     """
     text = restored("text", model.grams).alias("restored")
     return docs.select("doc_id", text, model.score("text").alias("score"))
