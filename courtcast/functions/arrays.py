@@ -1,7 +1,9 @@
 """Helpers for expressions over arrays."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression that ``build`` gives for the same constants, within one application.
+
+    A large expression takes thousands of calls to the JVM, which each micro-batch would repeat.
+    """
+    remembered = lru_cache(maxsize=16)(lambda _, *constants: build(*constants))
+    return wraps(build)(lambda *constants: remembered(SparkContext.getOrCreate(), *constants))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it.
 

@@ -99,17 +99,21 @@ def _from_first_descendant(source: Column, outer: Column, inner: Column) -> Colu
     opens_inner = F.format_string(rf"{FLAGS}\A<%s", _start_tag(inner))
 
     def search(pieces: Column) -> Column:
-        def outer_end(piece: Column, end: Column) -> Column:
-            return F.when(F.rlike(piece, opens_outer), F.coalesce(end, F.size(pieces))).otherwise(0)
+        def matches(pattern: Column) -> Column:
+            # Unlike rlike, this compiles a pattern that is no constant only when it changes.
+            return F.transform(pieces, lambda piece: F.regexp_instr(piece, pattern) > 0)
+
+        def outer_end(is_outer: Column, end: Column) -> Column:
+            return F.when(is_outer, F.coalesce(end, F.size(pieces))).otherwise(0)
 
         def from_first_inside(reached: Column) -> Column:
-            def place_if_found(piece: Column, i: Column) -> Column:
-                return F.when((F.get(reached, i - 1) > i) & F.rlike(piece, opens_inner), i + 1)
+            def place_if_found(is_inner: Column, i: Column) -> Column:
+                return F.when(is_inner & (F.get(reached, i - 1) > i), i + 1)
 
-            first = F.array_min(F.transform(pieces, place_if_found))
+            first = F.array_min(F.transform(bind(opens_inner, matches), place_if_found))
             return F.array_join(F.slice(pieces, first, F.size(pieces)), "")
 
-        outer_ends = F.zip_with(pieces, _own_end_tags(pieces), outer_end)
+        outer_ends = F.zip_with(bind(opens_outer, matches), _own_end_tags(pieces), outer_end)
         return bind(running(outer_ends, F.greatest), from_first_inside)
 
     before_inner = F.format_string(rf"{FLAGS}\A(<{TAG}%s)<", _until_step(inner))

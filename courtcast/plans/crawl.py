@@ -70,7 +70,7 @@ def collect_pages(
     Returns all files added to ``out_dir``, by this run or an earlier one.
     """
     store = page_store(spark, out_dir)
-    fetches, selector = read_pages(spark, data_dir, "page_fetches"), F.col("selector")
+    fetches = read_pages(spark, data_dir, "page_fetches")
 
     def stored(folder: str, read: Callable[..., DataFrame] = read_table) -> DataFrame:
         earlier = read(spark, data_dir, _FOLDER_TABLES[folder]).select("file_name", "html")
@@ -80,14 +80,13 @@ def collect_pages(
     def add(folder: str, pages: DataFrame) -> None:
         store.append(pages.withColumn("folder", F.lit(folder)).select(*_STORE_COLUMNS))
 
-    seeds = season_seeds(spark, data_dir, site)
-    menus = links.fetched(seeds, _index_fetches(fetches, site), selector)
+    menus = links.fetched(season_seeds(spark, data_dir, site), _index_fetches(fetches, site))
     schedules = links.unseen_schedules(menus, stored(SCHEDULE_FOLDER), site)
     on_schedule_host = fetches.where(F.col("url").startswith(site.schedule_host))
-    add(SCHEDULE_FOLDER, links.fetched(schedules, on_schedule_host, selector))
+    add(SCHEDULE_FOLDER, links.fetched(schedules, on_schedule_host))
 
     games = links.unseen_games(stored(SCHEDULE_FOLDER, read_pages), stored(BOX_SCORE_FOLDER), site)
-    add(BOX_SCORE_FOLDER, links.fetched(games, fetches.where(is_game_link("url")), selector))
+    add(BOX_SCORE_FOLDER, links.fetched(games, fetches.where(is_game_link("url"))))
     return store.read().where("fetch_id IS NOT NULL").selectExpr("* EXCEPT (html)", _N_CHARS)
 
 
@@ -104,7 +103,7 @@ def store_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     fetches = fetches.where("folder IS NOT NULL").withColumn("file_name", last_segment("url"))
     store = page_store(spark, out_dir)
     taken = stored.select(*store.key).unionByName(store.read().select(*store.key))
-    new = links.first_fetches(fetches, taken, F.col("selector")).select(*_STORE_COLUMNS)
+    new = links.first_fetches(fetches, taken).select(*_STORE_COLUMNS)
     if store.exists():
         # Compare names first, so that pages which are in the store already are never shuffled.
         lacking = stored.select(*store.key).join(store.read(), store.key, "left_anti")
@@ -116,8 +115,7 @@ def store_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def extract_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the element that was asked for out of every fetched page."""
     fetches = read_pages(spark, data_dir, "page_fetches").dropDuplicates(["fetch_id"])
-    fragment = inner_html("html", F.col("selector"))
-    return fetches.select("fetch_id", "url", "selector", fragment.alias("fragment"))
+    return fetches.select("fetch_id", "url", "selector", links.wanted_element().alias("fragment"))
 
 
 def extract_links(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from courtcast.functions.arrays import bind
+from courtcast.functions.arrays import bind, built_once
 from courtcast.functions.entities import decode_entities
 from courtcast.functions.html import hrefs, inner_html, visible_text
 from courtcast.functions.html_tables import (
@@ -19,6 +19,7 @@ from courtcast.functions.html_tables import (
     tables_by_id,
     without_decoration_rows,
 )
+from courtcast.operators.links import wanted_element
 from courtcast.sources.tables import small_table
 from tests.naive import dom
 from tests.support import assert_rows, check_cases, evaluate
@@ -193,22 +194,20 @@ def test_fragments_agree_with_an_element_tree(spark, pages):
     selectors = ["#a", "#t .b", "div .b", "p.b"]
     cases = [(page, selector) for page in pages for selector in selectors]
     frame = small_table(spark, cases, "html string, selector string")
-    found = frame.withColumn("inside", inner_html("html", frame.selector))
+    found = frame.withColumn("inside", wanted_element())
     assert_rows(found, [(*case, dom.inner_html(*case)) for case in cases])
 
 
+@built_once
+def everything_in(html):
+    parts = {"links": hrefs(html), "stripped": without_decoration_rows(html), "grids": grids(html)}
+    return F.struct(*[column.alias(name) for name, column in parts.items()])
+
+
 @REPEATABLE
 @given(pages=PAGES)
 def test_expressions_agree_with_an_element_tree(spark, pages):
-    def read(html):
-        parts = {
-            "links": hrefs(html),
-            "stripped": without_decoration_rows(html),
-            "grids": grids(html),
-        }
-        return F.struct(*[column.alias(name) for name, column in parts.items()])
-
-    for page, found in zip(pages, evaluate(spark, read, pages)):
+    for page, found in zip(pages, evaluate(spark, lambda _: everything_in("text"), pages)):
         assert found["links"] == dom.hrefs(page)
         assert found["stripped"] == dom.strip_decoration(page)[1]
         assert {
