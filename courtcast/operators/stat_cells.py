@@ -14,6 +14,7 @@ from courtcast.functions.text import stat_name, to_integer, to_number, trimmed
 from courtcast.functions.urls import file_date, navigation_season
 from courtcast.operators.joins import attach
 from courtcast.schema import KINDS, ROW_KEY, UNSTABLE_STAT
+from courtcast.sources.tables import deal_out
 
 TABLE_KEY = (*ROW_KEY, "kind")
 CELL_KEY = (*TABLE_KEY, "row_idx", "stat")
@@ -37,7 +38,7 @@ def column_summaries(cells: DataFrame) -> DataFrame:
         *TABLE_KEY, "stat", "row_idx + 2147483648 AS end_row", "end_value", "double(NULL) AS best"
     )
     runs = _merge_runs(single_rows, range(RUN_BITS))
-    columns = _merge_runs(runs, range(RUN_BITS, 32)).repartition(*ROW_KEY)
+    columns = deal_out(_merge_runs(runs, range(RUN_BITS, 32)), *ROW_KEY)
     has_total = F.col("end_row") == F.max("end_row").over(Window.partitionBy(*TABLE_KEY))
     return columns.withColumn("has_total", has_total).selectExpr(
         *TABLE_KEY,

@@ -39,7 +39,8 @@ def schedule_frontier(
 ) -> DataFrame:
     """Write the schedules that season indexes link to and that are not stored yet."""
     fetches = _index_fetches(read_pages(spark, data_dir, "page_fetches"), site)
-    menus = links.fetched(season_seeds(spark, data_dir, site), fetches, links.MENU_SELECTOR)
+    usable = links.usable_fetches(fetches, links.MENU_SELECTOR)
+    menus = links.fetched(season_seeds(spark, data_dir, site), usable)
     frontier = links.unseen_schedules(menus, read_table(spark, data_dir, "schedule_pages"), site)
     table = Table(spark, f"{output_folder(spark, out_dir)}/schedule_frontier")
     return table.replace(frontier.drop("n_links"))
@@ -70,7 +71,7 @@ def collect_pages(
     Returns all files added to ``out_dir``, by this run or an earlier one.
     """
     store = page_store(spark, out_dir)
-    fetches = read_pages(spark, data_dir, "page_fetches")
+    fetches = links.usable_fetches(read_pages(spark, data_dir, "page_fetches"))
 
     def stored(folder: str, read: Callable[..., DataFrame] = read_table) -> DataFrame:
         earlier = read(spark, data_dir, _FOLDER_TABLES[folder]).select("file_name", "html")
@@ -83,10 +84,10 @@ def collect_pages(
     menus = links.fetched(season_seeds(spark, data_dir, site), _index_fetches(fetches, site))
     schedules = links.unseen_schedules(menus, stored(SCHEDULE_FOLDER), site)
     on_schedule_host = fetches.where(F.col("url").startswith(site.schedule_host))
-    add(SCHEDULE_FOLDER, links.fetched(schedules, on_schedule_host))
+    add(SCHEDULE_FOLDER, links.fetched(materialize(schedules), on_schedule_host))
 
     games = links.unseen_games(stored(SCHEDULE_FOLDER, read_pages), stored(BOX_SCORE_FOLDER), site)
-    add(BOX_SCORE_FOLDER, links.fetched(games, fetches.where(is_game_link("url"))))
+    add(BOX_SCORE_FOLDER, links.fetched(materialize(games), fetches.where(is_game_link("url"))))
     return store.read().where("fetch_id IS NOT NULL").selectExpr("* EXCEPT (html)", _N_CHARS)
 
 
