@@ -98,7 +98,7 @@ def personal_spans(text: Column, model: SpanModel, threshold: float = 0.5) -> Co
 
     Base spans are the valid mail addresses, IPv4 addresses, card numbers and international phone
     numbers, and always count. Any other candidate counts if a labeler votes for it, its score
-    reaches ``threshold``, and it does not lie within an earlier span.
+    reaches ``threshold``, and it does not lie within another span.
     """
 
     def judged(span: Column) -> Column:
@@ -112,6 +112,9 @@ def personal_spans(text: Column, model: SpanModel, threshold: float = 0.5) -> Co
 
         return bind(_votes(span), scored)
 
+    def widest_first(span: Column) -> Column:
+        return F.struct(span["start"], -span["end"], ~span["is_base"], span.alias("span"))
+
     def without_nested(spans: Column) -> Column:
         def outer(reached: Column) -> Column:
             return F.filter(
@@ -122,7 +125,8 @@ def personal_spans(text: Column, model: SpanModel, threshold: float = 0.5) -> Co
         return bind(running(spans["end"], F.greatest), outer)
 
     accepted = F.array_compact(F.transform(_candidates(or_empty(text)), judged))
-    return bind(F.sort_array(accepted), without_nested)
+    ordered = F.sort_array(F.transform(accepted, widest_first))["span"]
+    return F.sort_array(bind(ordered, without_nested))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:

@@ -127,17 +127,32 @@ class Finder(NamedTuple):
     is_plausible: Callable[[Column], Column] = _always
 
 
-CLUES = {"at": "@", "digit": "[0-9]", "spelt_at": r"[\[(]at[\])]", "capitals": r"\p{Ll} \p{Lu}"}
+CLUES = {
+    "at": "@",
+    "digit": "[0-9]",
+    "numbers": r"[0-9]\.?[ -][0-9]",
+    "spelt_at": r"[\[(]at[\])]",
+    "capitals": r"\p{Ll} \p{Lu}",
+}
 
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
 _MAILBOX = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _LEADS = _any_of(f"{_TITLES} the contact call ask hello hi thanks")
+_CARD = r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b"
 FINDERS = (
     Finder("email", rf"{_MAILBOX}@{_LABEL}(?:\.{_LABEL})++", "at", _always),
     Finder("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", "digit", _is_ip),
     Finder("card", "[0-9](?:[ -]?[0-9])++", "digit", _is_card, _has_digits(13, 19)),
     Finder("phone", r"\+[0-9][ ().0-9-]+[0-9]", "digit", _has_digits(9, 15), _has_digits(7, 17)),
+    # The two patterns above run on into a neighbouring number, such as a card's expiry date.
+    Finder(
+        "card",
+        rf"(?=[2-6])\b(?={_CARD_ISSUERS})(?:(?<=\d[ -]){_CARD}|{_CARD}(?=[ -]\d))",
+        "numbers",
+        is_plausible=_is_card,
+    ),
+    Finder("phone", r"\+\d(?:[ ().-]{0,2}\d){8,14}(?=\.? \d)", "numbers"),
     Finder(
         "email",
         rf"{_MAILBOX} ?[\[(]at[\])] ?{_LABEL}(?:(?:\.| ?[\[(]dot[\])] ?){_LABEL})++",

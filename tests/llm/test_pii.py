@@ -82,6 +82,23 @@ def test_labelers_add_spans_and_leave_look_alikes(spark):
     assert redacted(spark, [*masked, *harmless]) == [*masked.values(), *harmless]
 
 
+def test_a_neighbouring_number_hides_no_card_or_phone(spark):
+    masked = {
+        "Use 4111 1111 1111 1111 12/31 here": "Use [CARD] 12/31 here",
+        "From 192.0.2.71 5555555555554444 came": "From [IP] [CARD] came",
+        "Both 4111111111111111 5555555555554444": "Both [CARD] [CARD]",
+        "See +44 20 7946 0958 4111111111111111.": "See [PHONE] [CARD].",
+        "See +1 (202) 555-0142 192.0.2.71.": "See [PHONE] [IP].",
+    }
+    harmless = ["Counts: 12 4111111111111112 7", "Years 2019 2020 2021 2022 2023 2024"]
+    assert redacted(spark, [*masked, *harmless]) == [*masked.values(), *harmless]
+
+
+def test_the_start_of_a_base_span_is_no_second_span(spark):
+    [row] = rows_of(pii.find_personal_data(table(spark, [(1, "+33 1 99 00 12 34")])))
+    assert [(span["end"], span["is_base"]) for span in row["spans"]] == [(17, True)]
+
+
 def test_reliabilities_are_learnt_without_labels():
     rng, n = np.random.default_rng(0), 20_000
     truth = np.where(rng.random(n) < 0.3, 1, -1)
