@@ -25,26 +25,31 @@ from courtcast.llm.frames import or_empty
 ORDER = 4
 _LETTER_CLASSES = {r"[^a-z \u00df-\u024f]": "#", r"[\u00df-\u024f]": "é"}
 
-# The letters that a digit, a symbol or a Cyrillic look-alike can stand for.
+# The letters that a digit, a symbol, or a Cyrillic or Greek look-alike can stand for.
 SYMBOLS = {
     **dict(zip("023456789", "ozeasgtbg")),
     **dict(zip("@$€+(", "asetc")),
     **dict.fromkeys("1!|", "il"),
     "*": "aeiou",
 }
-LOOK_ALIKES = dict(zip("аеіорсѕух", "aeiopcsyx"))
+LOOK_ALIKES = dict(zip("аеіорсѕух", "aeiopcsyx")) | dict(zip("αεικνορτυ", "aeikvoptu"))
 
-# Channel costs in nats: of a disguised letter, an inserted mark, a word break within a run of
-# characters, a letter typed twice, and each letter of a longer stretch.
+# Channel costs in nats: of a disguised letter, a mark or a digit that stands for no letter, and a
+# letter typed twice. A disguise that runs through a word is a habit, and each use costs little.
 DISGUISE_COST = 1.5
-INSERTION_COST = 3.0
-BREAK_COST = 3.0
+STRAY_MARK_COST = 3.0
+STRAY_DIGIT_COST = 7.0
 DOUBLING_COST = 7.0
-STRETCH_COST = 0.2
+HABIT_COST = 0.2
 
 _WORD_START = " " * (ORDER - 1)
 _SYMBOL = re.escape("".join(SYMBOLS))
-_SPACED_OUT = re.compile(rf"\s([\w@$!|](?: [\w@$!|](?![\w@$])){{2,}}+)")
+_LONE = r"[\w@$!|](?![\w@$])"
+# Three or more lone characters with the same gap between them.
+_SPACED_OUT = re.compile(
+    rf"""[\s"'(\[“«]({_LONE}(\s[-.*/]\s|[-.,*]?\s{{1,4}}){_LONE}(?:\2{_LONE})++)"""
+)
+_DOUBLED = re.compile(r"(.)\1")
 _CORE = re.compile(rf"[\w{_SYMBOL}](?:.*[\w@$])?")
 # The soft hyphen and the characters of zero width.
 _INVISIBLE = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
@@ -95,7 +100,7 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The likeliest plain reading of a whole text: lower-case words parted by spaces."""
-        joined = _SPACED_OUT.sub(lambda run: " " + run[1].replace(" ", "_"), " " + text.lower())
+        joined = _SPACED_OUT.sub(lambda run: " " + run[1].replace(run[2], "_"), " " + text.lower())
         return " ".join(filter(None, map(self._words.__getitem__, joined.split())))
 
 
@@ -123,13 +128,22 @@ def _restore_word(costs: Memo, word: str) -> str:
 
 def _lattice(word: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for (a letter, a space or nothing) and at what cost."""
+    is_doubled_throughout = len(_DOUBLED.findall(word)) > max(2, len(word) / 3)
     for i, char in enumerate(word):
-        readings = [(char, 0.0)] if char.isalpha() else [(" ", BREAK_COST), ("", INSERTION_COST)]
+        if char.isalpha():
+            readings = [(char, 0.0)]
+        elif char.isdigit():
+            readings = [(" ", STRAY_DIGIT_COST), ("", STRAY_DIGIT_COST)]
+        else:
+            is_spacer = char in (word[max(0, i - 2) : max(0, i - 1)], word[i + 2 : i + 3])
+            # A spaced-out run may have taken in the article before it.
+            cost = HABIT_COST if is_spacer and (i, word[0]) != (1, "a") else STRAY_MARK_COST
+            readings = [(" ", STRAY_MARK_COST), ("", cost)]
         for letter in SYMBOLS.get(char) or LOOK_ALIKES.get(char, ""):
             readings.append((letter, DISGUISE_COST))
         if i and word[i - 1] == char:
-            is_stretch = char * 3 in word[max(0, i - 2) : i + 2]
-            readings.append(("", STRETCH_COST if is_stretch else DOUBLING_COST))
+            is_habit = is_doubled_throughout or char * 3 in word[max(0, i - 2) : i + 2]
+            readings.append(("", HABIT_COST if is_habit else DOUBLING_COST))
         yield readings
     yield [(" ", 0.0)]
 

@@ -50,6 +50,19 @@ def test_disguises_are_undone_and_plain_text_is_not(model):
     assert {text: restorer.restore(text) for text in cases} == cases
 
 
+@pytest.mark.parametrize("gap", [" ", "  ", ". ", " - ", "\n", "\xa0", "*", "_"])
+def test_any_even_spacing_is_undone_also_in_quotes_and_brackets(model, gap):
+    restorer = deobfuscation.Restorer(model.grams.value)
+    for insult, frame in product(INSULTS, ["{}", '"{}"', "({})"]):
+        assert restorer.restore(f"you {frame.format(gap.join(insult))} see") == f"you {insult} see"
+
+
+def test_doubled_letters_and_greek_look_alikes_are_undone(model):
+    restorer = deobfuscation.Restorer(model.grams.value)
+    assert restorer.restore("lloosseerr ffooooll \u03b9d\u03b9\u03bft") == "loser fool idiot"
+    assert restorer.restore("καλημέρα κόσμε") == "καλημέρα κόσμε"
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     costs, rng = Memo(partial(deobfuscation._gram_cost, *model.grams.value)), random.Random(0)
 
