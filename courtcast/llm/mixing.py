@@ -27,13 +27,16 @@ def tempered_weights(
     """Weights that hold large sources back, in whole numbers that add up to at most ``parts``.
 
     A source with ``r`` times the mean number of documents gets ``r ** exponent`` times the mean.
-    Smaller sources keep their size, so none of them can cut the mix short. Those with less than
-    one part in ``parts`` of the documents are pooled as ``OTHERS``.
+    Smaller sources keep their size, rounded down to whole parts, so none of them can cut the mix
+    short. Those with less than one part in ``parts`` of the documents are pooled as ``OTHERS``. If
+    the pool is still below one part, the next smallest source joins it, so no weight is ever 0.
     """
     counts = settle(docs.groupBy("source").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
     sizes = dict(counts.dropna().where(F.col("count") * parts >= total).collect())
     if pooled := total - sum(sizes.values()):
+        if pooled * parts < total:
+            pooled += sizes.pop(min(sorted(sizes), key=sizes.get))
         sizes[OTHERS] = pooled
     ratios = {source: size * len(sizes) / total for source, size in sizes.items()}
     targets = {source: min(ratio, ratio**exponent) for source, ratio in ratios.items()}

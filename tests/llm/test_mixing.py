@@ -64,6 +64,14 @@ def test_tempering_trims_the_large_source_and_pools_the_tiny_ones(spark):
     assert 490 < kept["hot"] < 505
 
 
+def test_a_source_too_small_for_one_part_stays_in_the_mix(spark):
+    docs = corpus(spark, {"hot": 800, "a": 120, "b": 78, "rare": 1, None: 1})
+    weights = tempered_weights(docs, parts=100)
+    assert weights == {"hot": 72, "a": 16, OTHERS: 11}
+    kept = dict(mix_sources(docs, weights, 1).where("in_mix").groupBy("source").count().collect())
+    assert (kept["b"], kept["rare"], kept[None]) == (78, 1, 1)
+
+
 def test_nulls_repeats_and_sources_without_weight_or_documents(spark):
     docs = table(spark, [(None, "a"), (2, None), (3, "zero"), (4, "unnamed")] * 2, SCHEMA)
     weights = {"a": 1, "zero": 0, "absent": 5}
