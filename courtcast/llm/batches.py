@@ -34,7 +34,7 @@ class Memo(dict):
 class Words(NamedTuple):
     """The words of some texts: text ``i`` is ``distinct[codes[offsets[i] : offsets[i + 1]]]``."""
 
-    distinct: list[str]
+    distinct: pa.StringArray
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -55,11 +55,8 @@ def split_words(texts: pa.Array) -> Words:
     codes, offsets = encoded.indices.to_numpy(), parts.offsets.to_numpy()
     # White space at either end of a text leaves an empty part.
     empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-    return Words(
-        encoded.dictionary.to_numpy(zero_copy_only=False).tolist(),
-        np.delete(codes, empty),
-        offsets - np.searchsorted(empty, offsets),
-    )
+    offsets = offsets - np.searchsorted(empty, offsets)
+    return Words(encoded.dictionary, np.delete(codes, empty), offsets)
 
 
 def scrambled(numbers: np.ndarray) -> np.ndarray:

@@ -38,7 +38,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         return reduce(lambda so_far, words: scrambled(so_far + words), columns, 0).view(np.int64)
 
     distinct, codes, offsets = split_words(pc.ascii_lower(texts))
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, distinct)), np.uint64)
+    spellings = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
     words = np.append(words[codes], np.zeros(width, np.uint64))
     runs = hashed([words[i : i + len(codes)] for i in range(width)])
     sets = []

@@ -1,17 +1,18 @@
 """Token ids of whole texts, inside tasks."""
 
-import re
 import string
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from courtcast.llm.batches import Memo, split_words
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([!-&(-/:;?]*)")
+_MARKS = '!"#$%&()*+,-./:;?'
 _PROBE = "  The naïve ÉLAN, isn't it?!\n\n\tStraße 42b (x=1) e\u0301 東京 <|endoftext|> end. "
 
 
@@ -27,12 +28,13 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
-        self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
+        self.id_type = np.dtype(np.uint16 if self.n_ids <= 1 << 16 else np.uint32)
         self._model = tokenizer.model
-        self._words, self._stems = Memo(self._word_ids), Memo(self._model_ids)
+        self._stems, self._rests = Memo(self._stem_ids), Memo(self._text_ids)
         self.is_wordwise = bool(getattr(self._model, "end_of_word_suffix", None))
         if self.is_wordwise:
             self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
+            self._is_caseless = self._stem_ids(_LETTERS) == self._stem_ids(_LETTERS.lower())
             probe = pa.array([_PROBE])
             self.is_wordwise = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
 
@@ -46,31 +48,43 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        encoded = pa.array([self._words[word] for word in words.distinct], pa.binary())
+        stems, rests = _parted(words.distinct)
+        stems = pc.utf8_lower(stems) if self._is_caseless else stems
+        parts = _looked_up(stems, self._stems), _looked_up(rests, self._rests)
+        encoded = pc.binary_join_element_wise(*parts, b"")
         ids, word_offsets = self._unpack(encoded.take(words.codes))
         return ids, word_offsets[words.offsets]
 
-    def _word_ids(self, word: str) -> bytes:
+    def _stem_ids(self, stem: str) -> bytes:
         """Plain letters go straight to the model: preparing them would cost twice as much."""
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return self._stems[plain[1].translate(self._spelling)] + self._words[plain[2]]
-        return self._text_ids(word)
+        tokens = self._model.tokenize(stem.translate(self._spelling))
+        return self._pack([token.id for token in tokens])
 
     def _text_ids(self, text: str) -> bytes:
         return self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _model_ids(self, spelt: str) -> bytes:
-        return self._pack([token.id for token in self._model.tokenize(spelt)])
-
     def _as_model_sees(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         letter = normalizer.normalize_str(letter) if normalizer else letter
         return splitter.pre_tokenize_str(letter)[0][0] if splitter else letter
 
     def _pack(self, ids: Sequence[int]) -> bytes:
-        return np.array(ids, self.id_type).tobytes()
+        return array(self.id_type.char, ids).tobytes()
 
     def _unpack(self, packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         _, offsets, data = packed.buffers()
         offsets = np.frombuffer(offsets, np.int32, len(packed) + 1) // self.id_type.itemsize
         return np.frombuffer(data, self.id_type, offsets[-1]), offsets
+
+
+def _parted(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word as a stem of plain letters and its closing marks, or else as no stem and itself."""
+    stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.ascii_rtrim(marks, _MARKS), "")
+    return pc.if_else(is_plain, stems, ""), pc.if_else(is_plain, marks, words)
+
+
+def _looked_up(texts: pa.Array, memo: Memo) -> pa.BinaryArray:
+    encoded = texts.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(list(map(memo.__getitem__, distinct)), pa.binary()).take(encoded.indices)

@@ -48,7 +48,7 @@ def test_portions_keep_every_row_and_word(monkeypatch):
     found = []
     for batch in batches.portions([pa.record_batch({"text": texts})]):
         distinct, codes, offsets = batches.split_words(batch["text"])
-        found += [[distinct[code] for code in codes[a:b]] for a, b in pairwise(offsets)]
+        found += [distinct.take(codes[a:b]).to_pylist() for a, b in pairwise(offsets)]
     assert found == [[], ["a", "b"], ["c" * 30], [], ["a", "d\xa0e"], []]
 
 
