@@ -49,12 +49,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the schedule reaches before a source runs out, which trims the large sources.
+    """Trim the sources above the mean size to their tempered targets, and keep the others whole.
 
     Null sources are one source. Repeated rows share a place, and stay or go together.
     """
     docs = docs.select(*COLUMNS)
-    schedule = mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    schedule = mixing.mix_tempered(docs)
     surplus = schedule.where("NOT in_mix").select("doc_id", "source")
     return attach(docs, surplus, ["doc_id", "source"], "left_anti")
 

@@ -3,45 +3,79 @@
 After Baruah, Cohen, Plaxton and Varvel (1996). A source with share ``w`` has its block ``k``,
 counted from 0, released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Each
 slot goes to the released block with the earliest deadline. Every prefix of ``t`` slots then holds
-``w * t`` blocks of the source, give or take less than one. Everything runs in the JVM.
+``w * t`` blocks of the source, give or take less than one.
+
+Documents stay in the JVM. Only the order of the turns in one period is worked out in the calling
+process, from the weights alone, because each slot depends on the ones before it.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+import heapq
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.functions.arrays import bind
-from courtcast.llm.frames import constant_table, settle, with_total_before
+from courtcast.llm.frames import broadcast_if_small, constant_table, settle, with_total_before
+from courtcast.operators.joins import attach
 
 # The key of the weight that null sources, and all without a weight of their own, share.
 OTHERS = None
-# Bounds the sum of the weights, and with it every table that is broadcast here.
+# Bounds the sum of the weights given to ``mix_sources``, and so every table that it broadcasts.
 MAX_PERIOD = 10_000
+# A period is written out in pieces of this many slots, so that its length costs no memory.
+SLOTS_PER_WRITE = 250_000
+
+
+def tempered_targets(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Every ``source`` with its ``target`` number of documents, which holds large sources back.
+
+    A source with ``r`` times the mean number of documents gets ``r ** exponent`` times the mean,
+    to the nearest document. Smaller sources keep their size. Null is a source like any other, and
+    repeated rows count once.
+    """
+    sizes = settle(docs.select("doc_id", "source").distinct().groupBy("source").count())
+    size, mean = F.col("count"), sizes.agg(F.avg("count")).first()[0] or 1.0
+    target = F.least(size, F.round(mean * (size / mean) ** exponent).cast("bigint"))
+    return sizes.select("source", F.when(size > mean, target).otherwise(size).alias("target"))
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, parts: int = 1_000
-) -> dict[str | None, int]:
-    """Weights that hold large sources back, in whole numbers that add up to at most ``parts``.
+def mix_tempered(
+    docs: DataFrame, exponent: float = 0.5, block_size: int = 4, seed: int = 0
+) -> DataFrame:
+    """Interleave any number of sources, each at its own share from :func:`tempered_targets`.
 
-    A source with ``r`` times the mean number of documents gets ``r ** exponent`` times the mean.
-    Smaller sources keep their size, rounded down to whole parts, so none of them can cut the mix
-    short. Those with less than one part in ``parts`` of the documents are pooled as ``OTHERS``. If
-    the pool is still below one part, the next smallest source joins it, so no weight is ever 0.
+    Blocks and columns are those of :func:`mix_sources`. A source's weight is the number of blocks
+    that hold its target, and the mix is one period. So it has every document of a source at or
+    below the mean, and the target of a larger one, filled up to a whole block. Later blocks keep
+    the slots that they would get if all sources had more.
     """
-    counts = settle(docs.groupBy("source").count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    sizes = dict(counts.dropna().where(F.col("count") * parts >= total).collect())
-    if pooled := total - sum(sizes.values()):
-        if pooled * parts < total:
-            pooled += sizes.pop(min(sorted(sizes), key=sizes.get))
-        sizes[OTHERS] = pooled
-    ratios = {source: size * len(sizes) / total for source, size in sizes.items()}
-    targets = {source: min(ratio, ratio**exponent) for source, ratio in ratios.items()}
-    whole = math.fsum(targets.values())
-    return {source: int(round(parts * target / whole, 6)) for source, target in targets.items()}
+    if exponent < 0:
+        raise ValueError("exponent must be 0 or more")
+    spark = docs.sparkSession
+    rows = docs.select("doc_id", "source").distinct()
+    rows = settle(rows.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))))
+    n_blocks = F.expr(f"(target + {block_size - 1}) DIV {block_size}")
+    sources = tempered_targets(rows, exponent).select("source", n_blocks.alias("quota"))
+
+    # Sources of equal weight take turns in one lane. Each turn's window lies inside that of the
+    # block that it serves, so all deadlines hold, and n slots need fewer than sqrt(2 * n) lanes.
+    lanes = sorted(sources.groupBy("quota").count().collect())
+    quotas = [quota * members for quota, members in lanes]
+    period = max(1, sum(quotas))
+    lanes = [(lane, quota, members) for lane, (quota, members) in enumerate(lanes)]
+    lanes = constant_table(spark, lanes, "lane int, quota bigint, members bigint")
+    sources = with_total_before(sources, "member", F.lit(1), ["source"], by=["quota"])
+    sources = broadcast_if_small(settle(sources.join(F.broadcast(lanes), "quota")))
+
+    ranked = with_total_before(rows, "rank", F.lit(1), ["draw", "doc_id"], by=["source"])
+    ranked = ranked.withColumn("block", F.expr(f"rank DIV {block_size}"))
+    blocks = attach(ranked, sources, ["source"])
+    blocks = blocks.withColumn("turn", F.expr("block % quota * members + member"))
+    blocks = blocks.join(broadcast_if_small(_cycle(spark, quotas)), ["lane", "turn"])
+    slot = F.expr(f"block DIV quota * {period} + slot")
+    return _places(blocks.withColumn("slot", slot), block_size, period, end=period)
 
 
 def mix_sources(
@@ -73,7 +107,7 @@ def mix_sources(
     sizes = dict(rows.groupBy("lane").count().collect())
     quotas = [int(weights.get(name, 0)) if i in sizes else 0 for i, name in enumerate(names)]
     period = max(1, sum(quotas))
-    cycle = F.broadcast(settle(_cycle(spark, quotas)))
+    cycle = F.broadcast(_cycle(spark, quotas))
 
     def scheduled(blocks: DataFrame) -> DataFrame:
         """The schedule repeats after ``period`` slots, in which each lane gets its quota."""
@@ -87,8 +121,14 @@ def mix_sources(
     end = scheduled(first_missing).agg(F.min("slot")).first()[0] or 0
 
     ranked = with_total_before(rows, "rank", F.lit(1), ["draw", "doc_id", "source"], by=["lane"])
+    blocks = scheduled(ranked.withColumn("block", F.expr(f"rank DIV {block_size}")))
+    return _places(blocks, block_size, period, end)
+
+
+def _places(blocks: DataFrame, block_size: int, period: int, end: int) -> DataFrame:
+    """The result's columns, for a mix that stops before slot ``end``."""
     block, quota = F.col("block"), F.col("quota")
-    return scheduled(ranked.withColumn("block", F.expr(f"rank DIV {block_size}"))).select(
+    return blocks.select(
         "doc_id",
         "source",
         (F.zeroifnull(quota) / period).alias("share"),
@@ -103,29 +143,27 @@ def mix_sources(
 
 def _cycle(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
     """One period under earliest-deadline-first: the ``slot`` of each ``turn`` of each ``lane``."""
-    period, quota_of = sum(quotas), _longs(quotas)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def claim(block: Column, lane: Column) -> Column:
-            quota = quota_of[lane]
-            is_released = F.when(quota > 0, _release(block, quota, period) <= slot)
-            return F.when(is_released, F.array(_deadline(block, quota, period), lane))
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, lane: n + (lane == winner).cast("int"))
-            return _state(served, F.array_append(state["lanes"], winner))
-
-        return bind(F.array_min(F.transform(state["served"], claim))[1], serve)
-
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    lanes = F.aggregate(slots, _state(_longs([0] * len(quotas)), _longs([])), fill)["lanes"]
-    cycle = spark.range(1, numPartitions=1).select(F.posexplode(lanes).alias("slot", "lane"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1
-    return cycle.withColumn("turn", turn)
-
-
-def _state(served: Column, lanes: Column) -> Column:
-    return F.struct(served.alias("served"), lanes.alias("lanes"))
+    pieces = [constant_table(spark, [], "slot bigint, lane bigint, turn bigint")]
+    for turns in batched(_turns(quotas), SLOTS_PER_WRITE):
+        listed = F.inline(F.arrays_zip(*map(_longs, zip(*turns)))).alias("slot", "lane", "turn")
+        pieces.append(settle(spark.range(1, numPartitions=1).select(listed)))
+    # Uniting in pairs keeps the plan shallow.
+    while len(pieces) > 1:
+        pieces = [reduce(DataFrame.unionByName, pair) for pair in batched(pieces, 2)]
+    return pieces[0]
+
+
+def _turns(quotas: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """Each slot of a period, the lane that it serves, and how many turns that lane had before."""
+    period = sum(quotas)
+    waiting, released = [(0, lane, 0) for lane, quota in enumerate(quotas) if quota], []
+    for slot in range(period):
+        while waiting and waiting[0][0] <= slot:
+            _, lane, turn = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(turn + 1) * period // quotas[lane]), lane, turn))
+        _, lane, turn = heapq.heappop(released)
+        heapq.heappush(waiting, ((turn + 1) * period // quotas[lane], lane, turn + 1))
+        yield slot, lane, turn
 
 
 def _release(block: Column, quota: Column, period: int) -> Column:

@@ -77,8 +77,7 @@ def highest_inner_products(
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mix of the sources that holds the large ones back."""
-    docs = read_table(spark, data_dir, "documents")
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    return mixing.mix_tempered(read_table(spark, data_dir, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from math import ceil, floor
 
 import pytest
 
-from courtcast.llm.mixing import OTHERS, mix_sources, tempered_weights
+import corpus_pipeline
+from courtcast.llm import mixing
+from courtcast.llm.mixing import OTHERS, mix_sources, mix_tempered, tempered_targets
 from tests.llm.corpus import is_native, table
 from tests.support import assert_rows, rows_of
 
@@ -15,6 +17,10 @@ def corpus(spark, sizes):
     return table(spark, enumerate(Counter(sizes).elements()), SCHEMA)
 
 
+def sizes_of(docs):
+    return dict(docs.groupBy("source").count().collect())
+
+
 def slot_by_slot(shares, n_blocks):
     """Earliest deadline first among the released blocks, until one is missing."""
     done, slot = Counter(), 0
@@ -55,21 +61,42 @@ def test_the_order_depends_on_the_seed_and_not_on_partitioning(spark):
     assert any(row not in first for row in rows_of(mix_sources(docs, weights, seed=1)))
 
 
-def test_tempering_trims_the_large_source_and_pools_the_tiny_ones(spark):
-    docs = corpus(spark, {"hot": 900, "a": 60, "b": 30, "x": 4, "y": 3, None: 3})
-    weights = tempered_weights(docs, parts=100)
-    assert weights == {"hot": 82, "a": 10, "b": 5, OTHERS: 1}
-    kept = dict(mix_sources(docs, weights, 1).where("in_mix").groupBy("source").count().collect())
-    assert (kept["a"], kept["b"]) == (60, 30)
-    assert 490 < kept["hot"] < 505
+def test_tempering_trims_the_large_source_and_keeps_the_tiny_ones(spark):
+    sizes = {"hot": 900, "a": 60, "b": 30, "x": 4, "y": 3, None: 3}
+    docs, targets = corpus(spark, sizes), sizes | {"hot": round((900 * 1000 / 6) ** 0.5)}
+    assert dict(tempered_targets(docs.union(docs.where("source = 'a'"))).collect()) == targets
+    assert sizes_of(mix_tempered(docs, block_size=1).where("in_mix")) == targets
+
+
+def test_a_source_of_one_document_stays_in_the_mix(spark):
+    sizes = {"hot": 800, "a": 120, "b": 78, "rare": 1, None: 1}
+    schedule = mix_tempered(corpus(spark, sizes), block_size=1)
+    assert sizes_of(schedule.where("in_mix")) == sizes | {"hot": 400}
 
 
-def test_a_source_too_small_for_one_part_stays_in_the_mix(spark):
-    docs = corpus(spark, {"hot": 800, "a": 120, "b": 78, "rare": 1, None: 1})
-    weights = tempered_weights(docs, parts=100)
-    assert weights == {"hot": 72, "a": 16, OTHERS: 11}
-    kept = dict(mix_sources(docs, weights, 1).where("in_mix").groupBy("source").count().collect())
-    assert (kept["b"], kept["rare"], kept[None]) == (78, 1, 1)
+def test_a_hot_source_is_trimmed_beside_thousands_of_small_ones(spark):
+    sizes = {f"site{i}": 1 + i % 5 for i in range(3000)} | {"hot": 4500}
+    docs = corpus(spark, sizes).selectExpr("*", "'' AS text", "'en' AS lang", "0 AS n_chars")
+    # The mean is 4.5, so the target is 142 documents, or 36 blocks.
+    assert sizes_of(corpus_pipeline.mix_sources(spark, docs, "")) == sizes | {"hot": 144}
+
+
+def test_every_tempered_source_is_within_a_block_of_its_share(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS_PER_WRITE", 1500)
+    sizes = {f"site{i}": 1 + i % 23 for i in range(1200)} | {"hot": 5000, "warm": 700, None: 2}
+    schedule = mix_tempered(corpus(spark, sizes))
+    assert is_native(schedule)
+    rows, mean = rows_of(schedule), sum(sizes.values()) / len(sizes)
+    quotas = {source: ceil(min(n, round((n * mean) ** 0.5)) / 4) for source, n in sizes.items()}
+    period = sum(quotas.values())
+    assert sorted(row["doc_id"] for row in rows) == list(range(sum(sizes.values())))
+    assert len({(row["slot"], row["place"]) for row in rows}) == len(rows)
+    assert {row["slot"] for row in rows if row["in_mix"]} == set(range(period))
+    for row in rows:
+        share, block = Fraction(quotas[row["source"]], period), row["block"]
+        assert row["share"] == float(share)
+        assert floor(block / share) == row["release"] <= row["slot"]
+        assert row["slot"] < row["deadline"] == ceil((block + 1) / share)
 
 
 def test_nulls_repeats_and_sources_without_weight_or_documents(spark):
@@ -84,7 +111,8 @@ def test_nulls_repeats_and_sources_without_weight_or_documents(spark):
 
 def test_empty_table_and_bad_weights(spark):
     docs = corpus(spark, {})
-    assert_rows(mix_sources(docs, tempered_weights(docs)), [])
+    assert_rows(mix_sources(docs, {}), [])
+    assert_rows(mix_tempered(docs), [])
     for weight in (-1, 0.5, 10**6):
         with pytest.raises(ValueError):
             mix_sources(docs, {"a": weight})
