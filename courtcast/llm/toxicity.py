@@ -53,13 +53,11 @@ class ToxicityModel:
         return score(or_empty(text))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 1_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Count the character model over all ``docs``, and fit the classifier on labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. The classifier sees at most ``max_examples``
-    documents, drawn by a hash of their ids, and weighs at most ``max_cues`` cues. Null ids and
+    documents, drawn by a hash of their ids, and weighs every cue that they hold. Null ids and
     labels are ignored, a document labelled both ways is toxic, and equal texts count once. Without
     toxic examples nothing reaches the threshold.
     """
@@ -73,7 +71,7 @@ def fit_toxicity(
         texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
         texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
         examples = settle(texts.select("toxic", restored("text", grams).alias("text")))
-        purity = _choose_cues(examples, max_cues)
+        purity = _choose_cues(examples)
         return ToxicityModel(grams, *_weigh_cues(examples, purity))
 
 
@@ -114,8 +112,8 @@ class _Cues:
         return max(passages, key=self.weigh, default=Counter())
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
-    """The most telling cues, each with the smoothed share of toxic among the examples it is in."""
+def _choose_cues(examples: DataFrame) -> dict[str, float]:
+    """All cues, most telling first, each with the smoothed share of toxic among its examples."""
     sizes = Counter(dict(examples.groupBy("toxic").count().collect()))
 
     def cues_of(word: Column) -> Column:
@@ -129,7 +127,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     toxic, clean = F.col("toxic"), F.col("clean")
     lift = toxic / (clean + 1) * ((sizes[0] + 1) / max(1, sizes[1]))
     best = counts.where((toxic > 1) & (lift >= MIN_LIFT)).orderBy(-toxic * F.log(lift), "cue")
-    return dict(best.limit(max_cues).select("cue", toxic / (toxic + clean + 2)).collect())
+    return dict(best.select("cue", toxic / (toxic + clean + 2)).collect())
 
 
 def _weigh_cues(examples: DataFrame, purity: dict[str, float]) -> tuple[dict[str, float], float]:
@@ -147,10 +145,15 @@ def _weigh_cues(examples: DataFrame, purity: dict[str, float]) -> tuple[dict[str
     for row, (_, counts) in enumerate(passages):
         for cue, count in counts:
             uses[cue].append((row, purity[cue] * math.log1p(count)))
-    cues = [cue for cue in purity if cue in uses]
+    # Beginnings of a word that cover the same examples share one weight, and so one penalty.
+    merged = defaultdict(list)
+    for cue in filter(uses.__contains__, purity):
+        merged[cue[: STEM_LETTERS[0] + 1], tuple(uses[cue])].append(cue)
     features = [Feature(np.arange(len(passages)), np.ones(len(passages)), l2=0.01)]
-    for cue in cues:
-        rows, values = map(np.array, zip(*uses[cue]))
+    for cues in merged.values():
+        rows, values = map(np.array, zip(*uses[cues[0]]))
+        values *= len(cues)
         features.append(Feature(rows, values, l1=0.1, l2=0.01, lowest=0, highest=MAX_WEIGHT))
     bias, *fitted = fit_logistic(features, np.array([toxic for toxic, _ in passages]))[0].tolist()
-    return {cue: weight * purity[cue] for cue, weight in zip(cues, fitted) if weight}, bias
+    weighed = zip(merged.values(), fitted)
+    return {cue: weight * purity[cue] for cues, weight in weighed if weight for cue in cues}, bias

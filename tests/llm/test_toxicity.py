@@ -3,6 +3,7 @@
 import random
 from functools import partial
 from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
@@ -91,6 +92,18 @@ def test_a_disguise_or_a_long_text_hides_nothing(spark, model):
     assert buried >= disguised == plain > 0.5 > max(clean)
 
 
+def test_rare_insults_are_learnt_beside_hundreds_of_common_ones(spark):
+    rng = random.Random(0)
+    insults = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(400)]
+    said = insults[:200] * 4 + insults[200:] * 2 + [""] * 2400
+    docs = [(i, f"{prose(i, 3)} {insult}") for i, insult in enumerate(said)]
+    labels = [(i, int(insult != "")) for i, insult in enumerate(said)]
+    model = toxicity.fit_toxicity(table(spark, docs), table(spark, labels, LABELS))
+    clean, *toxic = scores(spark, model, [f"you are a {word}" for word in ["friend", *insults]])
+    assert sum(score >= 0.5 for score in toxic) == len(insults)
+    assert clean < 0.5
+
+
 def test_kept_rows_are_unchanged(spark, model):
     kept = [(1, None), (2, ""), (None, "He11o, w0rld")] * 2
     docs = table(spark, [*kept, (3, "stupid fool")])
