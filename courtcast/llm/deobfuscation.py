@@ -9,7 +9,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pandas as pd
@@ -41,6 +41,10 @@ STRAY_MARK_COST = 3.0
 STRAY_DIGIT_COST = 7.0
 DOUBLING_COST = 7.0
 HABIT_COST = 0.2
+# A token without letters may be just what it looks like. It is read as a word only if that is
+# likelier than drawing its characters at random: from the digits, or from all digits and marks.
+NUMBER_COST = math.log(10)
+PUNCTUATION_COST = math.log(42)
 
 _WORD_START = " " * (ORDER - 1)
 _SYMBOL = re.escape("".join(SYMBOLS))
@@ -51,6 +55,8 @@ _SPACED_OUT = re.compile(
 )
 _DOUBLED = re.compile(r"(.)\1")
 _CORE = re.compile(rf"[\w{_SYMBOL}](?:.*[\w@$])?")
+_NUMBER = re.compile(r"[($€+]*\d+(?:[^\d@$!|]+\d+)*\$?")
+_WORD_SYMBOL = re.compile(r"[0-9@$]")
 # The soft hyphen and the characters of zero width.
 _INVISIBLE = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
 _HAS_CHOICES = re.compile(r"(.)\1|[a-z][{0}]|[{0}][a-z]".format("".join(LOOK_ALIKES)))
@@ -119,13 +125,28 @@ def _gram_cost(grams: Counter, totals: Counter, successors: Counter, gram: str)
 def _restore_word(costs: Memo, word: str) -> str:
     word = unicodedata.normalize("NFKC", word).lower().rstrip(".,")
     if not word.isalpha():
-        if not any(map(str.isalpha, word)):
+        if not (core := _CORE.search(word.translate(_INVISIBLE))):
             return ""
-        word = _CORE.search(word.translate(_INVISIBLE))[0]
+        word = core[0]
+        if not any(map(str.isalpha, word)):
+            return _restore_letterless(costs, word)
     has_one_reading = word.isalpha() and not _HAS_CHOICES.search(word)
     return word if has_one_reading else _viterbi(_lattice(word), costs)
 
 
+def _restore_letterless(costs: Memo, token: str) -> str:
+    """The word that a token spells, or nothing if it is likelier a plain number or punctuation."""
+    draw = NUMBER_COST if _NUMBER.fullmatch(token) else PUNCTUATION_COST
+    lattice, plain_cost = list(_lattice(token)), 0.0
+    for i, char in enumerate(token):
+        if _WORD_SYMBOL.match(char):
+            # Where these are all that spells the word, none of them is a stray.
+            repeats = [("", HABIT_COST)] if i and token[i - 1] == char else []
+            lattice[i] = [way for way in lattice[i] if way[0].isalpha() or way in repeats]
+        plain_cost += min(cost + draw * read.isalpha() for read, cost in lattice[i])
+    return _viterbi(lattice, costs, plain_cost)
+
+
 def _lattice(word: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for (a letter, a space or nothing) and at what cost."""
     is_doubled_throughout = len(_DOUBLED.findall(word)) > max(2, len(word) / 3)
@@ -148,12 +169,19 @@ def _lattice(word: str) -> Iterator[list[tuple[str, float]]]:
     yield [(" ", 0.0)]
 
 
-def _viterbi(lattice: Iterator[list[tuple[str, float]]], costs: Memo) -> str:
-    """The cheapest path. A state is the model's context, and a path a chain of back pointers."""
+def _viterbi(
+    lattice: Iterable[list[tuple[str, float]]], costs: Memo, plain_cost: float = math.inf
+) -> str:
+    """The cheapest path, or nothing if none is cheaper than ``plain_cost``.
+
+    A state is the model's context, and a path a chain of back pointers.
+    """
     paths = {_WORD_START: (0.0, None)}
     for readings in lattice:
         longer = {}
         for context, (so_far, path) in paths.items():
+            if so_far >= plain_cost:
+                continue
             for char, cost in readings:
                 state, chain = context, path
                 if char and (char != " " or context != _WORD_START):
@@ -162,7 +190,9 @@ def _viterbi(lattice: Iterator[list[tuple[str, float]]], costs: Memo) -> str:
                 if state not in longer or so_far + cost < longer[state][0]:
                     longer[state] = so_far + cost, chain
         paths = longer
-    chars, (_, path) = [], paths[_WORD_START]
+    chars, (cost, path) = [], paths.get(_WORD_START, (math.inf, None))
+    if cost >= plain_cost:
+        return ""
     while path:
         path, char = path
         chars.append(char)
