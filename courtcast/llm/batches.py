@@ -48,6 +48,18 @@ def portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterato
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join successive batches until they hold ``n_bytes``. The last may hold less."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= n_bytes:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space, so that work on a word is done once for all its uses."""
     parts = pc.ascii_split_whitespace(texts)

@@ -16,13 +16,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.llm.batches import binary_array, portions, scrambled
+from courtcast.llm.batches import binary_array, gathered, portions, scrambled
 from courtcast.llm.frames import settle, texts_of, with_total_before
 from courtcast.llm.tokens import Encoder
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 DIMENSIONS = 6
 GRID_BITS = 10
+# Text encoded at once. A word is looked up once for all its uses in that much.
+ENCODE_BYTES = 14 << 20
 
 _TOKENIZED = "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary"
 _PIECES = (
@@ -51,14 +53,14 @@ def pack_documents(
     encoder = Encoder(definition)
     if length < 1 or not 0 <= end_id < encoder.n_ids:
         raise ValueError(f"cannot pack sequences of {length} tokens with the end id {end_id}")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     tokenized = texts_of(docs).mapInArrow(partial(_tokenize, shared, end_id), _TOKENIZED)
     tokenized = settle(tokenized.withColumn("row", F.monotonically_increasing_id()))
 
-    # Only keys and counts are range-sorted. The ids move once, to be joined to their position.
+    # Only keys and counts are range-sorted. The ids move once, unsorted, to meet their position.
     order = ["curve_key", "doc_id", "doc_tokens", "row"]
     places = with_total_before(tokenized.select(*order), "position", F.col("doc_tokens"), order)
-    placed = tokenized.join(places.select("row", "position"), "row")
+    placed = tokenized.join(places.select("row", "position").hint("shuffle_hash"), "row")
     return placed.mapInArrow(partial(_cut, length, encoder.id_type), _PIECES)
 
 
@@ -102,13 +104,20 @@ def _projection(n_ids: int) -> np.ndarray:
     return (np.where(bits, 1, -1) * np.sqrt(ids)).astype(np.int32)
 
 
+def _worker_encoder(shared: Broadcast) -> Encoder:
+    """A worker keeps its copy of a broadcast between tasks, and with it the words it has seen."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _tokenize(
-    definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for batch in portions(batches):
+    for batch in gathered(portions(batches), ENCODE_BYTES):
         if encoder is None:
-            encoder = Encoder(definition.value)
+            encoder = _worker_encoder(shared)
             projection = _projection(encoder.n_ids)
         ids, offsets = encoder.encode(batch["text"], end_id)
         places = ids.astype(np.intp)

@@ -2,20 +2,51 @@
 
 import string
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from courtcast.llm.batches import Memo, split_words
+from courtcast.llm.batches import split_words
+
+# Room for some two million words with their ids.
+RECENT_BYTES = 64 << 20
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = '!"#$%&()*+,-./:;?'
 _PROBE = "  The naïve ÉLAN, isn't it?!\n\n\tStraße 42b (x=1) e\u0301 東京 <|endoftext|> end. "
 
 
+class RecentWords:
+    """``compute`` for an array of words, with the last used ``RECENT_BYTES`` of them remembered.
+
+    Arrow holds a word in a fifth of the bytes that a dict needs. Words that fall out of use make
+    room, so a corpus may change its language or topic on the way.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self._compute = compute
+        self._known = self._computed(pa.array([], pa.string()))
+
+    def __call__(self, words: pa.Array) -> pa.BinaryArray:
+        encoded = words.cast(pa.string()).dictionary_encode()
+        places = pc.index_in(self._known["word"], encoded.dictionary)
+        found = places.drop_null().to_numpy()
+        missed = np.delete(np.arange(len(encoded.dictionary)), found)
+        new = self._computed(encoded.dictionary.take(missed))
+        used = pa.concat_tables([self._known.filter(places.is_valid()), new]).combine_chunks()
+        known = pa.concat_tables([used, self._known.filter(places.is_null())])
+        self._known = known[: len(known) * RECENT_BYTES // max(known.nbytes, RECENT_BYTES)]
+        row_of = np.argsort(np.append(found, missed))
+        return used["ids"].combine_chunks().take(row_of[encoded.indices.to_numpy()])
+
+    def _computed(self, words: pa.Array) -> pa.Table:
+        ids = list(map(self._compute, words.to_numpy(zero_copy_only=False)))
+        return pa.table({"word": words, "ids": pa.array(ids, pa.binary())})
+
+
 class Encoder:
     """Gives the ids that a ``tokenizers`` tokenizer gives, without its special tokens.
 
@@ -30,7 +61,7 @@ class Encoder:
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype(np.uint16 if self.n_ids <= 1 << 16 else np.uint32)
         self._model = tokenizer.model
-        self._stems, self._rests = Memo(self._stem_ids), Memo(self._text_ids)
+        self._stems, self._rests = RecentWords(self._stem_ids), RecentWords(self._text_ids)
         self.is_wordwise = bool(getattr(self._model, "end_of_word_suffix", None))
         if self.is_wordwise:
             self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
@@ -50,8 +81,7 @@ class Encoder:
         words = split_words(texts)
         stems, rests = _parted(words.distinct)
         stems = pc.utf8_lower(stems) if self._is_caseless else stems
-        parts = _looked_up(stems, self._stems), _looked_up(rests, self._rests)
-        encoded = pc.binary_join_element_wise(*parts, b"")
+        encoded = pc.binary_join_element_wise(self._stems(stems), self._rests(rests), b"")
         ids, word_offsets = self._unpack(encoded.take(words.codes))
         return ids, word_offsets[words.offsets]
 
@@ -82,9 +112,3 @@ def _parted(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
     is_plain = pc.equal(pc.ascii_rtrim(marks, _MARKS), "")
     return pc.if_else(is_plain, stems, ""), pc.if_else(is_plain, marks, words)
-
-
-def _looked_up(texts: pa.Array, memo: Memo) -> pa.BinaryArray:
-    encoded = texts.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return pa.array(list(map(memo.__getitem__, distinct)), pa.binary()).take(encoded.indices)

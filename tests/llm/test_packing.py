@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 from itertools import pairwise, product
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from courtcast.llm import packing, queries
+from courtcast.llm import packing, queries, tokens
 from courtcast.llm.tokens import Encoder
 from tests.llm.corpus import prose, table, words
 from tests.support import read_rows, rows_of
@@ -102,3 +103,24 @@ def test_checksums_of_the_sample_documents(spark, data_dir, tokenizer):
 
 def test_empty_table(spark):
     assert packing.pack_documents(table(spark, [])).count() == 0
+
+
+def test_words_in_use_are_remembered_after_the_room_has_run_out(monkeypatch):
+    monkeypatch.setattr(tokens, "RECENT_BYTES", 400)
+    computed = []
+    recent = tokens.RecentWords(lambda word: computed.append(word) or word.encode())
+    for step in [*range(50), 0]:
+        asked = [f"rare{step}", "early" if step < 25 else "late", "", f"rare{step}"]
+        assert recent(pa.array(asked)).to_pylist() == [word.encode() for word in asked]
+    assert [computed.count(word) for word in ("", "late", "rare0")] == [1, 1, 2]
+
+
+def test_the_tasks_of_a_worker_share_one_encoder(tokenizer, encoder, monkeypatch):
+    built = []
+    monkeypatch.setattr(packing, "Encoder", lambda definition: built.append(definition) or encoder)
+    shared = SimpleNamespace(value={"definition": ""})
+    for text in ("first task", "second task"):
+        batch = pa.record_batch({"doc_id": [1], "text": [text]})
+        [found] = packing._tokenize(shared, 1, [batch, batch])
+        assert found["doc_tokens"].to_pylist() == [len(ids_of(tokenizer, text))] * 2
+    assert len(built) == 1
