@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from courtcast.session import preferring
 from courtcast.sources.folders import shared_folder
 from courtcast.sources.store import Table
-from courtcast.sources.tables import FILES_PER_BATCH_SETTING, read_team_games
+from courtcast.sources.tables import FILES_PER_BATCH_SETTING, read_team_games, stream_page_files
 from courtcast.streaming import games, games_sql, models, pages, runs
 from tests import made_up
 from tests.cases import name_of
@@ -198,3 +199,28 @@ def test_loose_folders_are_synced_over_several_runs(spark, tmp_path, stop_once):
     assert_rows(Table(spark, f"{folder}/to_fetch").read(), to_fetch)
     parsed = [(row["file_name"],) for row in expected if row["status"] == "parsed"]
     assert_rows(read_team_games(spark, folder).select("game_id"), parsed * 2)
+
+
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    deliver_files(tmp_path / "in", [(f"{i}.html", None, "<p>") for i in range(600)])
+    tracker, counts, jobs = spark.sparkContext.statusTracker(), [], []
+
+    def handle(files, _):
+        counts.append(len(files.collect()))
+        group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+        jobs.extend(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+
+    runs.process_arrivals(stream_page_files(spark, f"{tmp_path}/in"), f"{tmp_path}/out", handle)
+    tasks = sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+    assert counts == [600]
+    assert 0 < tasks <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_preferred_settings_yield_to_the_session_and_end_with_their_last_block(spark, configure):
+    chosen, unset = "spark.courtcast.chosen", "spark.courtcast.unset"
+    configure(chosen, "mine")
+    with preferring(spark, {chosen: "1", unset: "1"}):
+        with preferring(spark, {unset: "1"}):
+            assert spark.conf.get(chosen) == "mine"
+        assert spark.conf.get(unset) == "1"
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("mine", None)
