@@ -27,6 +27,8 @@ from courtcast.schema import quoted
 # A window's shuffle uses all cores, as long as a task's rows stay within these limits.
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000
+# A task sorts its rows in memory, so it gets fewer of a wide table: some 80 MB of numbers.
+MAX_TASK_CELLS = 10_000_000
 # Many slices per task even out their random placement.
 SLICES_PER_TASK = 16
 MIN_SLICE_ROWS = 10_000
@@ -87,7 +89,8 @@ class Timeline:
         spark = rows.sparkSession
         n_rows = rows.count() if n_rows is None else n_rows
         busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS)
-        tasks = max(2, busy_cores, n_rows // MAX_TASK_ROWS)
+        n_cells = n_rows * len(rows.columns)
+        tasks = max(2, busy_cores, n_rows // MAX_TASK_ROWS, n_cells // MAX_TASK_CELLS)
         wanted = max(n_rows // (tasks * SLICES_PER_TASK), MIN_SLICE_ROWS)
         slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(wanted))), n_rows // MAX_SLICES)
         timeline = cls(tuple(by), tuple(order), window, tasks, slice_rows)._typed(rows)
