@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.arrays import bind, text_array
+from courtcast.functions.arrays import bind, once, text_array
 from courtcast.functions.delimited import split_fields, split_lines
 from courtcast.functions.text import stat_name, to_date, to_integer, to_number
 from courtcast.operators.joins import attach
@@ -79,7 +79,7 @@ def parse_exports(
         "line",
         "fits_header",
     )
-    checked = typed.withColumn("reason", F.expr(_REASON)).drop("fits_header")
+    checked = typed.withColumn("reason", once(F.expr(_REASON))).drop("fits_header")
     return checked.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
