@@ -15,10 +15,13 @@ from courtcast.functions.html import hrefs, inner_html, visible_text
 from courtcast.functions.html_tables import (
     cell_ranges,
     count_decoration_rows,
+    largest_between,
     table_grid,
     tables_by_id,
+    texts_between,
     without_decoration_rows,
 )
+from courtcast.functions.text import to_number
 from courtcast.operators.links import wanted_element
 from courtcast.sources.tables import small_table
 from tests.naive import dom
@@ -223,3 +226,34 @@ REFERENCES = st.lists(st.sampled_from(PARTS)).map("".join)
 @given(texts=st.lists(REFERENCES, min_size=30, max_size=40))
 def test_entities_agree_with_the_standard_library(spark, texts):
     check_cases(spark, decode_entities, {text: unescape(text) for text in texts})
+
+
+def test_plain_rows_are_read_in_one_go_and_give_the_numbers_of_their_cells(spark):
+    plain = [
+        '<tr><th scope="row"><a href="/p">A&amp;B</a></th><td class="x">4:12</td><td>.5</td>\n',
+        "<tr><td>9<td>+7<td><td>-2E2<td>3.",
+        "<tr><th></th><td>NaN</td><td>1d</td><td>.</td><td>1.2.3</td><td>Infinity</td>",
+    ]
+    others = [
+        '<tr><th colspan="2">8</th><td>1</td>',
+        '<tr><th>9</th><td colspan="3">2</td><td>1</td>',
+        "<tr><th>A</th><td>1,234</td><td> 5</td><td><b>6</b></td><td>&#55;</td>",
+        "<tr><th>A<!-- </th><td>1</td> --><TD>2",
+        "<tr><th>9</th>",
+    ]
+    reaches = [(F.lit(a), F.lit(b)) for a in range(1, 7) for b in (a, a + 2)]
+
+    def at_once(table):
+        row = table_grid(table, as_numbers=True)["rows"][0]
+        return bind(row, lambda r: F.array(*[largest_between(r, *reach) for reach in reaches]))
+
+    def cell_by_cell(table):
+        def largest(row, reach):
+            return F.array_max(F.transform(texts_between(row, *reach), lambda t: to_number(t)))
+
+        row = table_grid(table)["rows"][0]
+        return bind(row, lambda r: F.array(*[largest(r, reach) for reach in reaches]))
+
+    tables = {f"<table>{row}</tr>": row in plain for row in plain + others}
+    assert evaluate(spark, at_once, tables) == evaluate(spark, cell_by_cell, tables)
+    check_cases(spark, lambda t: F.isnull(table_grid(t, as_numbers=True).rows[0].cells), tables)
