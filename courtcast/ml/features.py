@@ -65,13 +65,18 @@ def matchup_rows(games: DataFrame, leak_free: bool = False) -> tuple[DataFrame,
     def roll() -> tuple[Bounds, DataFrame]:
         everything = dict.fromkeys(measure_columns(games), UNSCALED)
         kept = everything if leak_free else feature_bounds(games)
-        return kept, measure_form(games, list(kept))
+        return kept, measure_form(games, list(kept), skip_warm_up=True)
 
     pairs, (bounds, forms) = side_by_side(games.sparkSession, pair, roll)
-    theirs = forms.selectExpr("game_id AS game_id_y", "team AS team_y", "form AS form_y")
-    own = forms.selectExpr(*ROW_KEY, "measures", "form AS form_x")
+    # With the arrays as one column and the keys renamed, both sides have the same plan, so that
+    # Spark computes and shuffles it once.
+    packed = forms.selectExpr(*ROW_KEY, "array(measures, form) AS arrays")
+    own, theirs = (packed.toDF(f"game_id_{side}", f"team_{side}", "arrays") for side in "xy")
     rows = pairs.join(_shuffled(theirs), ["game_id_y", "team_y"])
-    rows = rows.join(_shuffled(own), list(ROW_KEY))
+    rows = rows.selectExpr("* EXCEPT (arrays)", "arrays[1] AS form_y")
+    rows = rows.join(_shuffled(own), F.expr("game_id = game_id_x AND team = team_x")).selectExpr(
+        "* EXCEPT (game_id_x, team_x, arrays)", "arrays[0] AS measures", "arrays[1] AS form_x"
+    )
     return rows.withColumnRenamed(_SEASON_FORM, f"{_SEASON_FORM}_x"), bounds
 
 

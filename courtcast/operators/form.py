@@ -58,14 +58,19 @@ def with_form(
 
 
 def measure_form(
-    games: DataFrame, measures: Sequence[str], window: int = FORM_GAMES, name: str = "form"
+    games: DataFrame,
+    measures: Sequence[str],
+    window: int = FORM_GAMES,
+    name: str = "form",
+    skip_warm_up: bool = False,
 ) -> DataFrame:
     """Form in many measures at once: the arrays ``measures`` and ``name`` beside each row's key.
 
-    With the name ``measures``, the form takes their place.
+    With the name ``measures``, the form takes their place. ``skip_warm_up`` leaves out a season's
+    first games, which have no form yet.
     """
     packed = games.select(*ROW_KEY, "season", "game_date", pack_numbers(measures).alias("measures"))
-    return season_timeline(games, window).with_array_means(packed, name, "measures")
+    return season_timeline(games, window).with_array_means(packed, name, "measures", skip_warm_up)
 
 
 def fixtures(

@@ -128,18 +128,22 @@ class Timeline:
             means[name] = F.when(is_full, F.avg(value).over(frame))
         return _own_rows(rows.withColumns(means))
 
-    def with_array_means(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+    def with_array_means(
+        self, rows: DataFrame, name: str, column: str, only_full: bool = False
+    ) -> DataFrame:
         """Like :meth:`with_means` for every element of equally long ``array<double>`` values.
 
         Spark sorts the rows and tells which windows are full. The sums are left to NumPy, which
         is several times faster than one window aggregate per element. If ``name`` is ``column``,
-        only the means come back from Python.
+        only the means come back from Python. ``only_full`` leaves out rows without a full window.
         """
         rows, ordered = self._arrange(rows, self._lent_forwards)
         rows = rows.withColumn("_full", F.row_number().over(ordered) >= self.window)
         rows = rows.sortWithinPartitions(*self._partitioning(), *self.order)
         schema = rows.drop("_full", name).schema.add(name, ArrayType(DoubleType()))
-        add_means = partial(_rolling_means, name=name, column=column, window=self.window)
+        add_means = partial(
+            _rolling_means, name=name, column=column, window=self.window, only_full=only_full
+        )
         return _own_rows(rows.mapInArrow(add_means, schema))
 
     def with_position(self, rows: DataFrame, name: str, start: int = 0) -> DataFrame:
@@ -278,7 +282,7 @@ def _own_rows(rows: DataFrame) -> DataFrame:
 
 
 def _rolling_means(
-    batches: Iterator[pa.RecordBatch], name: str, column: str, window: int
+    batches: Iterator[pa.RecordBatch], name: str, column: str, window: int, only_full: bool
 ) -> Iterator[pa.RecordBatch]:
     """Slide over a sorted partition, holding one batch and the rows just before it."""
     earlier = None
@@ -291,4 +295,5 @@ def _rolling_means(
         means = np.lib.stride_tricks.sliding_window_view(reach, window, axis=0).mean(axis=2)
         means[~batch["_full"].to_numpy(zero_copy_only=False)] = np.nan
         kept = [other for other in batch.column_names if other not in ("_full", name)]
-        yield batch.select(kept).append_column(name, from_matrix(means))
+        with_means = batch.select(kept).append_column(name, from_matrix(means))
+        yield with_means.filter(batch["_full"]) if only_full else with_means
