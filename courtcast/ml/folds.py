@@ -10,6 +10,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from courtcast.operators.timeline import Timeline
 from courtcast.sources.tables import small_table
@@ -54,8 +55,9 @@ def with_blocks(
             for first in first_rows
             if first["_subset"] == name
         ]
-        passed = sum(((key >= start).cast("int") for start in starts), F.lit(0))
-        return F.when(subsets[name], passed).otherwise(NO_BLOCK)
+        # Spelt out, the comparisons can make a scan's generated code too long to be compiled.
+        passed = F.filter(F.array(*starts).cast(ArrayType(key_type)), lambda start: key >= start)
+        return F.when(subsets[name], F.size(passed)).otherwise(NO_BLOCK)
 
     return rows.withColumns({name: block(name) for name in subsets})
 
