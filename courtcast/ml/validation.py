@@ -17,9 +17,12 @@ from courtcast.ml.folds import NO_BLOCK
 from courtcast.ml.ridge import TIE_TOLERANCE, NormalEquations
 from courtcast.operators.batches import FAN_IN, aggregate_batches
 from courtcast.operators.scaling import Bounds
+from courtcast.session import preferring
 
 # Rows scored at once: few enough for the scores of all candidates to stay in the CPU's cache.
 CHUNK_ROWS = 256
+# Each row of the chunks is a whole matrix, and a worker holds several copies of its batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Stands in for a weight of 0, by which one cannot divide. It is too small to move any score.
 _FLAT_SLOPE = 1e-150
 
@@ -166,7 +169,8 @@ class HeldOut:
         counters = {}
 
         def per_trial(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            for chunk in batch.to_pylist():
+            for row in range(len(batch)):
+                [chunk] = batch.slice(row, 1).to_pylist()
                 features = _decoded(chunk["values"], chunk["codes"]).reshape(-1, chunk["n_rows"])
                 if (label := chunk["target"]) not in counters:
                     counters[label] = [trial.hit_counter(label) for trial in trials]
@@ -174,7 +178,8 @@ class HeldOut:
                     if chunk[trial.block_column] == trial.block:
                         yield number, counters[label][number](features)
 
-        hits = aggregate_batches(self.chunks, per_trial, np.add, self._has_many_tasks)
+        with preferring(self.chunks.sparkSession, _SMALL_BATCHES if self.chunks.is_cached else {}):
+            hits = aggregate_batches(self.chunks, per_trial, np.add, self._has_many_tasks)
         return [hits[number] for number in range(len(trials))]
 
 

@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
+from courtcast.ml import validation
 from courtcast.ml.examples import Examples
+from courtcast.ml.selection import Selection, select_forward
 from courtcast.ml.validation import CHUNK_ROWS, Folds, HeldOut, Trial
+from courtcast.operators.batches import aggregate_batches
 
 
 def folded_noise(spark, n_rows, width):
@@ -37,3 +40,16 @@ def test_chunks_are_filled_across_batches(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     sizes = [chunk.n_rows for chunk in HeldOut(examples, [folds]).chunks.collect()]
     assert sorted(sizes) == [5] * 6 + [CHUNK_ROWS] * 6
+
+
+def test_a_worker_gets_a_large_partition_a_few_megabytes_at_a_time(spark, monkeypatch):
+    examples, folds = folded_noise(spark, 40_000, 50)
+    largest = {}
+
+    def measured(chunks, *steps):
+        largest.update(aggregate_batches(chunks, lambda batch: [("bytes", batch.nbytes)], max))
+        return aggregate_batches(chunks, *steps)
+
+    monkeypatch.setattr(validation, "aggregate_batches", measured)
+    select_forward(examples, [Selection(folds)], n_features=1)
+    assert largest["bytes"] < 5 << 20
